@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,14 +16,15 @@ def text_object(entries: Sequence[tuple[str, Column]]) -> Column:
 
     Null when every entry is null, so a clean row gives SQL null rather than ``{}``.
     Non-ASCII characters are written as they are; quotes and control characters are escaped.
+    The text is only built for rows with at least one entry, so clean rows cost one null test
+    per entry.
     """
     if not entries:
         return F.lit(None).cast("string")
-    pairs = []
-    for name, value in entries:
-        pairs += [F.lit(name), value.cast("string")]
-    kept = F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
-    return F.when(F.size(kept) > 0, F.to_json(kept))
+    fragments = [F.when(value.isNotNull(), F.concat(F.lit(f'"{name}":'), json_string(value)))
+                 for name, value in entries]
+    present = reduce(lambda a, b: a | b, [value.isNotNull() for _, value in entries])
+    return F.when(present, F.concat(F.lit("{"), F.concat_ws(",", *fragments), F.lit("}")))
 
 
 def json_string(value: Column | str) -> Column:

@@ -39,7 +39,7 @@ def bind_by_header(lines: DataFrame, columns: Mapping[str, str],
     Returns the bound lines, keeping the line columns, and the names of the extra columns found in
     the table (renamed with ``extra_prefix``), each null unless the line's header names it.
     """
-    names = header_names()
+    names = F.col("_header_names")
     bound_sources = {landing_column(h) for h in columns.values()}
     present = set(lines.columns)
     select: list[Column] = [F.col(c) for c in LINE_COLUMNS if c in present]
@@ -51,7 +51,10 @@ def bind_by_header(lines: DataFrame, columns: Mapping[str, str],
     for extra in extras:
         in_header = named_in_header(extra, names) | named_in_header(extra.replace("_", " "), names)
         select.append(F.when(in_header, F.col(extra)).alias(extra_prefix + extra))
-    return lines.select(*select), [extra_prefix + e for e in extras]
+    # The header is split once per line; the split is kept in its own projection so it is not
+    # repeated for every bound column.
+    with_names = lines.select("*", header_names().alias("_header_names"))
+    return with_names.select(*select), [extra_prefix + e for e in extras]
 
 
 def stream_path(path: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, TimestampType
 
-from tidewater.operators.scd import VALID_FROM, VALID_TO, fold_scd1, fold_scd2
+from tidewater.operators.scd import VALID_FROM, VALID_TO, fold_scd1, fold_scd2, scd1, scd2
 from tidewater.streaming.snapshots import SnapshotTable
 from tidewater.streaming.tables import start_batches
 
@@ -43,11 +43,15 @@ def apply_changes(stream: DataFrame, target: SnapshotTable, keys: Sequence[str],
                 raise ValueError(f"change rows with a null {sequence_by} cannot be sequenced")
             if not counts["rows"]:
                 return
-            base = target.read(before=batch_id)
-            if scd_type == 1:
-                result = fold_scd1(base, changes, keys, sequence_by)
+            if target.latest_version(before=batch_id) is None:
+                # Nothing stored yet: the table is the changes themselves.
+                result = scd1(changes, keys, sequence_by) if scd_type == 1 else scd2(changes, keys, sequence_by)
             else:
-                result = fold_scd2(base, changes, keys, sequence_by)
+                base = target.read(before=batch_id)
+                if scd_type == 1:
+                    result = fold_scd1(base, changes, keys, sequence_by)
+                else:
+                    result = fold_scd2(base, changes, keys, sequence_by)
             target.commit(result, batch_id)
         finally:
             changes.unpersist()

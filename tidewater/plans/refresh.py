@@ -97,11 +97,28 @@ class RefreshResult:
         return self.lake.keyed(fin.DIM_SILVER).read()
 
 
+def fan_out(spark: SparkSession, path: str) -> int | None:
+    """How many partitions to spread landing lines over, or None to keep the scan's partitioning.
+
+    A landing folder of many files already gives one task per file split; only a folder of fewer
+    files than the cluster's task slots is spread round-robin, so small deliveries of large files
+    still use every slot downstream.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    files = len(spark.read.parquet(path).inputFiles())
+    return slots if files < slots else None
+
+
+def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    return df.repartition(partitions) if partitions else df
+
+
 def run_bronze(lake: Lake, txn_landing: str, cust_landing: str,
                max_files_per_trigger: int | None = None) -> dict[str, int]:
     spark = lake.spark
     txn = stream_landing(spark, txn_landing, landing_schema(spark, txn_landing), max_files_per_trigger)
     cust = stream_landing(spark, cust_landing, landing_schema(spark, cust_landing), max_files_per_trigger)
+    txn, cust = _spread(txn, fan_out(spark, txn_landing)), _spread(cust, fan_out(spark, cust_landing))
     queries = [
         start_append(fin.bronze_transactions(txn), lake.path(fin.FACT_BRONZE), lake.checkpoint(fin.FACT_BRONZE)),
         start_append(fin.bronze_customers(cust), lake.path(fin.DIM_BRONZE), lake.checkpoint(fin.DIM_BRONZE)),

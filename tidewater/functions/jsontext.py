@@ -48,5 +48,4 @@ def is_single_object(text: Column | str) -> Column:
     text = as_column(text)
     as_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     return (F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-            & F.coalesce(F.size(as_list) == 1, F.lit(False))
-            & F.json_object_keys(text).isNotNull())
+            & F.coalesce(F.size(as_list) == 1, F.lit(False)))

@@ -44,13 +44,25 @@ def transaction_id_collisions(versions: DataFrame) -> DataFrame:
         F.col("versions").cast("bigint"))
 
 
-def attribute_changes(versions: DataFrame, key: str, attribute: str) -> DataFrame:
-    """Consecutive versions of a key whose ``attribute`` differs (null-aware, exact text)."""
+def attribute_changes(versions: DataFrame, key: str, attribute: str, at: str = "moved_at") -> DataFrame:
+    """Consecutive versions of a key whose ``attribute`` differs (null-aware, exact values)."""
     order = Window.partitionBy(key).orderBy(VALID_FROM)
     with_prev = versions.select(
         key, VALID_FROM, F.col(attribute).alias("_to"),
         F.lag(attribute).over(order).alias("_from"),
         F.lag(VALID_FROM).over(order).alias("_prev_from"))
     moved = with_prev.filter(F.col("_prev_from").isNotNull() & ~F.col("_from").eqNullSafe(F.col("_to")))
-    return moved.select(key, F.col(VALID_FROM).alias("moved_at"), F.col("_from").alias(f"from_{attribute}"),
+    return moved.select(key, F.col(VALID_FROM).alias(at), F.col("_from").alias(f"from_{attribute}"),
                         F.col("_to").alias(f"to_{attribute}"))
+
+
+def spend_by_payment_type(current: DataFrame) -> DataFrame:
+    """Per payment type and category over current versions: transactions, total spend and
+    distinct customers.  Rows are first reduced per customer (combined map-side), so the distinct
+    count is a plain count of the reduced rows."""
+    per_customer = (current.groupBy("payment_type", "category", "customer_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("spend").cast("bigint")).alias("s")))
+    return (per_customer.groupBy("payment_type", "category")
+            .agg(F.sum("n").cast("bigint").alias("transactions"), F.sum("s").cast("bigint").alias("total_spend"),
+                 F.count("customer_id").cast("bigint").alias("customers"))
+            .orderBy(F.col("payment_type").asc_nulls_first(), F.col("category").asc_nulls_first()))

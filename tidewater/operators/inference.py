@@ -6,31 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import fits
-from tidewater.sources.landing import LINE_COLUMNS, header_names, landing_column
+from tidewater.sources.landing import LINE_COLUMNS, header_names, landing_column, named_in_header
 
 TYPE_ORDER = ["int", "bigint", "double"]
 
 
+def _header_name(column: str, names: list[str]) -> str:
+    spaced = column.replace("_", " ")
+    return spaced if spaced in names and column not in names else column
+
+
 def infer_column_types(lines: DataFrame, table_name: str) -> DataFrame:
     """One row per column named in any header: 'int', 'bigint', 'double' or 'string'.
 
-    Every line contributes its header's fields (bound by name), so the scan is one pass with a
-    map-side partial aggregation per column.
+    Two passes: the distinct header names (one row per distinct header, so tiny), then one
+    aggregation over the lines with, per table column, a count of values and whether every value
+    fits each type.  Columns named in headers but absent from the table have no values.
     """
+    names = [r[0] for r in lines.select(F.explode(F.array_distinct(header_names())).alias("n"))
+             .distinct().collect()]
     value_columns = [c for c in lines.columns if c not in LINE_COLUMNS]
-    by_name = F.create_map(*[x for c in value_columns for x in (F.lit(c), F.col(c))])
-    fields = lines.select(F.explode(F.array_distinct(header_names())).alias("column_name"), by_name.alias("_m"))
-    fields = fields.select("column_name",
-                           F.try_element_at("_m", F.regexp_replace("column_name", " ", "_")).alias("value"))
-    fields = fields.select("column_name", "value", *[fits(F.col("value"), t).alias(f"fits_{t}") for t in TYPE_ORDER])
-    stats = fields.groupBy("column_name").agg(
-        F.count("value").alias("values"),
-        *[F.bool_and(f"fits_{t}").alias(f"all_{t}") for t in TYPE_ORDER])
-    data_type = F.lit("string")
-    for t in reversed(TYPE_ORDER):
-        data_type = F.when(F.col(f"all_{t}"), F.lit(t)).otherwise(data_type)
-    data_type = F.when(F.col("values") == 0, F.lit("string")).otherwise(data_type)
-    return stats.select(F.lit(table_name).alias("table_name"), "column_name", data_type.alias("data_type"))
-
-
-__all__ = ["infer_column_types", "landing_column"]
+    split = lines.select("*", header_names().alias("_names"))
+    aggs = []
+    for c in value_columns:
+        h = _header_name(c, names)
+        value = F.when(named_in_header(h, F.col("_names")), F.col(c))
+        aggs.append(F.count(value).alias(f"{c}__values"))
+        aggs += [F.bool_and(fits(value, t)).alias(f"{c}__{t}") for t in TYPE_ORDER]
+    stats = split.agg(*aggs).first() if aggs else None
+    rows = []
+    for name in sorted(names):
+        column = landing_column(name)
+        if stats is None or column not in value_columns or not stats[f"{column}__values"]:
+            rows.append((table_name, name, "string"))
+            continue
+        data_type = next((t for t in TYPE_ORDER if stats[f"{column}__{t}"]), "string")
+        rows.append((table_name, name, data_type))
+    return lines.sparkSession.createDataFrame(rows, "table_name string, column_name string, data_type string")

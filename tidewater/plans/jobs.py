@@ -159,6 +159,16 @@ def customer_city_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.attribute_changes(scd2_customers(spark, source_dir), "customer_id", "city")
 
 
+def customer_income_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a customer's yearly income between consecutive versions."""
+    return history.attribute_changes(scd2_customers(spark, source_dir), "customer_id", "avg_income", "changed_at")
+
+
+def spend_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current transactions per payment type and category: count, total spend, customers."""
+    return history.spend_by_payment_type(current_transactions(spark, source_dir))
+
+
 # Gold --------------------------------------------------------------------------------------
 
 def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,19 +322,29 @@ CUSTOMER_SOURCE_SCHEMA = ("customer_id string, age_group string, city string, oc
 CUSTOMER_SOURCE_HEADERS = {"marital_status": "marital status"}
 
 
-def _copy(spark: SparkSession, source_dir: str, since: dt.datetime | None) -> DataFrame:
-    root = new_lake_root(spark, "copy")
-    params = read_source(spark, source_dir, "source_params")
+def copy_customers(spark: SparkSession, source: DataFrame, params: DataFrame, root: str,
+                   initial_mark: dt.datetime | None = None) -> DataFrame:
+    """Copy the finance customer table to ``<root>/<container>/mysql/finance/`` and read it back.
+
+    Without ``initial_mark`` the copy is full; with it, only rows changed after the stored
+    high-water mark (or ``initial_mark`` on the first run) are copied and the new mark is stored.
+    """
     row = database.connection_row(params, "mysql", "finance")
     landing = database.landing_folder(root, row)
-    marks = f"{root}/{database.MARKS}"
-    copied = database.copy_source(read_source(spark, source_dir, "cust_source"), landing,
-                                  CUSTOMER_SOURCE_HEADERS, since=since)
-    database.record_mark(spark, marks, row["source_name"], row["source_db_name"], "customers", copied)
+    if initial_mark is None:
+        database.copy_source(source, landing, CUSTOMER_SOURCE_HEADERS)
+    else:
+        database.incremental_copy(spark, source, landing, f"{root}/{database.MARKS}", row, "customers",
+                                  initial_mark, CUSTOMER_SOURCE_HEADERS)
     back = read_csv_files(spark, landing, CUSTOMER_SOURCE_SCHEMA)
     return back.withColumnRenamed("marital status", "marital_status")
 
 
+def _copy(spark: SparkSession, source_dir: str, since: dt.datetime | None) -> DataFrame:
+    return copy_customers(spark, read_source(spark, source_dir, "cust_source"),
+                          read_source(spark, source_dir, "source_params"), new_lake_root(spark, "copy"), since)
+
+
 def copy_source_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the finance customer table in full to ``landing/mysql/finance/`` and read it back."""
     return _copy(spark, source_dir, None)

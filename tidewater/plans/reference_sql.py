@@ -153,6 +153,19 @@ ordered AS (
   FROM scd2_cust)
 SELECT customer_id, valid_from AS moved_at, prev_city AS from_city, city AS to_city
 FROM ordered WHERE prev_from IS NOT NULL AND city IS DISTINCT FROM prev_city""")
+CUSTOMER_INCOME_CHANGES_SQL = SCD2_CUSTOMERS_SQL.replace("\nSELECT * FROM scd2_cust", """,
+ordered AS (
+  SELECT customer_id, valid_from, avg_income,
+         lag(avg_income) OVER (PARTITION BY customer_id ORDER BY valid_from) AS prev_income,
+         lag(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS prev_from
+  FROM scd2_cust)
+SELECT customer_id, valid_from AS changed_at, prev_income AS from_avg_income, avg_income AS to_avg_income
+FROM ordered WHERE prev_from IS NOT NULL AND avg_income IS DISTINCT FROM prev_income""")
+SPEND_BY_PAYMENT_TYPE_SQL = STRICT_FLOW + """
+SELECT payment_type, category, CAST(COUNT(*) AS BIGINT) AS transactions, CAST(SUM(spend) AS BIGINT) AS total_spend,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers
+FROM scd2_txn WHERE valid_to IS NULL GROUP BY payment_type, category
+ORDER BY payment_type NULLS FIRST, category NULLS FIRST"""
 ENRICH_TRANSACTIONS_SQL = STRICT_FLOW + "\nSELECT * FROM enriched"
 ORPHAN_TRANSACTIONS_SQL = STRICT_FLOW + """
 SELECT * FROM scd2_txn f WHERE NOT EXISTS (SELECT 1 FROM scd1_cust d WHERE d.customer_id = f.customer_id)"""
@@ -310,6 +323,8 @@ BY_QUERY = {
     "scd2_customers": SCD2_CUSTOMERS_SQL,
     "current_transactions": CURRENT_TRANSACTIONS_SQL,
     "customer_city_moves": CUSTOMER_CITY_MOVES_SQL,
+    "customer_income_changes": CUSTOMER_INCOME_CHANGES_SQL,
+    "spend_by_payment_type": SPEND_BY_PAYMENT_TYPE_SQL,
     "enrich_transactions": ENRICH_TRANSACTIONS_SQL,
     "orphan_transactions": ORPHAN_TRANSACTIONS_SQL,
     "total_spend_by_occupation_gender": TOTAL_SPEND_BY_OCCUPATION_GENDER_SQL,

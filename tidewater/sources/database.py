@@ -84,3 +84,18 @@ def record_mark(spark: SparkSession, marks_path: str, source_name: str, source_d
         return
     entry = spark.createDataFrame([(source_name, source_db_name, table, stats["mark"], stats["n"])], MARK_SCHEMA)
     entry.write.mode("append").parquet(marks_path)
+
+
+def incremental_copy(spark: SparkSession, source: DataFrame, landing: str, marks_path: str, row: Row,
+                     table: str, initial_mark: object, header_names: Mapping[str, str] | None = None,
+                     changed_at: str = "updated_at") -> DataFrame:
+    """Copy rows changed after the stored high-water mark (``initial_mark`` on the first run) and
+    store the new mark; a run without source changes copies nothing."""
+    mark = last_mark(spark, marks_path, row["source_name"], row["source_db_name"], table)
+    since = mark if mark is not None else initial_mark
+    copied = copy_source(source, landing, header_names, since=since, changed_at=changed_at).persist()
+    try:
+        record_mark(spark, marks_path, row["source_name"], row["source_db_name"], table, copied, changed_at)
+        return copied
+    finally:
+        copied.unpersist()

@@ -102,11 +102,14 @@ def run_log_rows(events: DataFrame) -> DataFrame:
         parse_log_time(F.col("log_time")).alias("logTimeStamp"))
 
 
-def append_run_log(spark: SparkSession, events: DataFrame, root: str, env: str | None = None) -> list[str]:
+def append_run_log(spark: SparkSession, events: DataFrame, root: str, env: str | None = None,
+                   fresh_tables: bool = False) -> list[str]:
     """Append run-log rows to ``<env>_log.log_record_tbl``, creating missing log tables.
 
     With ``env`` given, every row goes to that environment's table (the job parameter);
-    otherwise each row goes to the table of its own ``env``.  Returns the tables written.
+    otherwise each row goes to the table of its own ``env``.  With ``fresh_tables`` every log
+    table written is first re-created empty at its location below ``root``.  Returns the tables
+    written.
     """
     rows = run_log_rows(events)
     if env is not None:
@@ -115,7 +118,7 @@ def append_run_log(spark: SparkSession, events: DataFrame, root: str, env: str |
     else:
         envs = [r["env"] for r in rows.select("env").distinct().collect()]
     for e in envs:
-        if not table_exists(spark, log_table(e)):
+        if fresh_tables or not table_exists(spark, log_table(e)):
             create_log_table(spark, e, root)
     written = []
     for e in envs:

@@ -27,6 +27,7 @@ from tidewater.plans import finance as fin
 from tidewater.plans.refresh import EXPECTATIONS, RefreshResult, refresh
 from tidewater.session import new_lake_root
 from tidewater.sources import database
+from tidewater.sources.partitioning import read_spread
 from tidewater.sources.landing import bind_by_header, landing_schema, read_csv_files, stream_landing
 from tidewater.sources.topic import append_topic_table, stream_topic_table
 from tidewater.streaming.consumer import read_landing_messages, start_consumer
@@ -43,6 +44,11 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(source_table(source_dir, name))
 
 
+def read_source_spread(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source table for per-row work, spread over every task slot when its scan is narrow."""
+    return read_spread(spark, source_table(source_dir, name))
+
+
 def flow(spark: SparkSession, source_dir: str, strict: bool) -> RefreshResult:
     """The refreshed flow of one variant over ``source_dir``, run once per application."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), strict)
@@ -112,7 +118,7 @@ def late_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def infer_landing_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """The narrowest type of every landing column, for both landing tables."""
-    parts = [infer_column_types(read_source(spark, source_dir, t), t) for t in ("txn_landing", "cust_landing")]
+    parts = [infer_column_types(read_source_spread(spark, source_dir, t), t) for t in ("txn_landing", "cust_landing")]
     return parts[0].unionByName(parts[1])
 
 
@@ -224,15 +230,15 @@ def variant_report_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 # Topic records -------------------------------------------------------------------------------
 
 def decode_transaction_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode_messages(records_from_table(read_source(spark, source_dir, "txn_messages")), "value")
+    return decode_messages(records_from_table(read_source_spread(spark, source_dir, "txn_messages")), "value")
 
 
 def undecodable_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return undecodable(read_source(spark, source_dir, "txn_messages"))
+    return undecodable(read_source_spread(spark, source_dir, "txn_messages"))
 
 
 def _landing_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    bound, _ = bind_by_header(read_source(spark, source_dir, "txn_landing"), fin.TRANSACTION_HEADER)
+    bound, _ = bind_by_header(read_source_spread(spark, source_dir, "txn_landing"), fin.TRANSACTION_HEADER)
     return bound.select(*MESSAGE_FIELDS)
 
 
@@ -277,9 +283,10 @@ def first_parameters_per_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append every run event to its environment's log table; returns all log tables' rows."""
+    """Set up a log table per environment and append every run event to its environment's table;
+    returns the rows of all log tables together."""
     root = new_lake_root(spark, "log")
-    written = append_log(spark, read_source(spark, source_dir, "run_events"), root)
+    written = append_log(spark, read_source(spark, source_dir, "run_events"), root, fresh_tables=True)
     parts = [spark.table(t) for t in written]
     out = parts[0]
     for p in parts[1:]:

@@ -12,7 +12,9 @@ recomputed from the whole silver tables, because a type 1 update changes old gro
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tidewater.operators.quality import quarantine_log
 from tidewater.operators.rescue import RESCUED
 from tidewater.plans import finance as fin
 from tidewater.sources.landing import landing_schema, stream_landing
+from tidewater.sources.partitioning import spread, spread_partitions
 from tidewater.streaming.changes import apply_changes, scd_schema
 from tidewater.streaming.snapshots import SnapshotTable
 from tidewater.streaming.tables import (await_all, read_table, rows_processed, start_append,
@@ -30,8 +33,6 @@ from tidewater.streaming.tables import (await_all, read_table, rows_processed, s
 
 REPORT_NAMES = (fin.TOTAL_SPEND, fin.AVERAGE_SPEND, fin.DISTRIBUTION)
 EXPECTATIONS = "_expectations"
-EXPECTATION_SCHEMA = ("variant string, table_name string, input_rows bigint, rescued_rows bigint, "
-                      "dropped_rows bigint, output_rows bigint")
 
 
 @dataclass
@@ -97,28 +98,13 @@ class RefreshResult:
         return self.lake.keyed(fin.DIM_SILVER).read()
 
 
-def fan_out(spark: SparkSession, path: str) -> int | None:
-    """How many partitions to spread landing lines over, or None to keep the scan's partitioning.
-
-    A landing folder of many files already gives one task per file split; only a folder of fewer
-    files than the cluster's task slots is spread round-robin, so small deliveries of large files
-    still use every slot downstream.
-    """
-    slots = spark.sparkContext.defaultParallelism
-    files = len(spark.read.parquet(path).inputFiles())
-    return slots if files < slots else None
-
-
-def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    return df.repartition(partitions) if partitions else df
-
-
 def run_bronze(lake: Lake, txn_landing: str, cust_landing: str,
                max_files_per_trigger: int | None = None) -> dict[str, int]:
     spark = lake.spark
     txn = stream_landing(spark, txn_landing, landing_schema(spark, txn_landing), max_files_per_trigger)
     cust = stream_landing(spark, cust_landing, landing_schema(spark, cust_landing), max_files_per_trigger)
-    txn, cust = _spread(txn, fan_out(spark, txn_landing)), _spread(cust, fan_out(spark, cust_landing))
+    txn = spread(txn, spread_partitions(spark, txn_landing))
+    cust = spread(cust, spread_partitions(spark, cust_landing))
     queries = [
         start_append(fin.bronze_transactions(txn), lake.path(fin.FACT_BRONZE), lake.checkpoint(fin.FACT_BRONZE)),
         start_append(fin.bronze_customers(cust), lake.path(fin.DIM_BRONZE), lake.checkpoint(fin.DIM_BRONZE)),
@@ -148,12 +134,11 @@ def run_silver(lake: Lake, strict: bool) -> dict[str, int]:
     return {n: rows_processed(p) for n, p in zip(names, progress)}
 
 
-def run_changes(lake: Lake, max_files_per_trigger: int | None = None) -> dict[str, int]:
+def run_changes(lake: Lake) -> dict[str, int]:
+    """Fold the new validated changes into the keyed tables, one micro-batch per refresh."""
     spark = lake.spark
-    fact_temp = stream_table(spark, lake.path(fin.FACT_SILVER_TEMP), lake.schemas[fin.FACT_SILVER_TEMP],
-                             max_files_per_trigger)
-    dim_temp = stream_table(spark, lake.path(fin.DIM_SILVER_TEMP), lake.schemas[fin.DIM_SILVER_TEMP],
-                            max_files_per_trigger)
+    fact_temp = stream_table(spark, lake.path(fin.FACT_SILVER_TEMP), lake.schemas[fin.FACT_SILVER_TEMP])
+    dim_temp = stream_table(spark, lake.path(fin.DIM_SILVER_TEMP), lake.schemas[fin.DIM_SILVER_TEMP])
     queries = [
         apply_changes(fact_temp, lake.keyed(fin.FACT_SILVER), fin.TRANSACTION_KEYS, fin.SEQUENCE, 2,
                       lake.checkpoint(fin.FACT_SILVER)),
@@ -165,34 +150,46 @@ def run_changes(lake: Lake, max_files_per_trigger: int | None = None) -> dict[st
 
 
 def expectation_metrics(lake: Lake, strict: bool) -> DataFrame:
-    """Rows in, rescued, dropped by ``customer_id_exists`` and kept, per validated table."""
+    """Rows in, rescued, dropped by ``customer_id_exists`` and kept, per validated table.
+
+    One small aggregate per table, combined into a single job."""
     variant = "strict" if strict else "lenient"
-    rows = []
+    parts = []
     for bronze, silver in ((fin.FACT_BRONZE, fin.FACT_SILVER_TEMP), (fin.DIM_BRONZE, fin.DIM_SILVER_TEMP)):
         rescued = F.col(RESCUED).isNotNull()
         no_customer = F.col("customer_id").isNull()
         dropped = (~rescued & no_customer) if strict else no_customer
         counts = lake.table(bronze).agg(F.count(F.lit(1)).alias("input_rows"),
                                         F.count_if(rescued).alias("rescued_rows"),
-                                        F.count_if(dropped).alias("dropped_rows")).first()
-        output_rows = lake.table(silver).count()
-        rows.append((variant, silver, counts["input_rows"], counts["rescued_rows"],
-                     counts["dropped_rows"], output_rows))
-    return lake.spark.createDataFrame(rows, EXPECTATION_SCHEMA)
+                                        F.count_if(dropped).alias("dropped_rows"))
+        output = lake.table(silver).agg(F.count(F.lit(1)).alias("output_rows"))
+        parts.append(counts.select(F.lit(silver).alias("table_name"), "*", F.lit(None).cast("bigint").alias("output_rows")))
+        parts.append(output.select(F.lit(silver).alias("table_name"), F.lit(None).cast("bigint").alias("input_rows"),
+                                   F.lit(None).cast("bigint").alias("rescued_rows"),
+                                   F.lit(None).cast("bigint").alias("dropped_rows"), "output_rows"))
+    combined = reduce(lambda a, b: a.unionByName(b), parts)
+    return combined.groupBy("table_name").agg(*[F.max(c).cast("bigint").alias(c) for c in (
+        "input_rows", "rescued_rows", "dropped_rows", "output_rows")]).select(
+        F.lit(variant).alias("variant"), "table_name", "input_rows", "rescued_rows", "dropped_rows", "output_rows")
 
 
 def run_gold(lake: Lake, strict: bool) -> None:
+    """Recompute the three reports and the constraint metrics; the four writes run concurrently."""
     fact = lake.keyed(fin.FACT_SILVER).read()
     dim = lake.keyed(fin.DIM_SILVER).read()
     joined = reports.reduced_join(fact, dim).persist()
+    outputs = [
+        (reports.total_spend(joined), lake.path(fin.TOTAL_SPEND)),
+        (reports.average_spend(joined), lake.path(fin.AVERAGE_SPEND)),
+        (reports.customer_distribution(joined, distinct=not strict), lake.path(fin.DISTRIBUTION)),
+        (expectation_metrics(lake, strict).coalesce(1), lake.path(EXPECTATIONS)),
+    ]
     try:
-        reports.total_spend(joined).write.mode("overwrite").parquet(lake.path(fin.TOTAL_SPEND))
-        reports.average_spend(joined).write.mode("overwrite").parquet(lake.path(fin.AVERAGE_SPEND))
-        reports.customer_distribution(joined, distinct=not strict).write.mode("overwrite").parquet(
-            lake.path(fin.DISTRIBUTION))
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            for f in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in outputs]:
+                f.result()
     finally:
         joined.unpersist()
-    expectation_metrics(lake, strict).coalesce(1).write.mode("overwrite").parquet(lake.path(EXPECTATIONS))
 
 
 def _gold_exists(lake: Lake) -> bool:
@@ -208,12 +205,15 @@ def refresh(spark: SparkSession, txn_landing: str, cust_landing: str, lake_root:
     """Bring every table of the flow up to date with the landing folders.
 
     ``txn_landing`` and ``cust_landing`` are landing tables (folders of Parquet files describing
-    CSV lines, or a single such file).  A rerun with no new files changes no table.
+    CSV lines, or a single such file).  ``max_files_per_trigger`` caps the landing files per bronze
+    micro-batch.  The type 1 and 2 tables are folded once per refresh with everything validated
+    since the last one, so each refresh rewrites them once.  A rerun with no new files changes no
+    table.
     """
     lake = lake_for(spark, lake_root, landing_schema(spark, txn_landing), landing_schema(spark, cust_landing))
     rows = run_bronze(lake, txn_landing, cust_landing, max_files_per_trigger)
     rows.update(run_silver(lake, strict))
-    rows.update(run_changes(lake, max_files_per_trigger))
+    rows.update(run_changes(lake))
     if any(rows.values()) or not _gold_exists(lake):
         run_gold(lake, strict)
     return RefreshResult(lake, strict, rows)

@@ -34,6 +34,11 @@ CUSTOMER_HEADER = {
 }
 CUSTOMER_TYPES = {"avg_income": "int"}
 
+# Headers of the CSV files the topic consumer and the database copy write.
+CONSUMER_HEADER = ("customer_id", "month", "category", "payment_type", "spend", "transaction_id")
+COPY_HEADER = ("customer_id", "age_group", "city", "occupation", "gender", "marital status", "avg_income",
+               "updated_at")
+
 FACT_BRONZE = "fact_transactions_bronze"
 DIM_BRONZE = "dim_transactions_bronze"
 QUARANTINE = "dlt_bronze_rescued_data_log_tbl"

@@ -24,7 +24,7 @@ from tidewater.operators import reports
 from tidewater.operators.quality import quarantine_log
 from tidewater.operators.rescue import RESCUED
 from tidewater.plans import finance as fin
-from tidewater.sources.landing import landing_schema, stream_landing
+from tidewater.sources.landing import csv_line_schema, landing_schema, stream_csv_lines, stream_landing
 from tidewater.sources.partitioning import spread, spread_partitions
 from tidewater.streaming.changes import apply_changes, scd_schema
 from tidewater.streaming.snapshots import SnapshotTable
@@ -98,13 +98,33 @@ class RefreshResult:
         return self.lake.keyed(fin.DIM_SILVER).read()
 
 
+@dataclass(frozen=True)
+class CsvLanding:
+    """Landing folders of CSV files with uniform headers, as the consumer and the copy write them."""
+
+    transaction_header: tuple[str, ...] = fin.CONSUMER_HEADER
+    customer_header: tuple[str, ...] = fin.COPY_HEADER
+
+
+def _landing_stream(spark: SparkSession, path: str, header: tuple[str, ...] | None,
+                    max_files_per_trigger: int | None) -> DataFrame:
+    if header is not None:
+        return stream_csv_lines(spark, path, header, max_files_per_trigger)
+    lines = stream_landing(spark, path, landing_schema(spark, path), max_files_per_trigger)
+    return spread(lines, spread_partitions(spark, path))
+
+
+def _landing_schemas(spark: SparkSession, txn_landing: str, cust_landing: str, csv: CsvLanding | None):
+    if csv is not None:
+        return csv_line_schema(csv.transaction_header), csv_line_schema(csv.customer_header)
+    return landing_schema(spark, txn_landing), landing_schema(spark, cust_landing)
+
+
 def run_bronze(lake: Lake, txn_landing: str, cust_landing: str,
-               max_files_per_trigger: int | None = None) -> dict[str, int]:
+               max_files_per_trigger: int | None = None, csv: CsvLanding | None = None) -> dict[str, int]:
     spark = lake.spark
-    txn = stream_landing(spark, txn_landing, landing_schema(spark, txn_landing), max_files_per_trigger)
-    cust = stream_landing(spark, cust_landing, landing_schema(spark, cust_landing), max_files_per_trigger)
-    txn = spread(txn, spread_partitions(spark, txn_landing))
-    cust = spread(cust, spread_partitions(spark, cust_landing))
+    txn = _landing_stream(spark, txn_landing, csv.transaction_header if csv else None, max_files_per_trigger)
+    cust = _landing_stream(spark, cust_landing, csv.customer_header if csv else None, max_files_per_trigger)
     queries = [
         start_append(fin.bronze_transactions(txn), lake.path(fin.FACT_BRONZE), lake.checkpoint(fin.FACT_BRONZE)),
         start_append(fin.bronze_customers(cust), lake.path(fin.DIM_BRONZE), lake.checkpoint(fin.DIM_BRONZE)),
@@ -201,17 +221,18 @@ def _gold_exists(lake: Lake) -> bool:
 
 
 def refresh(spark: SparkSession, txn_landing: str, cust_landing: str, lake_root: str,
-            strict: bool = True, max_files_per_trigger: int | None = None) -> RefreshResult:
+            strict: bool = True, max_files_per_trigger: int | None = None,
+            csv: CsvLanding | None = None) -> RefreshResult:
     """Bring every table of the flow up to date with the landing folders.
 
     ``txn_landing`` and ``cust_landing`` are landing tables (folders of Parquet files describing
-    CSV lines, or a single such file).  ``max_files_per_trigger`` caps the landing files per bronze
+    CSV lines, or a single such file), or with ``csv`` folders of CSV files.  ``max_files_per_trigger`` caps the landing files per bronze
     micro-batch.  The type 1 and 2 tables are folded once per refresh with everything validated
     since the last one, so each refresh rewrites them once.  A rerun with no new files changes no
     table.
     """
-    lake = lake_for(spark, lake_root, landing_schema(spark, txn_landing), landing_schema(spark, cust_landing))
-    rows = run_bronze(lake, txn_landing, cust_landing, max_files_per_trigger)
+    lake = lake_for(spark, lake_root, *_landing_schemas(spark, txn_landing, cust_landing, csv))
+    rows = run_bronze(lake, txn_landing, cust_landing, max_files_per_trigger, csv)
     rows.update(run_silver(lake, strict))
     rows.update(run_changes(lake))
     if any(rows.values()) or not _gold_exists(lake):

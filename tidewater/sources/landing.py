@@ -116,17 +116,40 @@ def write_csv_files(df: DataFrame, path: str, mode: str = "append",
     out.write.mode(mode).options(**csv_writer_options()).csv(path)
 
 
-def csv_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Landing lines from real CSV files whose headers all list ``columns`` in that order.
+def csv_line_schema(columns: Sequence[str]) -> StructType:
+    """The landing line schema of CSV files whose header lists ``columns``."""
+    fields = ", ".join(f"`{landing_column(c)}` string" for c in columns)
+    return StructType.fromDDL(f"file_path string, file_time timestamp, header string, line_no int, {fields}")
 
-    The file path and modification time stand in for ``file_path`` and ``file_time``.
-    """
-    schema = ", ".join(f"`{landing_column(c)}` string" for c in columns)
-    df = read_csv_files(spark, path, schema)
+
+def _as_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.lit(",".join(columns)).alias("header"),
         F.lit(None).cast("int").alias("line_no"),
-        *[F.col(landing_column(c)) for c in columns],
+        *[F.col(f"`{c}`").alias(landing_column(c)) for c in columns],
     )
+
+
+def csv_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Landing lines from real CSV files whose headers all list ``columns`` in that order.
+
+    The file path and modification time stand in for ``file_path`` and ``file_time``.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return _as_lines(read_csv_files(spark, path, schema), columns)
+
+
+def stream_csv_lines(spark: SparkSession, path: str, columns: Sequence[str],
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """New CSV files of a landing folder as landing lines; each file is read once per checkpoint.
+
+    The header must list ``columns`` in that order; a file whose header differs fails the batch
+    rather than binding its fields to the wrong columns.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    reader = spark.readStream.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _as_lines(reader.csv(path), columns)

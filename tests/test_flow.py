@@ -77,7 +77,7 @@ def test_two_refreshes_equal_one(spark, scratch):
 def test_strict_bronze_splits_into_rescued_dropped_and_kept(spark, scratch):
     txn_dir, cust_dir = _landing(spark, scratch)
     r = refresh(spark, txn_dir, cust_dir, f"{scratch}/lake", strict=True)
-    m = {x.table_name: x for x in spark.read.parquet(r.lake.path("_expectations")).collect()}
+    m = {x.table_name: x for x in r.lake.replaced("_expectations").read().collect()}
     fact = m[fin.FACT_SILVER_TEMP]
     assert (fact.input_rows, fact.rescued_rows, fact.dropped_rows, fact.output_rows) == (7, 1, 1, 5)
     assert fact.input_rows == fact.rescued_rows + fact.dropped_rows + fact.output_rows

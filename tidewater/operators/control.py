@@ -1,12 +1,14 @@
 """Control tables: the connection parameter table and per-environment run logs.
 
-Tables are external Parquet tables in Spark's catalog, each at an explicit location below a
-control root.  Creating a table replaces its rows with none: the location is overwritten with an
-empty table before the catalog entry is made, so old files never reappear.
+Tables are external Parquet tables in Spark's catalog, each below an explicit folder of a control
+root.  Creating a table, or replacing all its rows, writes a fresh version folder and points the
+catalog entry at it, so old rows never reappear and no earlier file is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,13 +40,27 @@ def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
-def create_table_at(spark: SparkSession, database: str, table: str, schema: str, location: str,
+def _point_table(spark: SparkSession, name: str, schema: str, location: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION '{_quote(location)}'")
+
+
+def _fresh_version(base: str) -> str:
+    return f"{base.rstrip('/')}/_v{uuid.uuid4().hex[:12]}"
+
+
+def create_table_at(spark: SparkSession, database: str, table: str, schema: str, base: str,
                     root: str) -> None:
-    """Create ``database`` if absent and (re)create ``table`` empty at ``location``."""
+    """Create ``database`` if absent and (re)create ``table`` empty in a fresh folder of ``base``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(root)}/{database}.db'")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-    spark.sql(f"CREATE TABLE {database}.{table} ({schema}) USING parquet LOCATION '{_quote(location)}'")
+    location = _fresh_version(base)
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(location)
+    _point_table(spark, f"{database}.{table}", schema, location)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
 
 def create_control_tables(spark: SparkSession, env: str, root: str) -> None:
@@ -65,10 +81,16 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def put_parameters(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Replace every parameter row; values are stored as given, job ids as text."""
+    """Replace every parameter row; values are stored as given, job ids as text.
+
+    The rows go to a fresh version folder next to the table's current one, and the table is
+    pointed at it."""
     ordered = rows.select(*[F.col(c).cast(t) for c, t in
                             (f.split() for f in PARAMETER_SCHEMA.split(", "))])
-    ordered.write.insertInto(PARAMETER_TABLE, overwrite=True)
+    base = table_location(spark, PARAMETER_TABLE).rstrip("/").rsplit("/", 1)[0]
+    location = _fresh_version(base)
+    ordered.write.mode("errorifexists").parquet(location)
+    _point_table(spark, PARAMETER_TABLE, PARAMETER_SCHEMA, location)
     return parameters(spark)
 
 

@@ -99,7 +99,7 @@ def silver_customers_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def constraint_drop_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows in, rescued, dropped and kept per variant and validated table."""
-    parts = [spark.read.parquet(flow(spark, source_dir, s).lake.path(EXPECTATIONS)) for s in (True, False)]
+    parts = [flow(spark, source_dir, s).lake.replaced(EXPECTATIONS).read() for s in (True, False)]
     return parts[0].unionByName(parts[1])
 
 
@@ -296,7 +296,7 @@ def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _store(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = f"{new_lake_root(spark, label)}/{label}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -55,6 +55,10 @@ class Lake:
     def keyed(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path(name), self.schemas[name])
 
+    def replaced(self, name: str) -> SnapshotTable:
+        """A table replaced wholesale on every refresh (gold reports, metrics)."""
+        return SnapshotTable(self.spark, self.path(name))
+
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
@@ -85,7 +89,7 @@ class RefreshResult:
     rows_read: dict[str, int]
 
     def report(self, name: str) -> DataFrame:
-        return self.lake.spark.read.parquet(self.lake.path(name))
+        return self.lake.replaced(name).read()
 
     def long_table(self) -> DataFrame:
         return reports.long_table(self.report(fin.TOTAL_SPEND), self.report(fin.AVERAGE_SPEND),
@@ -199,25 +203,21 @@ def run_gold(lake: Lake, strict: bool) -> None:
     dim = lake.keyed(fin.DIM_SILVER).read()
     joined = reports.reduced_join(fact, dim).persist()
     outputs = [
-        (reports.total_spend(joined), lake.path(fin.TOTAL_SPEND)),
-        (reports.average_spend(joined), lake.path(fin.AVERAGE_SPEND)),
-        (reports.customer_distribution(joined, distinct=not strict), lake.path(fin.DISTRIBUTION)),
-        (expectation_metrics(lake, strict).coalesce(1), lake.path(EXPECTATIONS)),
+        (reports.total_spend(joined), lake.replaced(fin.TOTAL_SPEND)),
+        (reports.average_spend(joined), lake.replaced(fin.AVERAGE_SPEND)),
+        (reports.customer_distribution(joined, distinct=not strict), lake.replaced(fin.DISTRIBUTION)),
+        (expectation_metrics(lake, strict).coalesce(1), lake.replaced(EXPECTATIONS)),
     ]
     try:
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            for f in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in outputs]:
+            for f in [pool.submit(table.replace, df) for df, table in outputs]:
                 f.result()
     finally:
         joined.unpersist()
 
 
 def _gold_exists(lake: Lake) -> bool:
-    try:
-        lake.spark.read.parquet(lake.path(fin.DISTRIBUTION))
-        return True
-    except Exception:
-        return False
+    return lake.replaced(fin.DISTRIBUTION).latest_version() is not None
 
 
 def refresh(spark: SparkSession, txn_landing: str, cust_landing: str, lake_root: str,

@@ -1,14 +1,17 @@
-"""Keyed tables rewritten as numbered snapshots.
+"""Tables replaced by writing new versions, never by deleting old files.
 
-Parquet has no in-place upsert, and a job must not overwrite the folder it reads.  A keyed table is
-therefore a series of snapshot folders ``_v<version>`` plus a commit log: version *n* is written
-from the newest committed version before *n*, then recorded.  Re-running version *n* after a failure
-reads the same base and writes the same rows, so retries are harmless.  Readers take the newest
-committed version.
+Parquet has no in-place upsert, and a job must not overwrite the folder it reads.  A versioned
+table is therefore a series of version folders ``_v<version>-<attempt>`` plus a commit log: version
+*n* is written to a fresh folder (from the newest committed version before *n*, for keyed tables),
+then recorded.  Re-running version *n* after a failure reads the same base and writes the same rows
+to a new folder, so retries are harmless and nothing is ever deleted.  Readers take the folder of
+the newest committed version.  Old versions stay until an operator's retention policy removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,38 +21,54 @@ COMMITS = "_commits"
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def location(self, version: int) -> str:
-        return f"{self.path}/_v{version:012d}"
-
     def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.path}/{COMMITS}")
         except AnalysisException:
             return None
 
-    def latest_version(self, before: int | None = None) -> int | None:
+    def _latest(self, before: int | None = None):
         log = self.commits()
         if log is None:
             return None
         if before is not None:
             log = log.filter(F.col("version") < before)
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        order = F.struct("version", "committed_at")
+        return log.agg(F.max("version").alias("version"), F.max_by("location", order).alias("location")).first()
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        row = self._latest(before)
+        return None if row is None or row["version"] is None else int(row["version"])
+
+    def next_version(self) -> int:
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
 
     def read(self, before: int | None = None) -> DataFrame:
-        version = self.latest_version(before)
-        if version is None:
+        row = self._latest(before)
+        if row is None or row["version"] is None:
+            if self.schema is None:
+                raise LookupError(f"no committed version of {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.location(version))
+        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
+        return reader.parquet(row["location"])
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.location(version))
+    def commit(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as ``version`` in a fresh folder and record it; returns the folder."""
+        location = f"{self.path}/_v{version:012d}-{uuid.uuid4().hex[:8]}"
+        out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
+        out.write.mode("errorifexists").parquet(location)
         entry = self.spark.range(1).select(F.lit(version).cast("bigint").alias("version"),
-                                           F.lit(self.location(version)).alias("location"),
+                                           F.lit(location).alias("location"),
                                            F.current_timestamp().alias("committed_at"))
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{COMMITS}")
+        return location
+
+    def replace(self, df: DataFrame) -> str:
+        """Commit ``df`` as the next version (for tables replaced wholesale)."""
+        return self.commit(df, self.next_version())

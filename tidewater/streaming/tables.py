@@ -61,9 +61,3 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Replace a stored result with ``df`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -1,8 +1,11 @@
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from builders import day
+from tidewater.operators import scd as scd_module
 from tidewater.operators.scd import fold_scd1, fold_scd2, scd1, scd2
 from tidewater.streaming.changes import apply_changes, scd_schema
 from tidewater.streaming.snapshots import SnapshotTable
@@ -49,7 +52,9 @@ def test_scd1_newest_row_wins_wholesale(spark):
     assert out[None].v == "v"
 
 
-def test_fold_equals_batch_for_any_split(spark):
+@pytest.mark.parametrize("changed_keys", [None, 100])
+def test_fold_equals_batch_for_any_split(spark, changed_keys):
+    """Both fold plans (keyed shuffle, broadcast of touched keys) give the batch result."""
     rng = random.Random(7)
     whole1 = _rows(scd1(_changes(spark, CHANGES), ["k"], "seq"))
     whole2 = _rows(scd2(_changes(spark, CHANGES), ["k"], "seq"))
@@ -62,8 +67,8 @@ def test_fold_equals_batch_for_any_split(spark):
         t2 = spark.createDataFrame([], str(scd_schema(t1.schema, 2).simpleString())[7:-1].replace(":", " "))
         for part in parts + [parts[0]]:  # the last batch replays the first
             batch = _changes(spark, part)
-            t1 = spark.createDataFrame(fold_scd1(t1, batch, ["k"], "seq").collect(), t1.schema)
-            t2 = spark.createDataFrame(fold_scd2(t2, batch, ["k"], "seq").collect(), t2.schema)
+            t1 = spark.createDataFrame(fold_scd1(t1, batch, ["k"], "seq", changed_keys=changed_keys).collect(), t1.schema)
+            t2 = spark.createDataFrame(fold_scd2(t2, batch, ["k"], "seq", changed_keys=changed_keys).collect(), t2.schema)
         assert _rows(t1) == whole1
         assert _rows(t2) == whole2
 
@@ -76,7 +81,9 @@ def test_older_change_and_empty_batch_leave_target(spark):
     assert _rows(empty) == _rows(target)
 
 
-def test_streamed_changes_fold_batch_by_batch(spark, scratch):
+@pytest.mark.parametrize("key_limit", [0, 1_000_000])
+def test_streamed_changes_fold_batch_by_batch(spark, scratch, monkeypatch, key_limit):
+    monkeypatch.setattr(scd_module, "BROADCAST_KEY_LIMIT", key_limit)
     source = f"{scratch}/changes"
     schema = _changes(spark, []).schema
     for part in (CHANGES[:4], CHANGES[4:8], CHANGES[8:]):

@@ -48,10 +48,11 @@ def apply_changes(stream: DataFrame, target: SnapshotTable, keys: Sequence[str],
                 result = scd1(changes, keys, sequence_by) if scd_type == 1 else scd2(changes, keys, sequence_by)
             else:
                 base = target.read(before=batch_id)
+                # The batch's row count bounds its distinct keys, deciding broadcast or shuffle.
                 if scd_type == 1:
-                    result = fold_scd1(base, changes, keys, sequence_by)
+                    result = fold_scd1(base, changes, keys, sequence_by, changed_keys=counts["rows"])
                 else:
-                    result = fold_scd2(base, changes, keys, sequence_by)
+                    result = fold_scd2(base, changes, keys, sequence_by, changed_keys=counts["rows"])
             target.commit(result, batch_id)
         finally:
             changes.unpersist()

@@ -58,6 +58,7 @@ def golden_transactions(spark):
 
 
 def golden_customers(spark):
+    """Made-up customers for the test: one moves city, one has an income that is not a number."""
     common = {"age_group": "25-34", "occupation": "Teacher", "gender": "Female", "marital_status": "Single",
               "avg_income": "50000"}
     rows = [

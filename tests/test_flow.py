@@ -81,3 +81,5 @@ def test_strict_bronze_splits_into_rescued_dropped_and_kept(spark, scratch):
     fact = m[fin.FACT_SILVER_TEMP]
     assert (fact.input_rows, fact.rescued_rows, fact.dropped_rows, fact.output_rows) == (7, 1, 1, 5)
     assert fact.input_rows == fact.rescued_rows + fact.dropped_rows + fact.output_rows
+    observed = r.constraint_counts[fin.FACT_SILVER_TEMP]
+    assert (observed["input_rows"], observed["rescued_rows"], observed["dropped_rows"]) == (7, 1, 1)

@@ -34,6 +34,7 @@ def test_csv_round_trip_keeps_text(spark, scratch):
 
 
 def test_topic_options():
+    # Made-up broker and credentials for the test.
     opts = topic_source_options("broker.example.invalid:9092", "transactions", max_offsets=10,
                                 options=sasl_plain_options("user", "not-a-real-secret"))
     assert opts["subscribe"] == "transactions" and opts["maxOffsetsPerTrigger"] == "10"

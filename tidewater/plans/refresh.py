@@ -42,6 +42,7 @@ class Lake:
     root: str
     spark: SparkSession
     schemas: dict[str, StructType] = field(default_factory=dict)
+    observed: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -88,6 +89,11 @@ class RefreshResult:
     strict: bool
     rows_read: dict[str, int]
 
+    @property
+    def constraint_counts(self) -> dict[str, dict[str, int]]:
+        """Rows in, rescued and dropped by ``customer_id_exists`` in this refresh, per silver table."""
+        return self.lake.observed
+
     def report(self, name: str) -> DataFrame:
         return self.lake.replaced(name).read()
 
@@ -137,10 +143,35 @@ def run_bronze(lake: Lake, txn_landing: str, cust_landing: str,
     return {fin.FACT_BRONZE: rows_processed(progress[0]), fin.DIM_BRONZE: rows_processed(progress[1])}
 
 
+def observe_constraint(bronze: DataFrame, name: str, strict: bool) -> DataFrame:
+    """Attach per-batch counts of rows in, rescued and dropped by ``customer_id_exists``; they
+    appear in each micro-batch's progress under ``observedMetrics``."""
+    rescued = F.col(RESCUED).isNotNull()
+    no_customer = F.col("customer_id").isNull()
+    dropped = (~rescued & no_customer) if strict else no_customer
+    return bronze.observe(name, F.count(F.lit(1)).alias("input_rows"), F.count_if(rescued).alias("rescued_rows"),
+                          F.count_if(dropped).alias("dropped_rows"))
+
+
+def observed(progress: list[dict], name: str) -> dict[str, int]:
+    """Sum an observed metric over the progress reports of one query."""
+    totals: dict[str, int] = {}
+    for p in progress:
+        metrics = (p.get("observedMetrics") or {}).get(name)
+        if metrics is None:
+            continue
+        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
+        for key, value in values.items():
+            totals[key] = totals.get(key, 0) + int(value or 0)
+    return totals
+
+
 def run_silver(lake: Lake, strict: bool) -> dict[str, int]:
     spark = lake.spark
-    fact_bronze = stream_table(spark, lake.path(fin.FACT_BRONZE), lake.schemas[fin.FACT_BRONZE])
-    dim_bronze = stream_table(spark, lake.path(fin.DIM_BRONZE), lake.schemas[fin.DIM_BRONZE])
+    fact_bronze = observe_constraint(stream_table(spark, lake.path(fin.FACT_BRONZE), lake.schemas[fin.FACT_BRONZE]),
+                                     fin.FACT_SILVER_TEMP, strict)
+    dim_bronze = observe_constraint(stream_table(spark, lake.path(fin.DIM_BRONZE), lake.schemas[fin.DIM_BRONZE]),
+                                    fin.DIM_SILVER_TEMP, strict)
     names = [fin.FACT_SILVER_TEMP, fin.DIM_SILVER_TEMP]
     queries = [
         start_append(fin.silver_transactions(fact_bronze, strict), lake.path(fin.FACT_SILVER_TEMP),
@@ -155,6 +186,8 @@ def run_silver(lake: Lake, strict: bool) -> dict[str, int]:
         queries.append(start_append(log, lake.path(fin.QUARANTINE), lake.checkpoint(fin.QUARANTINE)))
         names.append(fin.QUARANTINE)
     progress = await_all(queries)
+    lake.observed = {fin.FACT_SILVER_TEMP: observed(progress[0], fin.FACT_SILVER_TEMP),
+                     fin.DIM_SILVER_TEMP: observed(progress[1], fin.DIM_SILVER_TEMP)}
     return {n: rows_processed(p) for n, p in zip(names, progress)}
 
 

@@ -42,3 +42,16 @@ def test_topic_options():
     assert 'username="user"' in opts["kafka.sasl.jaas.config"]
     sink = topic_sink_options("broker.example.invalid:9092", "transactions")
     assert sink["topic"] == "transactions"
+
+
+def test_jdbc_options_from_parameter_row(spark):
+    # Made-up connection values for the test; the password stands for one fetched from a secret store.
+    from tidewater.operators.control import PARAMETER_SCHEMA
+    params = spark.createDataFrame([
+        ("mysql", "db.example.invalid", 3307, "finance", "etl", "kv-fin", "acct", None, "landing", None, "NA", "222"),
+        ("mysql", "db-b.example.invalid", 3306, "finance", "etl", "kv-fin", "acct", None, "landing", None, "NA", "222"),
+    ], PARAMETER_SCHEMA)
+    row = database.connection_row(params, "mysql", "finance")
+    opts = database.jdbc_options(row, "customers", "made-up", partition_column="id", bounds=(1, 40000), partitions=8)
+    assert opts["url"] == "jdbc:mysql://db-b.example.invalid:3306/finance"
+    assert (opts["dbtable"], opts["user"], opts["numPartitions"], opts["lowerBound"]) == ("customers", "etl", "8", "1")

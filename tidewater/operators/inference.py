@@ -16,14 +16,16 @@ def _header_name(column: str, names: list[str]) -> str:
     return spaced if spaced in names and column not in names else column
 
 
-def infer_column_types(lines: DataFrame, table_name: str) -> DataFrame:
+def infer_column_types(lines: DataFrame, table_name: str, headers: DataFrame | None = None) -> DataFrame:
     """One row per column named in any header: 'int', 'bigint', 'double' or 'string'.
 
-    Two passes: the distinct header names (one row per distinct header, so tiny), then one
+    Two passes: the distinct header names (``headers`` may be a cheaper read of the same lines;
+    only its header column is used, so the scan is pruned to it), then one
     aggregation over the lines with, per table column, a count of values and whether every value
     fits each type.  Columns named in headers but absent from the table have no values.
     """
-    names = [r[0] for r in lines.select(F.explode(F.array_distinct(header_names())).alias("n"))
+    header_rows = (headers if headers is not None else lines).select("header").distinct()
+    names = [r[0] for r in header_rows.select(F.explode(F.array_distinct(header_names())).alias("n"))
              .distinct().collect()]
     value_columns = [c for c in lines.columns if c not in LINE_COLUMNS]
     split = lines.select("*", header_names().alias("_names"))

@@ -118,7 +118,8 @@ def late_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def infer_landing_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """The narrowest type of every landing column, for both landing tables."""
-    parts = [infer_column_types(read_source_spread(spark, source_dir, t), t) for t in ("txn_landing", "cust_landing")]
+    parts = [infer_column_types(read_source_spread(spark, source_dir, t), t, read_source(spark, source_dir, t))
+             for t in ("txn_landing", "cust_landing")]
     return parts[0].unionByName(parts[1])
 
 

@@ -83,3 +83,24 @@ def test_strict_bronze_splits_into_rescued_dropped_and_kept(spark, scratch):
     assert fact.input_rows == fact.rescued_rows + fact.dropped_rows + fact.output_rows
     observed = r.constraint_counts[fin.FACT_SILVER_TEMP]
     assert (observed["input_rows"], observed["rescued_rows"], observed["dropped_rows"]) == (7, 1, 1)
+
+
+def test_continuous_flow_matches_refresh(spark, scratch):
+    from tidewater.plans.refresh import start_flow
+
+    txn, cust = golden_transactions(spark), golden_customers(spark)
+    early = F.col("file_time") < F.lit("2024-01-02")
+    txn_dir, cust_dir = _landing(spark, f"{scratch}/run", txn.filter(early), cust.filter(early))
+    running = start_flow(spark, txn_dir, cust_dir, f"{scratch}/run/lake", strict=True, interval="1 second")
+    try:
+        running.process_available()
+        write_landing(txn.filter(~early), txn_dir)
+        write_landing(cust.filter(~early), cust_dir)
+        running.process_available()
+    finally:
+        running.stop()
+    t2, c2 = _landing(spark, f"{scratch}/whole")
+    whole = refresh(spark, t2, c2, f"{scratch}/whole/lake", strict=True)
+    lake = running.lake
+    assert _rows(lake.keyed(fin.FACT_SILVER).read(), "*") == _rows(whole.fact_versions(), "*")
+    assert _rows(lake.replaced(fin.TOTAL_SPEND).read(), "*") == _rows(whole.report(fin.TOTAL_SPEND), "*")

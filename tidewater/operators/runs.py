@@ -5,16 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EVENT_CONTENT = ["env", "pipeline_name", "trigger_type", "job_id", "event_kind", "status", "log_message",
-                 "load_id", "log_time", "start_time", "end_time", "source_file_name", "error_text"]
-
-
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Events sent twice (same content, new event id) kept once, with their smallest event id."""
-    present = [c for c in EVENT_CONTENT if c in events.columns]
-    return events.groupBy(*present).agg(F.min("event_id").alias("event_id"))
-
-
 def run_durations(events: DataFrame) -> DataFrame:
     """Per load id: identity from the first event, start, end, outcome, failed files, duration.
 

@@ -12,12 +12,15 @@ recomputed from the whole silver tables, because a type 1 update changes old gro
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewater.operators import reports
@@ -130,16 +133,22 @@ def _landing_schemas(spark: SparkSession, txn_landing: str, cust_landing: str, c
     return landing_schema(spark, txn_landing), landing_schema(spark, cust_landing)
 
 
-def run_bronze(lake: Lake, txn_landing: str, cust_landing: str,
-               max_files_per_trigger: int | None = None, csv: CsvLanding | None = None) -> dict[str, int]:
+def bronze_queries(lake: Lake, txn_landing: str, cust_landing: str, max_files_per_trigger: int | None = None,
+                   csv: CsvLanding | None = None, interval: str | None = None) -> list[StreamingQuery]:
     spark = lake.spark
     txn = _landing_stream(spark, txn_landing, csv.transaction_header if csv else None, max_files_per_trigger)
     cust = _landing_stream(spark, cust_landing, csv.customer_header if csv else None, max_files_per_trigger)
-    queries = [
-        start_append(fin.bronze_transactions(txn), lake.path(fin.FACT_BRONZE), lake.checkpoint(fin.FACT_BRONZE)),
-        start_append(fin.bronze_customers(cust), lake.path(fin.DIM_BRONZE), lake.checkpoint(fin.DIM_BRONZE)),
+    return [
+        start_append(fin.bronze_transactions(txn), lake.path(fin.FACT_BRONZE), lake.checkpoint(fin.FACT_BRONZE),
+                     interval=interval),
+        start_append(fin.bronze_customers(cust), lake.path(fin.DIM_BRONZE), lake.checkpoint(fin.DIM_BRONZE),
+                     interval=interval),
     ]
-    progress = await_all(queries)
+
+
+def run_bronze(lake: Lake, txn_landing: str, cust_landing: str,
+               max_files_per_trigger: int | None = None, csv: CsvLanding | None = None) -> dict[str, int]:
+    progress = await_all(bronze_queries(lake, txn_landing, cust_landing, max_files_per_trigger, csv))
     return {fin.FACT_BRONZE: rows_processed(progress[0]), fin.DIM_BRONZE: rows_processed(progress[1])}
 
 
@@ -166,7 +175,7 @@ def observed(progress: list[dict], name: str) -> dict[str, int]:
     return totals
 
 
-def run_silver(lake: Lake, strict: bool) -> dict[str, int]:
+def silver_queries(lake: Lake, strict: bool, interval: str | None = None) -> tuple[list[str], list[StreamingQuery]]:
     spark = lake.spark
     fact_bronze = observe_constraint(stream_table(spark, lake.path(fin.FACT_BRONZE), lake.schemas[fin.FACT_BRONZE]),
                                      fin.FACT_SILVER_TEMP, strict)
@@ -175,34 +184,44 @@ def run_silver(lake: Lake, strict: bool) -> dict[str, int]:
     names = [fin.FACT_SILVER_TEMP, fin.DIM_SILVER_TEMP]
     queries = [
         start_append(fin.silver_transactions(fact_bronze, strict), lake.path(fin.FACT_SILVER_TEMP),
-                     lake.checkpoint(fin.FACT_SILVER_TEMP)),
+                     lake.checkpoint(fin.FACT_SILVER_TEMP), interval=interval),
         start_append(fin.silver_customers(dim_bronze, strict), lake.path(fin.DIM_SILVER_TEMP),
-                     lake.checkpoint(fin.DIM_SILVER_TEMP)),
+                     lake.checkpoint(fin.DIM_SILVER_TEMP), interval=interval),
     ]
     if strict:
         fact_q = stream_table(spark, lake.path(fin.FACT_BRONZE), lake.schemas[fin.FACT_BRONZE])
         dim_q = stream_table(spark, lake.path(fin.DIM_BRONZE), lake.schemas[fin.DIM_BRONZE])
         log = quarantine_log({fin.FACT_BRONZE: fact_q, fin.DIM_BRONZE: dim_q})
-        queries.append(start_append(log, lake.path(fin.QUARANTINE), lake.checkpoint(fin.QUARANTINE)))
+        queries.append(start_append(log, lake.path(fin.QUARANTINE), lake.checkpoint(fin.QUARANTINE),
+                                    interval=interval))
         names.append(fin.QUARANTINE)
+    return names, queries
+
+
+def run_silver(lake: Lake, strict: bool) -> dict[str, int]:
+    names, queries = silver_queries(lake, strict)
     progress = await_all(queries)
     lake.observed = {fin.FACT_SILVER_TEMP: observed(progress[0], fin.FACT_SILVER_TEMP),
                      fin.DIM_SILVER_TEMP: observed(progress[1], fin.DIM_SILVER_TEMP)}
     return {n: rows_processed(p) for n, p in zip(names, progress)}
 
 
-def run_changes(lake: Lake) -> dict[str, int]:
-    """Fold the new validated changes into the keyed tables, one micro-batch per refresh."""
+def change_queries(lake: Lake, interval: str | None = None,
+                   after_commit: Callable[[int], None] | None = None) -> list[StreamingQuery]:
     spark = lake.spark
     fact_temp = stream_table(spark, lake.path(fin.FACT_SILVER_TEMP), lake.schemas[fin.FACT_SILVER_TEMP])
     dim_temp = stream_table(spark, lake.path(fin.DIM_SILVER_TEMP), lake.schemas[fin.DIM_SILVER_TEMP])
-    queries = [
+    return [
         apply_changes(fact_temp, lake.keyed(fin.FACT_SILVER), fin.TRANSACTION_KEYS, fin.SEQUENCE, 2,
-                      lake.checkpoint(fin.FACT_SILVER)),
+                      lake.checkpoint(fin.FACT_SILVER), interval=interval, after_commit=after_commit),
         apply_changes(dim_temp, lake.keyed(fin.DIM_SILVER), fin.CUSTOMER_KEYS, fin.SEQUENCE, 1,
-                      lake.checkpoint(fin.DIM_SILVER)),
+                      lake.checkpoint(fin.DIM_SILVER), interval=interval, after_commit=after_commit),
     ]
-    progress = await_all(queries)
+
+
+def run_changes(lake: Lake) -> dict[str, int]:
+    """Fold the new validated changes into the keyed tables, one micro-batch per refresh."""
+    progress = await_all(change_queries(lake))
     return {fin.FACT_SILVER: rows_processed(progress[0]), fin.DIM_SILVER: rows_processed(progress[1])}
 
 
@@ -271,3 +290,44 @@ def refresh(spark: SparkSession, txn_landing: str, cust_landing: str, lake_root:
     if any(rows.values()) or not _gold_exists(lake):
         run_gold(lake, strict)
     return RefreshResult(lake, strict, rows)
+
+
+@dataclass
+class RunningFlow:
+    """The flow's streaming queries, running until stopped."""
+
+    lake: Lake
+    queries: list[StreamingQuery]
+
+    def process_available(self) -> None:
+        """Drive every query, upstream first, until all input available now has reached gold."""
+        for q in self.queries:
+            q.processAllAvailable()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
+def start_flow(spark: SparkSession, txn_landing: str, cust_landing: str, lake_root: str, strict: bool = True,
+               interval: str = "1 minute", max_files_per_trigger: int | None = None,
+               csv: CsvLanding | None = None) -> RunningFlow:
+    """Run the flow continuously: every stage is a streaming query with a processing-time trigger,
+    and the gold reports are recomputed whenever a fold commits a new version of a keyed table.
+
+    It shares tables and checkpoints with ``refresh`` for the same ``lake_root``, so the two can be
+    alternated.
+    """
+    lake = lake_for(spark, lake_root, *_landing_schemas(spark, txn_landing, cust_landing, csv))
+    queries = bronze_queries(lake, txn_landing, cust_landing, max_files_per_trigger, csv, interval)
+    _, silver = silver_queries(lake, strict, interval)
+    queries += silver
+    gold_lock = threading.Lock()
+
+    def refresh_gold(_batch_id: int) -> None:
+        # Both folds trigger gold; each versioned table has a single writer at a time.
+        with gold_lock:
+            run_gold(lake, strict)
+
+    queries += change_queries(lake, interval, after_commit=refresh_gold)
+    return RunningFlow(lake, queries)

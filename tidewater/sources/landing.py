@@ -72,10 +72,6 @@ def landing_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def stream_landing(spark: SparkSession, path: str, schema: StructType | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """New landing files as a stream; each file is read once across restarts of one checkpoint."""

@@ -8,7 +8,7 @@ changes, replayed batches and any grouping of input files give the same table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,10 @@ def scd_schema(change_schema: StructType, scd_type: int) -> StructType:
 
 
 def apply_changes(stream: DataFrame, target: SnapshotTable, keys: Sequence[str], sequence_by: str,
-                  scd_type: int, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Fold a stream of change rows into ``target`` after every micro-batch."""
+                  scd_type: int, checkpoint: str, name: str | None = None, interval: str | None = None,
+                  after_commit: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Fold a stream of change rows into ``target`` after every micro-batch; ``after_commit`` runs
+    with the batch id once a non-empty batch is committed."""
     if scd_type not in (1, 2):
         raise ValueError("scd_type must be 1 or 2")
     change_columns = [f.name for f in target.schema.fields if f.name not in (VALID_FROM, VALID_TO)]
@@ -56,5 +58,7 @@ def apply_changes(stream: DataFrame, target: SnapshotTable, keys: Sequence[str],
             target.commit(result, batch_id)
         finally:
             changes.unpersist()
+        if after_commit is not None:
+            after_commit(batch_id)
 
-    return start_batches(stream, fold, checkpoint, name)
+    return start_batches(stream, fold, checkpoint, name, interval)

@@ -14,20 +14,26 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Start appending a streaming DataFrame to a Parquet table, processing what is available."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+def _trigger(writer, interval: str | None):
+    """``availableNow`` (process what is there, then stop) or a processing-time interval."""
+    return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+
+
+def start_append(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
+                 interval: str | None = None) -> StreamingQuery:
+    """Start appending a streaming DataFrame to a Parquet table: what is available, or every
+    ``interval`` until stopped."""
+    writer = _trigger(df.writeStream.format("parquet").outputMode("append")
+                      .option("checkpointLocation", checkpoint), interval)
     if name:
         writer = writer.queryName(name)
     return writer.start(path)
 
 
 def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, interval: str | None = None) -> StreamingQuery:
     """Start a query that hands every micro-batch to ``handler(batch, batch_id)``."""
-    writer = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
+    writer = _trigger(df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint), interval)
     if name:
         writer = writer.queryName(name)
     return writer.start()

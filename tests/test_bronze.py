@@ -79,3 +79,20 @@ def test_silver_variants(spark):
     assert [(r.customer_id, r.transaction_month, r.transaction_id) for r in strict] == [(" cus1", "may", None)]
     assert sorted((r.customer_id, r.spend) for r in lenient) == [(" cus1", 5), ("CUS1", None)]
     assert fin.silver_transactions(bronze, True).columns == fin.SILVER_TRANSACTION_COLUMNS
+
+
+def test_inferred_schema_drives_rescue(spark):
+    from tidewater.operators.inference import infer_column_types, inferred_schema, rescue_types
+    from tidewater.operators.rescue import rescue
+
+    lines = txn_lines(spark, [
+        (1, "a.csv", {"customer_id": "CUS1", "spend": "5", "transaction_id": "9999999999"}),
+        (1, "a.csv", {"customer_id": "CUS2", "spend": "n/a", "transaction_id": "1"}),
+    ])
+    schema = inferred_schema(infer_column_types(lines, "txn_landing"))
+    types = rescue_types(schema)
+    # One bad spend makes spend text, so nothing in it is rescued; the ids fit bigint.
+    assert types == {"transaction_id": "bigint"}
+    typed = rescue(lines.select("customer_id", "spend", "transaction_id"), types)
+    assert sorted((r.spend, r.transaction_id, r._rescued_data) for r in typed.collect()) == [
+        ("5", 9999999999, None), ("n/a", 1, None)]

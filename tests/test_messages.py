@@ -89,3 +89,45 @@ def test_generated_rows_are_deterministic_and_uniform(spark):
     ids = a.select(F.regexp_extract("customer_id", r"^CUS([1-9][0-9]*)$", 1).cast("int").alias("i"))
     bounds = ids.agg(F.min("i"), F.max("i"), F.count_if(F.col("i").isNull())).first()
     assert bounds[0] >= 1 and bounds[1] <= 4000 and bounds[2] == 0
+
+
+def test_decode_equals_python_json_on_topic_table(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    from tidewater.plans import jobs
+
+    sf = f"{data_dir}/sf0.01"
+    records = pq.read_table(f"{sf}/txn_messages.parquet").to_pylist()
+    want = sorted((_expected(r["msg_value"]) for r in records), key=repr)
+    got = sorted((tuple(r) for r in jobs.decode_transaction_messages(spark, sf).collect()), key=repr)
+    assert got == want
+    bad = sorted((r["partition_no"], r["msg_offset"]) for r in records if _expected(r["msg_value"]) == (None,) * 6
+                 and not _is_object(r["msg_value"]))
+    assert sorted((r.partition_no, r.msg_offset) for r in jobs.undecodable_messages(spark, sf).collect()) == bad
+
+
+def _is_object(value):
+    try:
+        return isinstance(json.loads(value.decode("utf-8")), dict)
+    except (AttributeError, UnicodeDecodeError, ValueError):
+        return False
+
+
+def test_encode_round_trips_landing_table(spark, data_dir):
+    from tidewater.plans import jobs
+
+    sf = f"{data_dir}/sf0.01"
+    encoded = jobs.encode_transaction_messages(spark, sf)
+    back = decode_messages(encoded, "value")
+    landing = jobs._landing_transactions(spark, sf)
+
+    def canonical(df):
+        number = r"^-?[0-9]+$"
+        cols = [F.when(F.col(c).rlike(number) & F.col(c).try_cast("bigint").isNotNull(),
+                       F.col(c).try_cast("bigint").cast("string")).otherwise(F.col(c)).alias(c)
+                if c in ("spend", "transaction_id") else F.col(c) for c in MESSAGE_FIELDS]
+        return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+
+    assert canonical(back) == canonical(landing)
+    keys = sorted((bytes(r.key).decode() if r.key is not None else None for r in encoded.collect()), key=repr)
+    assert keys == sorted((r.transaction_id for r in landing.collect()), key=repr)

@@ -47,7 +47,7 @@ def body(rows: list[Column]) -> Column:
         F.lit("<!DOCTYPE html>\n<html>\n<body>\nHello,<br/>\nThe status of pipeline "),
         html_escape(F.col("pipeline_name")),
         F.lit(" is below.<br/><br/>\n<table>\n"
-              "<tr><th style='text-align: left;'>Parameter</th><th style='text-align: left;'>Value</th></tr>\n"))
+              "<tr><th>Parameter</th><th>Value</th></tr>\n"))
     tail = F.lit("</table><br/>\n<p>This message was sent automatically by the data platform.</p>\n</body>\n</html>\n")
     return F.concat(head, *rows, tail)
 

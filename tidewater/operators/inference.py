@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidewater.functions.numbers import fits
 from tidewater.sources.landing import LINE_COLUMNS, header_names, landing_column, named_in_header
 
 TYPE_ORDER = ["int", "bigint", "double"]
+_SPARK_TYPES = {"int": IntegerType(), "bigint": LongType(), "double": DoubleType(), "string": StringType()}
 
 
 def _header_name(column: str, names: list[str]) -> str:
@@ -45,3 +47,15 @@ def infer_column_types(lines: DataFrame, table_name: str, headers: DataFrame | N
         data_type = next((t for t in TYPE_ORDER if stats[f"{column}__{t}"]), "string")
         rows.append((table_name, name, data_type))
     return lines.sparkSession.createDataFrame(rows, "table_name string, column_name string, data_type string")
+
+
+def inferred_schema(types: DataFrame) -> StructType:
+    """The inferred types of one table as a schema (one field per header column, in name order),
+    to save once and pass to typing with rescue instead of inferring on every batch."""
+    rows = types.select("column_name", "data_type").orderBy("column_name").collect()
+    return StructType([StructField(landing_column(r.column_name), _SPARK_TYPES[r.data_type], True) for r in rows])
+
+
+def rescue_types(schema: StructType) -> dict[str, str]:
+    """The non-text fields of a saved schema, in the form ``rescue`` takes."""
+    return {f.name: f.dataType.simpleString() for f in schema.fields if f.dataType != StringType()}

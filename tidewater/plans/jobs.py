@@ -82,18 +82,22 @@ def quarantine_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_transactions_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated transaction changes, strict: rows with rescued data or without a customer are dropped; month becomes transaction_month."""
     return flow(spark, source_dir, True).lake.table(fin.FACT_SILVER_TEMP)
 
 
 def silver_transactions_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated transaction changes, lenient: only rows without a customer are dropped; misfit fields stay null."""
     return flow(spark, source_dir, False).lake.table(fin.FACT_SILVER_TEMP)
 
 
 def silver_customers_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated customer changes, strict: rows with rescued data or without a customer id are dropped."""
     return flow(spark, source_dir, True).lake.table(fin.DIM_SILVER_TEMP)
 
 
 def silver_customers_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated customer changes, lenient: only rows without a customer id are dropped."""
     return flow(spark, source_dir, False).lake.table(fin.DIM_SILVER_TEMP)
 
 
@@ -104,15 +108,18 @@ def constraint_drop_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine issues per bronze table and rescued column, with first and last load time."""
     return audit.quarantine_summary(quarantine_log(spark, source_dir))
 
 
 def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing transaction file: lines, rescued lines, lines without customer, distinct ids, load time."""
     bronze = flow(spark, source_dir, True).lake.table(fin.FACT_BRONZE)
     return audit.landing_file_audit(bronze, read_source(spark, source_dir, "txn_landing"))
 
 
 def late_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer extract files that arrived after a file with a later extract date (their older rows win in type 1)."""
     return audit.late_extract_files(read_source(spark, source_dir, "cust_landing"))
 
 
@@ -137,10 +144,12 @@ def ingest_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
 # Type 1 and 2 tables ------------------------------------------------------------------------
 
 def scd1_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current customers: the newest row per customer id (type 1), strict flow."""
     return flow(spark, source_dir, True).customers()
 
 
 def scd2_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every transaction version with its validity interval (type 2), strict flow."""
     return flow(spark, source_dir, True).fact_versions()
 
 
@@ -151,18 +160,22 @@ def scd2_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open version of every transaction id."""
     return history.current_versions(scd2_transactions(spark, source_dir))
 
 
 def corrected_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids stored with two or more versions: count, first and current spend, customers named."""
     return history.corrected_transactions(scd2_transactions(spark, source_dir))
 
 
 def transaction_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids whose versions name different customers: likely unrelated transactions sharing an id."""
     return history.transaction_id_collisions(scd2_transactions(spark, source_dir))
 
 
 def customer_city_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a customer's city between consecutive versions: whose past spend moves to a new city."""
     return history.attribute_changes(scd2_customers(spark, source_dir), "customer_id", "city")
 
 
@@ -179,32 +192,39 @@ def spend_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
 # Gold --------------------------------------------------------------------------------------
 
 def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every transaction version joined with its customer's current attributes (the gold reports' input)."""
     f = flow(spark, source_dir, True)
     return reports.enrich(f.fact_versions(), f.customers())
 
 
 def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction versions the gold join drops: no current customer row has their customer id."""
     f = flow(spark, source_dir, True)
     return reports.orphans(f.fact_versions(), f.customers())
 
 
 def total_spend_by_occupation_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold report: total spend per customer occupation and gender (every version counts)."""
     return flow(spark, source_dir, True).report(fin.TOTAL_SPEND)
 
 
 def average_spend_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold report: mean spend per transaction version for each customer age group."""
     return flow(spark, source_dir, True).report(fin.AVERAGE_SPEND)
 
 
 def customer_distribution_by_city_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold report, strict: joined transaction rows per customer city and category."""
     return flow(spark, source_dir, True).report(fin.DISTRIBUTION)
 
 
 def customer_distribution_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold report, lenient: exact distinct customers per customer city and category."""
     return flow(spark, source_dir, False).report(fin.DISTRIBUTION)
 
 
 def approx_customer_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers per city and category from a HyperLogLog++ sketch (about 1% error)."""
     f = flow(spark, source_dir, False)
     return reports.approx_customer_distribution(reports.enrich(f.fact_versions(), f.customers()))
 
@@ -217,24 +237,29 @@ def current_spend_by_occupation_gender(spark: SparkSession, source_dir: str) ->
 
 
 def refresh_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the strict flow and return its three gold reports as one long table."""
     return flow(spark, source_dir, True).long_table()
 
 
 def refresh_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the lenient flow and return its three gold reports as one long table."""
     return flow(spark, source_dir, False).long_table()
 
 
 def variant_report_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold values of the strict and lenient variants side by side, group by group, with their difference."""
     return reports.compare_variants(refresh_strict(spark, source_dir), refresh_lenient(spark, source_dir))
 
 
 # Topic records -------------------------------------------------------------------------------
 
 def decode_transaction_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six transaction fields of every topic record as text; undecodable values give nulls."""
     return decode_messages(records_from_table(read_source_spread(spark, source_dir, "txn_messages")), "value")
 
 
 def undecodable_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Topic records whose value is null or not one complete JSON object, with the reason."""
     return undecodable(read_source_spread(spark, source_dir, "txn_messages"))
 
 
@@ -244,6 +269,7 @@ def _landing_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def encode_transaction_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing transactions as keyed topic records: transaction id as key, the row as JSON value."""
     return encode_messages(_landing_transactions(spark, source_dir))
 
 
@@ -274,12 +300,14 @@ def consume_topic_to_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 # Control tables, run log and messages ----------------------------------------------------------
 
 def setup_control_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the parameter and prod run-log tables, replace all parameter rows, read them back."""
     root = new_lake_root(spark, "control")
     create_control_tables(spark, "prod", root)
     return put_parameters(spark, read_source(spark, source_dir, "source_params"))
 
 
 def first_parameters_per_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One parameter row per job id: the first by source name, database name and the other columns."""
     return first_rows(read_source(spark, source_dir, "source_params"))
 
 
@@ -302,6 +330,7 @@ def _store(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 
 def render_status_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In-progress, completed and failed status messages (recipient, subject, HTML body), stored as a table."""
     zone = spark.conf.get("spark.sql.session.timeZone")
     msgs = status_messages(read_source(spark, source_dir, "run_events"),
                            read_source(spark, source_dir, "source_params"), zone)
@@ -309,6 +338,7 @@ def render_status_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def render_copy_failure_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One message per failed source file copy, naming the file and its error, stored as a table."""
     zone = spark.conf.get("spark.sql.session.timeZone")
     msgs = copy_failure_messages(read_source(spark, source_dir, "run_events"),
                                  read_source(spark, source_dir, "source_params"), zone)
@@ -316,10 +346,12 @@ def render_copy_failure_messages(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per pipeline run: start, end, outcome, failed files and duration."""
     return durations(read_source(spark, source_dir, "run_events"))
 
 
 def latest_run_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest run and its outcome per environment and pipeline, with run and failure counts."""
     return latest_runs(run_durations(spark, source_dir))
 
 

@@ -13,8 +13,8 @@ recomputed from the whole silver tables, because a type 1 update changes old gro
 from __future__ import annotations
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -239,7 +239,8 @@ def expectation_metrics(lake: Lake, strict: bool) -> DataFrame:
                                         F.count_if(rescued).alias("rescued_rows"),
                                         F.count_if(dropped).alias("dropped_rows"))
         output = lake.table(silver).agg(F.count(F.lit(1)).alias("output_rows"))
-        parts.append(counts.select(F.lit(silver).alias("table_name"), "*", F.lit(None).cast("bigint").alias("output_rows")))
+        parts.append(counts.select(F.lit(silver).alias("table_name"), "*",
+                                   F.lit(None).cast("bigint").alias("output_rows")))
         parts.append(output.select(F.lit(silver).alias("table_name"), F.lit(None).cast("bigint").alias("input_rows"),
                                    F.lit(None).cast("bigint").alias("rescued_rows"),
                                    F.lit(None).cast("bigint").alias("dropped_rows"), "output_rows"))
@@ -278,8 +279,8 @@ def refresh(spark: SparkSession, txn_landing: str, cust_landing: str, lake_root:
     """Bring every table of the flow up to date with the landing folders.
 
     ``txn_landing`` and ``cust_landing`` are landing tables (folders of Parquet files describing
-    CSV lines, or a single such file), or with ``csv`` folders of CSV files.  ``max_files_per_trigger`` caps the landing files per bronze
-    micro-batch.  The type 1 and 2 tables are folded once per refresh with everything validated
+    CSV lines, or a single such file), or with ``csv`` folders of CSV files.
+    ``max_files_per_trigger`` caps the landing files per bronze micro-batch.  The type 1 and 2 tables are folded once per refresh with everything validated
     since the last one, so each refresh rewrites them once.  A rerun with no new files changes no
     table.
     """

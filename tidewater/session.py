@@ -19,6 +19,9 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Shuffle partitions of about this size; set spark.sql.shuffle.partitions high on a large
+        # cluster and let adaptive execution coalesce small ones.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

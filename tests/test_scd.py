@@ -81,9 +81,13 @@ def test_older_change_and_empty_batch_leave_target(spark):
     assert _rows(empty) == _rows(target)
 
 
-@pytest.mark.parametrize("key_limit", [0, 1_000_000])
-def test_streamed_changes_fold_batch_by_batch(spark, scratch, monkeypatch, key_limit):
+@pytest.mark.parametrize("key_limit, ratio", [(0, 10), (1_000_000, 0)])
+def test_streamed_changes_fold_batch_by_batch(spark, scratch, monkeypatch, key_limit, ratio):
+    """Both fold plans, forced through the size rules."""
+    from tidewater.streaming import changes as changes_module
+
     monkeypatch.setattr(scd_module, "BROADCAST_KEY_LIMIT", key_limit)
+    monkeypatch.setattr(changes_module, "SMALL_BATCH_RATIO", ratio)
     source = f"{scratch}/changes"
     schema = _changes(spark, []).schema
     for part in (CHANGES[:4], CHANGES[4:8], CHANGES[8:]):

@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, TimestampType
 
+from tidewater.operators import scd as scd_rules
 from tidewater.operators.scd import VALID_FROM, VALID_TO, fold_scd1, fold_scd2, scd1, scd2
 from tidewater.streaming.snapshots import SnapshotTable
 from tidewater.streaming.tables import start_batches
 
 
+# A batch is folded by broadcasting its keys only when the stored table has this many times its rows.
+SMALL_BATCH_RATIO = 10
+
+
 def scd_schema(change_schema: StructType, scd_type: int) -> StructType:
     if scd_type == 1:
         return change_schema
@@ -50,11 +55,15 @@ def apply_changes(stream: DataFrame, target: SnapshotTable, keys: Sequence[str],
                 result = scd1(changes, keys, sequence_by) if scd_type == 1 else scd2(changes, keys, sequence_by)
             else:
                 base = target.read(before=batch_id)
-                # The batch's row count bounds its distinct keys, deciding broadcast or shuffle.
+                # The batch's row count bounds its distinct keys.  Broadcasting them pays off when
+                # the batch is small next to the stored table (counted from Parquet footers).
+                rows = counts["rows"]
+                small = rows <= scd_rules.BROADCAST_KEY_LIMIT and rows * SMALL_BATCH_RATIO <= base.count()
+                changed_keys = rows if small else None
                 if scd_type == 1:
-                    result = fold_scd1(base, changes, keys, sequence_by, changed_keys=counts["rows"])
+                    result = fold_scd1(base, changes, keys, sequence_by, changed_keys=changed_keys)
                 else:
-                    result = fold_scd2(base, changes, keys, sequence_by, changed_keys=counts["rows"])
+                    result = fold_scd2(base, changes, keys, sequence_by, changed_keys=changed_keys)
             target.commit(result, batch_id)
         finally:
             changes.unpersist()

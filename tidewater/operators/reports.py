@@ -68,9 +68,12 @@ def customer_distribution(joined: DataFrame, distinct: bool) -> DataFrame:
             .orderBy(F.col("city").asc_nulls_first(), F.col("category").asc_nulls_first()))
 
 
-def approx_customer_distribution(enriched: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Distinct customers per city and category estimated with a mergeable HyperLogLog++ sketch."""
-    return (enriched.groupBy("city", "category")
+def approx_customer_distribution(joined: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Distinct customers per city and category estimated with a mergeable HyperLogLog++ sketch.
+
+    A sketch ignores repeats, so it runs over the reduced join (one row per customer and category)
+    and gives the same estimate as over every joined version, without the fact-sized join."""
+    return (joined.groupBy("city", "category")
             .agg(F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customer_count")))
 
 

@@ -226,7 +226,7 @@ def customer_distribution_distinct(spark: SparkSession, source_dir: str) -> Data
 def approx_customer_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct customers per city and category from a HyperLogLog++ sketch (about 1% error)."""
     f = flow(spark, source_dir, False)
-    return reports.approx_customer_distribution(reports.enrich(f.fact_versions(), f.customers()))
+    return reports.approx_customer_distribution(reports.reduced_join(f.fact_versions(), f.customers()))
 
 
 def current_spend_by_occupation_gender(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,3 +105,18 @@ def test_run_durations_and_latest_status(spark):
     latest = {(r.env, r.pipeline_name): r for r in latest_run_status(run_durations(_events(spark))).collect()}
     qa = latest[("qa", "pl_b")]
     assert (qa.load_id, qa.outcome, qa.runs, qa.failed_runs, qa.running_runs) == ("r3", "failed", 2, 1, 1)
+
+
+def test_log_times_are_utc_in_any_session_zone(spark):
+    from tidewater.operators.control import parse_log_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([("2024-01-01 20:00:00",), ("2024-01-01T20:00:00.000000Z",), ("2024-01-01 20:00",)],
+                                   "t string")
+        micros = [r[0] for r in df.select(F.unix_micros(parse_log_time(F.col("t")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = int(dt.datetime(2024, 1, 1, 20, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert micros == [expected, expected, None]

@@ -24,8 +24,9 @@ LOG_COLUMNS = [f.split()[0] for f in LOG_SCHEMA.split(", ")]
 METADATA_DATABASE = "metadata_schema"
 PARAMETER_TABLE = f"{METADATA_DATABASE}.parameters_tbl"
 
-# Event times accepted in run events: plain UTC text, or ISO text with microseconds and 'Z'.
-LOG_TIME_PATTERNS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"]
+# Event times accepted in run events: plain text in UTC, or ISO text with microseconds and 'Z'.
+PLAIN_LOG_TIME = "yyyy-MM-dd HH:mm:ss"
+ISO_LOG_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
 
 
 def log_database(env: str) -> str:
@@ -109,9 +110,11 @@ def first_parameters_per_job(params: DataFrame) -> DataFrame:
 
 
 def parse_log_time(text: F.Column) -> F.Column:
-    """The event time as a UTC instant; anything else (empty, 'n/a', other forms) is null."""
-    parsed = [F.try_to_timestamp(text, F.lit(p)) for p in LOG_TIME_PATTERNS]
-    return F.coalesce(*parsed)
+    """The event time as a UTC instant whatever the session time zone; anything else (empty,
+    'n/a', other forms) is null.  Plain text gets an explicit UTC offset before parsing."""
+    plain = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(PLAIN_LOG_TIME + " XXX"))
+    iso = F.try_to_timestamp(text, F.lit(ISO_LOG_TIME))
+    return F.coalesce(plain, iso)
 
 
 def run_log_rows(events: DataFrame) -> DataFrame:

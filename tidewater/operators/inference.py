@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from tidewater.functions.numbers import fits
+from tidewater.functions.numbers import typed_or_null
 from tidewater.sources.landing import LINE_COLUMNS, header_names, landing_column, named_in_header
 
 TYPE_ORDER = ["int", "bigint", "double"]
@@ -22,9 +22,9 @@ def infer_column_types(lines: DataFrame, table_name: str, headers: DataFrame | N
     """One row per column named in any header: 'int', 'bigint', 'double' or 'string'.
 
     Two passes: the distinct header names (``headers`` may be a cheaper read of the same lines;
-    only its header column is used, so the scan is pruned to it), then one
-    aggregation over the lines with, per table column, a count of values and whether every value
-    fits each type.  Columns named in headers but absent from the table have no values.
+    only its header column is used, so the scan is pruned to it), then one aggregation over the
+    lines with, per table column, the widest type rank of its values.  Columns named in headers but
+    absent from the table have no values.
     """
     header_rows = (headers if headers is not None else lines).select("header").distinct()
     names = [r[0] for r in header_rows.select(F.explode(F.array_distinct(header_names())).alias("n"))
@@ -33,18 +33,18 @@ def infer_column_types(lines: DataFrame, table_name: str, headers: DataFrame | N
     split = lines.select("*", header_names().alias("_names"))
     aggs = []
     for c in value_columns:
-        h = _header_name(c, names)
-        value = F.when(named_in_header(h, F.col("_names")), F.col(c))
-        aggs.append(F.count(value).alias(f"{c}__values"))
-        aggs += [F.bool_and(fits(value, t)).alias(f"{c}__{t}") for t in TYPE_ORDER]
+        value = F.when(named_in_header(_header_name(c, names), F.col("_names")), F.col(c))
+        # Rank of the narrowest type each value fits; a column's type is its widest value's.
+        rank = F.when(value.isNull(), F.lit(None))
+        for i, t in enumerate(TYPE_ORDER):
+            rank = rank.when(typed_or_null(value, t).isNotNull(), F.lit(i))
+        aggs.append(F.max(rank.otherwise(F.lit(len(TYPE_ORDER)))).alias(c))
     stats = split.agg(*aggs).first() if aggs else None
     rows = []
     for name in sorted(names):
         column = landing_column(name)
-        if stats is None or column not in value_columns or not stats[f"{column}__values"]:
-            rows.append((table_name, name, "string"))
-            continue
-        data_type = next((t for t in TYPE_ORDER if stats[f"{column}__{t}"]), "string")
+        rank = stats[column] if stats is not None and column in value_columns else None
+        data_type = TYPE_ORDER[rank] if rank is not None and rank < len(TYPE_ORDER) else "string"
         rows.append((table_name, name, data_type))
     return lines.sparkSession.createDataFrame(rows, "table_name string, column_name string, data_type string")
 

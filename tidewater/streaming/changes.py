@@ -42,31 +42,30 @@ def apply_changes(stream: DataFrame, target: SnapshotTable, keys: Sequence[str],
     change_columns = [f.name for f in target.schema.fields if f.name not in (VALID_FROM, VALID_TO)]
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(*change_columns).persist()
-        try:
-            counts = changes.agg(F.count(F.lit(1)).alias("rows"),
-                                 F.count_if(F.col(sequence_by).isNull()).alias("unsequenced")).first()
-            if counts["unsequenced"]:
-                raise ValueError(f"change rows with a null {sequence_by} cannot be sequenced")
-            if not counts["rows"]:
-                return
-            if target.latest_version(before=batch_id) is None:
-                # Nothing stored yet: the table is the changes themselves.
-                result = scd1(changes, keys, sequence_by) if scd_type == 1 else scd2(changes, keys, sequence_by)
+        # The batch is a deterministic file scan, so it is read twice rather than cached: the
+        # counts read only the sequence column.
+        changes = batch.select(*change_columns)
+        counts = changes.agg(F.count(F.lit(1)).alias("rows"),
+                             F.count_if(F.col(sequence_by).isNull()).alias("unsequenced")).first()
+        if counts["unsequenced"]:
+            raise ValueError(f"change rows with a null {sequence_by} cannot be sequenced")
+        if not counts["rows"]:
+            return
+        if target.latest_version(before=batch_id) is None:
+            # Nothing stored yet: the table is the changes themselves.
+            result = scd1(changes, keys, sequence_by) if scd_type == 1 else scd2(changes, keys, sequence_by)
+        else:
+            base = target.read(before=batch_id)
+            # The batch's row count bounds its distinct keys.  Broadcasting them pays off when
+            # the batch is small next to the stored table (counted from Parquet footers).
+            rows = counts["rows"]
+            small = rows <= scd_rules.BROADCAST_KEY_LIMIT and rows * SMALL_BATCH_RATIO <= base.count()
+            changed_keys = rows if small else None
+            if scd_type == 1:
+                result = fold_scd1(base, changes, keys, sequence_by, changed_keys=changed_keys)
             else:
-                base = target.read(before=batch_id)
-                # The batch's row count bounds its distinct keys.  Broadcasting them pays off when
-                # the batch is small next to the stored table (counted from Parquet footers).
-                rows = counts["rows"]
-                small = rows <= scd_rules.BROADCAST_KEY_LIMIT and rows * SMALL_BATCH_RATIO <= base.count()
-                changed_keys = rows if small else None
-                if scd_type == 1:
-                    result = fold_scd1(base, changes, keys, sequence_by, changed_keys=changed_keys)
-                else:
-                    result = fold_scd2(base, changes, keys, sequence_by, changed_keys=changed_keys)
-            target.commit(result, batch_id)
-        finally:
-            changes.unpersist()
+                result = fold_scd2(base, changes, keys, sequence_by, changed_keys=changed_keys)
+        target.commit(result, batch_id)
         if after_commit is not None:
             after_commit(batch_id)
 

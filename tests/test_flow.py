@@ -104,3 +104,15 @@ def test_continuous_flow_matches_refresh(spark, scratch):
     lake = running.lake
     assert _rows(lake.keyed(fin.FACT_SILVER).read(), "*") == _rows(whole.fact_versions(), "*")
     assert _rows(lake.replaced(fin.TOTAL_SPEND).read(), "*") == _rows(whole.report(fin.TOTAL_SPEND), "*")
+
+
+def test_expectation_history_keeps_every_refresh(spark, scratch):
+    txn, cust = golden_transactions(spark), golden_customers(spark)
+    early = F.col("file_time") < F.lit("2024-01-02")
+    txn_dir, cust_dir = _landing(spark, scratch, txn.filter(early), cust.filter(early))
+    refresh(spark, txn_dir, cust_dir, f"{scratch}/lake", strict=True)
+    write_landing(txn.filter(~early), txn_dir)
+    write_landing(cust.filter(~early), cust_dir)
+    second = refresh(spark, txn_dir, cust_dir, f"{scratch}/lake", strict=True)
+    history = second.lake.replaced("_expectations").history().filter(F.col("table_name") == fin.FACT_SILVER_TEMP)
+    assert _rows(history, "version", "input_rows", "output_rows") == [(0, 6, 4), (1, 7, 5)]

@@ -107,6 +107,13 @@ def constraint_drop_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def expectation_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Constraint metrics of every refresh of the strict and lenient flows, with the version and
+    commit time of the refresh, to follow data quality from one refresh to the next."""
+    parts = [flow(spark, source_dir, s).lake.replaced(EXPECTATIONS).history() for s in (True, False)]
+    return parts[0].unionByName(parts[1])
+
+
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine issues per bronze table and rescued column, with first and last load time."""
     return audit.quarantine_summary(quarantine_log(spark, source_dir))

@@ -72,3 +72,23 @@ class SnapshotTable:
     def replace(self, df: DataFrame) -> str:
         """Commit ``df`` as the next version (for tables replaced wholesale)."""
         return self.commit(df, self.next_version())
+
+    def history(self) -> DataFrame:
+        """Every committed version's rows with its ``version`` and ``committed_at``, in one read.
+
+        Each row's version folder comes from the file it was read from; a version committed more
+        than once (a retried batch) contributes only its last folder."""
+        log = self.commits()
+        if log is None:
+            raise LookupError(f"no committed version of {self.path}")
+        order = F.struct("version", "committed_at")
+        latest = log.groupBy("version").agg(F.max_by("location", order).alias("location"),
+                                            F.max("committed_at").alias("committed_at"))
+        locations = [r["location"] for r in latest.select("location").collect()]
+        rows = self.spark.read.parquet(*locations)
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*/_v[0-9]+-[0-9a-f]+)/[^/]+$", 1)
+        rows = rows.withColumn("_folder", folder)
+        # Commit locations may lack the file-system scheme that read paths carry.
+        scheme_free = F.regexp_replace("_folder", "^file:", "")
+        return (rows.join(F.broadcast(latest), scheme_free == latest["location"], "inner")
+                .drop("_folder", "location"))

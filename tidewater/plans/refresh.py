@@ -261,9 +261,12 @@ def run_gold(lake: Lake, strict: bool) -> None:
         (reports.customer_distribution(joined, distinct=not strict), lake.replaced(fin.DISTRIBUTION)),
         (expectation_metrics(lake, strict).coalesce(1), lake.replaced(EXPECTATIONS)),
     ]
+    # The four tables are written together, so they share one version number; a version written
+    # twice after a partial failure resolves to its latest commit.
+    version = max(t.next_version() for t in (lake.replaced(fin.DISTRIBUTION), lake.replaced(EXPECTATIONS)))
     try:
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            for f in [pool.submit(table.replace, df) for df, table in outputs]:
+            for f in [pool.submit(table.commit, df, version) for df, table in outputs]:
                 f.result()
     finally:
         joined.unpersist()

@@ -51,11 +51,11 @@ def apply_changes(stream: DataFrame, target: SnapshotTable, keys: Sequence[str],
             raise ValueError(f"change rows with a null {sequence_by} cannot be sequenced")
         if not counts["rows"]:
             return
-        if target.latest_version(before=batch_id) is None:
+        base = target.read_committed(before=batch_id)
+        if base is None:
             # Nothing stored yet: the table is the changes themselves.
             result = scd1(changes, keys, sequence_by) if scd_type == 1 else scd2(changes, keys, sequence_by)
         else:
-            base = target.read(before=batch_id)
             # The batch's row count bounds its distinct keys.  Broadcasting them pays off when
             # the batch is small next to the stored table (counted from Parquet footers).
             rows = counts["rows"]

@@ -49,6 +49,14 @@ class SnapshotTable:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
+    def read_committed(self, before: int | None = None) -> DataFrame | None:
+        """The newest committed version before ``before``, or None when there is none."""
+        row = self._latest(before)
+        if row is None or row["version"] is None:
+            return None
+        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
+        return reader.parquet(row["location"])
+
     def read(self, before: int | None = None) -> DataFrame:
         row = self._latest(before)
         if row is None or row["version"] is None:

@@ -23,6 +23,7 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
         # cluster and let adaptive execution coalesce small ones.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

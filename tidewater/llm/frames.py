@@ -47,3 +47,19 @@ def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array
     """An Arrow column of lists: values in order, counts of them in each row."""
     ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, kind))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by key, one batch for each value of it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for start, stop in zip(edges[:-1], edges[1:]):
+            if stop > start:
+                if held and held[0].column(key)[0].as_py() != keys[start]:
+                    yield pa.concat_batches(held)
+                    held = []
+                held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.concat_batches(held)

@@ -24,6 +24,9 @@ GROUPS = 64
 #: So many n-grams are known as common, in order to be looked at last; the order changes no result.
 COMMON = 100_000
 _LEAF = 32
+#: Natural logarithm of the chance, at most, that a link is overlooked because the hashes of the
+#: n-grams that differ are nearly all among the lowest; about one in 10**12, as for equal hashes.
+_LUCK = -27.6
 
 
 def _shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +72,21 @@ def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
     return keys[by], (len(keys) - by).astype(np.uint64)
 
 
+def _fewest_met(sizes: np.ndarray, common: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """How many of its rare n-grams a document with any link must find in other documents.
+
+    A linked document lacks fewer than rare of all n-grams.  The rare ones are those with the lowest
+    hashes apart from the common ones, so what is lacking is spread over them by chance, and Chernoff's
+    bound limits how few can be met.
+    """
+    met = np.clip(1 - (rare - 1) / np.maximum(sizes - common, 1), 1e-9, 1 - 1e-9)[:, None]
+    share = np.arange(64) / 64
+    with np.errstate(divide="ignore", invalid="ignore"):
+        bits = np.where(share > 0, share * np.log(share / met), 0) + (1 - share) * np.log((1 - share) / (1 - met))
+    unlikely = (share < met) & (-bits * rare[:, None] <= _LUCK)
+    return np.where(unlikely.any(axis=1), (unlikely.sum(axis=1) - 1) * rare // 64 + 1, 1)
+
+
 def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Set size, rarest n-grams and group counts of each document."""
     common, places = _common_shingles(docs, width)
@@ -78,9 +96,12 @@ def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for row, part in slices(batch.column("text")):
                 keys, owners = _shingles(words(part, SPACED_FOLDED), width)
                 order = keys >> np.uint64(1)
+                known = np.zeros(len(keys), bool)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
-                    order = np.where(common[at] == keys, places[at] + np.uint64(1 << 63), order)
+                    known = common[at] == keys
+                    order = np.where(known, places[at] + np.uint64(1 << 63), order)
+                often = np.bincount(_distinct(keys[known], owners[known], order[known])[1], minlength=len(part))
                 keys, owners = _distinct(keys, owners, order)
                 sizes = np.bincount(owners, minlength=len(part))
                 rank = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -89,14 +110,15 @@ def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
                                      minlength=len(part) * GROUPS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(part)), pa.array(sizes),
+                     pa.array(_fewest_met(sizes, often, rare)),
                      lists(keys[rank < np.repeat(rare, sizes)].view(np.int64), rare, pa.int64()),
                      lists(groups, np.full(len(part), GROUPS), pa.int32())],
-                    names=["doc_id", "n_shingles", "rare", "counts"])
+                    names=["doc_id", "n_shingles", "fewest_met", "rare", "counts"])
 
-    return docs.mapInArrow(described, "doc_id long, n_shingles long, rare array<long>, counts array<int>")
+    return docs.mapInArrow(described, "doc_id long, n_shingles long, fewest_met long, rare array<long>, counts array<int>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar enough, compared over their whole texts."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -113,7 +135,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 linked.append(100 * same >= percent * (len(merged) - same))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    texts = docs.where("doc_id is not null")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long")
@@ -132,15 +153,20 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     of docs.  Texts without words and rows without an id link with nothing; rows with one id count
     as one document, linked when any of them is.  Other columns are ignored.
 
-    Large groups are not compared pair by pair: in two rounds each document of a block is compared with
+    Documents that meet too few of their rare n-grams elsewhere can have no link and are left aside
+    first.  Large groups are not compared pair by pair: in two rounds each document of a block is compared with
     one other of it, and after that only pairs not yet connected.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = stored(_features(docs, width, percent), "features")
     in_block = Window.partitionBy("shingle")
     blocks = stored(
-        features.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
-        .withColumn("members", F.count("*").over(in_block)).where("members > 1").drop("members"), "blocks")
+        features.where("doc_id is not null")
+        .select("doc_id", "n_shingles", "fewest_met", F.explode("rare").alias("shingle"))
+        .withColumn("members", F.count("*").over(in_block)).where("members > 1")
+        .withColumn("met", F.count("*").over(Window.partitionBy("doc_id"))).where("met >= fewest_met")
+        .select("doc_id", "n_shingles", "shingle"), "blocks")
+    texts = stored(docs.join(blocks.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     links, groups = None, None
     for salt in range(2):
@@ -150,7 +176,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
             .where((F.col("group") != F.col("pivot.group")) & _similar_sizes("n_shingles", "pivot.n_shingles", percent)) \
             .groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).count()
         pairs = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        found = stored(_verified(pairs, docs, width, percent), "similar")
+        found = stored(_verified(pairs, texts, width, percent), "similar")
         links = found if links is None else links.unionByName(found)
         groups = components(links)
 
@@ -160,7 +186,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     rest = points.select("shingle", "doc_id", "n_shingles", "group", "counts") \
         .repartition("shingle").sortWithinPartitions("shingle") \
         .mapInArrow(lambda batches: _pairs_apart(batches, percent), "a long, b long").distinct()
-    groups = components(links.unionByName(_verified(rest, docs, width, percent)))
+    groups = components(links.unionByName(_verified(rest, texts, width, percent)))
     return features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.benchmarks import benchmark_overlaps, hit_words
+from tidewater.llm.embeddings import near_copy_vectors
 from tidewater.llm.languages import fit_languages, identify_languages
+from tidewater.llm.licenses import find_licenses
 from tidewater.llm.near_copies import near_copy_groups
+from tidewater.llm.pieces import decode_pieces, encode_pieces, read_vocabulary
 from tidewater.llm.repeats import remove_repeated_passages
+from tidewater.llm.secrets import KINDS, find_secrets, fit_tagger
+from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 
 #: One document in five is kept from all training, to measure models on.
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
@@ -44,3 +49,47 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = fit_languages(docs.where(f"not ({HELD_OUT})"))
     return identify_languages(docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text"), models) \
         .select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+
+
+def piece_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the vocabulary pieces of its text, and a digest of the text they decode to."""
+    vocabulary = read_vocabulary()
+    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return decode_pieces(encoded, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licenses that its text names, and where."""
+    return find_licenses(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely its text is toxic, by a model that never saw the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    model = fit_toxicity(docs.where(f"not ({HELD_OUT})"), table(spark, folder, "labels"))
+    return score_toxicity(docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text"), model) \
+        .select("doc_id", "held_out", "score", "predicted")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: passwords, tokens and keys in its text, by kind and place."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(docs, fit_tagger(docs))
+    base = F.filter("secrets", lambda x: x["kind"] != KINDS[-1])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, KINDS[:-1]),
+        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def near_copy_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: how many others are nearly the same, its group, and whether it stands for the group."""
+    return near_copy_vectors(table(spark, folder, "embeddings"))

@@ -79,16 +79,22 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             if not len(first):
                 continue
             owner = np.searchsorted(bounds, first, "right") - 1
+            # Windows inside a run of one word have no anchor; their own key serves, and joins the run's.
+            alone = first[names[first] == 0]
+            names[alone] = window_keys(keys, width)[alone]
+            places[alone] = -1
             new = np.ones(len(first), bool)
             new[1:] = (places[first[1:]] != places[first[:-1]]) | (names[first[1:]] != names[first[:-1]]) \
                 | (owner[1:] != owner[:-1])
             heads = np.flatnonzero(new)
             counts = np.diff(np.append(heads, len(first)))
             at, owner = first[heads], owner[heads]
-            content = span_keys(keys, at, at + counts + width - 1)
-            content += (places[at] - at).astype(np.uint64)
-            # Windows without an anchor are found by their content.
-            anchor = np.where(names[at] == 0, content, names[at])
+            content = span_keys(keys, at, at + counts + width - 1) + (places[at] - at).astype(np.uint64)
+            content = np.where(places[at] < 0, names[at], content)
+            # Several equal windows in a run repeat each other: a second row says so.
+            again = np.flatnonzero((places[at] < 0) & (counts > 1))
+            at, owner, counts, content = (np.append(x, x[again]) for x in (at, owner, counts, content))
+            anchor = np.append(names[first[heads]], content[len(heads):])
             rows = pa.array(owner + row)
             yield pa.RecordBatch.from_arrays(
                 [ids.take(rows), hashes.take(rows), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),

@@ -27,6 +27,8 @@ _LEAF = 32
 #: Natural logarithm of the chance, at most, that a link is overlooked because the hashes of the
 #: n-grams that differ are nearly all among the lowest; about one in 10**12, as for equal hashes.
 _LUCK = -27.6
+#: Rare n-grams by which a document is looked for; more where most of its n-grams are common.
+SKETCH = 48
 
 
 def _shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,19 +74,22 @@ def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
     return keys[by], (len(keys) - by).astype(np.uint64)
 
 
-def _fewest_met(sizes: np.ndarray, common: np.ndarray, rare: np.ndarray) -> np.ndarray:
-    """How many of its rare n-grams a document with any link must find in other documents.
+def _sketch_sizes(sizes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of its rare n-grams each document is looked for by, and how many of them any link shares.
 
-    A linked document lacks fewer than rare of all n-grams.  The rare ones are those with the lowest
-    hashes apart from the common ones, so what is lacking is spread over them by chance, and Chernoff's
-    bound limits how few can be met.
+    A linked document lacks fewer than a known number of a document's n-grams.  One more than these always
+    suffice.  But the rare ones are those with the lowest hashes apart from the common ones, so what is
+    lacking is spread over them by chance: far fewer contain a shared one, and Chernoff's bound says how
+    many are shared at least.
     """
-    met = np.clip(1 - (rare - 1) / np.maximum(sizes - common, 1), 1e-9, 1 - 1e-9)[:, None]
-    share = np.arange(64) / 64
+    lacking = sizes - -(-sizes * percent // 100)
+    missed = np.clip(lacking / np.maximum(sizes - common, 1), 1e-9, 1 - 1e-9)
+    rare = np.where(sizes > 0, np.minimum(lacking + 1, np.maximum(SKETCH, np.ceil(_LUCK / np.log(missed)))), 0).astype(np.int64)
+    met, share = 1 - missed[:, None], np.arange(64) / 64
     with np.errstate(divide="ignore", invalid="ignore"):
         bits = np.where(share > 0, share * np.log(share / met), 0) + (1 - share) * np.log((1 - share) / (1 - met))
     unlikely = (share < met) & (-bits * rare[:, None] <= _LUCK)
-    return np.where(unlikely.any(axis=1), (unlikely.sum(axis=1) - 1) * rare // 64 + 1, 1)
+    return rare, np.where(unlikely.any(axis=1), (unlikely.sum(axis=1) - 1) * rare // 64 + 1, 1)
 
 
 def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -105,12 +110,12 @@ def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 keys, owners = _distinct(keys, owners, order)
                 sizes = np.bincount(owners, minlength=len(part))
                 rank = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                rare = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
+                rare, fewest_met = _sketch_sizes(sizes, often, percent)
                 groups = np.bincount(owners * GROUPS + (keys & np.uint64(GROUPS - 1)).astype(np.int64),
                                      minlength=len(part) * GROUPS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(part)), pa.array(sizes),
-                     pa.array(_fewest_met(sizes, often, rare)),
+                     pa.array(fewest_met),
                      lists(keys[rank < np.repeat(rare, sizes)].view(np.int64), rare, pa.int64()),
                      lists(groups, np.full(len(part), GROUPS), pa.int32())],
                     names=["doc_id", "n_shingles", "fewest_met", "rare", "counts"])
@@ -162,16 +167,17 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     in_block = Window.partitionBy("shingle")
     blocks = stored(
         features.where("doc_id is not null")
-        .select("doc_id", "n_shingles", "fewest_met", F.explode("rare").alias("shingle"))
+        .select("doc_id", "n_shingles", "fewest_met", F.size("rare").alias("rare"), F.explode("rare").alias("shingle"))
         .withColumn("members", F.count("*").over(in_block)).where("members > 1")
         .withColumn("met", F.count("*").over(Window.partitionBy("doc_id"))).where("met >= fewest_met")
-        .select("doc_id", "n_shingles", "shingle"), "blocks")
+        .select("doc_id", "n_shingles", "shingle", (1 - F.col("met") / F.col("rare")).alias("own")), "blocks")
     texts = stored(docs.join(blocks.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     links, groups = None, None
-    for salt in range(2):
+    # What copies have in common is mostly their source, which has the least that is found nowhere else.
+    for first in (F.col("own"), F.xxhash64("doc_id")):
         met = _with_group(blocks, groups)
-        pivot = F.min(F.struct(F.xxhash64("doc_id", F.lit(salt)), "doc_id", "n_shingles", "group")).over(in_block)
+        pivot = F.min(F.struct(first, F.xxhash64("doc_id"), "doc_id", "n_shingles", "group")).over(in_block)
         votes = met.withColumn("pivot", pivot) \
             .where((F.col("group") != F.col("pivot.group")) & _similar_sizes("n_shingles", "pivot.n_shingles", percent)) \
             .groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).count()
@@ -195,7 +201,7 @@ def _with_group(blocks: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return blocks.withColumn("group", F.col("doc_id"))
     return blocks.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
-        .select("shingle", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("group"))
+        .select("shingle", "doc_id", "n_shingles", "own", F.coalesce("component_id", "doc_id").alias("group"))
 
 
 def _pairs_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

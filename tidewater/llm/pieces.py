@@ -38,33 +38,34 @@ class Vocabulary:
     scores: dict[str, float]
     bytes_ids: list[int]
     longest: int = field(init=False)
+    #: Scores of pieces and of everything a piece begins with; the latter are never reached by themselves.
+    begun: dict[str, float] = field(init=False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "longest", max(map(len, self.scores)))
+        begun = {x[:n]: _NEVER for x in self.scores for n in range(1, len(x))}
+        object.__setattr__(self, "begun", begun | self.scores)
 
     def byte_score(self) -> float:
         """The score of a character written as bytes, below that of any piece."""
         return -2 * log(len(self.scores) + 2) - 10
 
-    def step(self, text: str, i: int) -> Iterator[tuple[int, float]]:
-        """Where pieces that start at i end, and their scores."""
-        scores = self.scores
-        for stop in range(i + 1, min(len(text), i + self.longest) + 1):
-            score = scores.get(text[i:stop])
-            if score is not None:
-                yield stop, score
-        if text[i] not in scores:
-            yield i + 1, self.byte_score()
-
     def ahead(self, text: str, start: int, last: int) -> tuple[list[float], list[int]]:
         """Best scores from start to every place, and where the last piece starts; pieces start before last."""
         best, back = [_NEVER] * (len(text) + 1), [0] * (len(text) + 1)
         best[start] = 0.0
+        begun, end = self.begun.get, len(text) + 1
         for i in range(start, last):
-            if best[i] > _NEVER:
-                for stop, score in self.step(text, i):
-                    if best[i] + score > best[stop]:
-                        best[stop], back[stop] = best[i] + score, i
+            before = best[i]
+            if before > _NEVER:
+                for stop in range(i + 1, end):
+                    score = begun(text[i:stop])
+                    if score is None:
+                        break
+                    if before + score > best[stop]:
+                        best[stop], back[stop] = before + score, i
+                if text[i] not in self.scores and before + self.byte_score() > best[i + 1]:
+                    best[i + 1], back[i + 1] = before + self.byte_score(), i
         return best, back
 
     def encode(self, text: str, start: int = 0, stop: int | None = None) -> list[int]:

@@ -7,6 +7,7 @@ catalog entry at it, so old rows never reappear and no earlier file is deleted.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +31,8 @@ ISO_LOG_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
 
 
 def log_database(env: str) -> str:
-    return f"{env}_log"
+    """The database of an environment's log; characters that names may not hold become their code."""
+    return re.sub(r"\W", lambda m: f"_{ord(m[0]):x}_", env, flags=re.ASCII) + "_log"
 
 
 def log_table(env: str) -> str:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import audit, history, reports
 from tidewater.operators.alerts import copy_failure_messages, status_messages
-from tidewater.operators.control import (append_run_log as append_log, create_control_tables,
-                                         first_parameters_per_job as first_rows, put_parameters)
+from tidewater.operators.control import (LOG_COLUMNS, append_run_log as append_log, create_control_tables,
+                                         first_parameters_per_job as first_rows, put_parameters, run_log_rows)
 from tidewater.operators.generate import generate_transactions as generate
 from tidewater.operators.inference import infer_column_types
 from tidewater.operators.messages import (MESSAGE_FIELDS, decode_messages, encode_messages,
@@ -319,15 +319,12 @@ def first_parameters_per_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set up a log table per environment and append every run event to its environment's table;
-    returns the rows of all log tables together."""
+    """Append every run event to its environment's log table, creating missing tables; returns the
+    appended rows, not those of earlier runs."""
     root = new_lake_root(spark, "log")
-    written = append_log(spark, read_source(spark, source_dir, "run_events"), root, fresh_tables=True)
-    parts = [spark.table(t) for t in written]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    events = read_source(spark, source_dir, "run_events")
+    append_log(spark, events, root)
+    return run_log_rows(events).select(*LOG_COLUMNS)
 
 
 def _store(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

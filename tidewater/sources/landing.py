@@ -68,8 +68,8 @@ def stream_path(path: str) -> str:
 
 
 def landing_schema(spark: SparkSession, path: str) -> StructType:
-    """The landing table's schema, read from the Parquet footers only."""
-    return spark.read.parquet(path).schema
+    """The columns of all landing files together, read from the Parquet footers only."""
+    return spark.read.option("mergeSchema", "true").parquet(path).schema
 
 
 def stream_landing(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -95,13 +95,17 @@ CSV_OPTIONS = {
 }
 
 
+# Readers only: no field holds this, so quoted empty text stays apart from a missing value.
+NEVER_WRITTEN = {"nullValue": "\u0001"}
+
+
 def csv_writer_options() -> dict[str, str]:
     return {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files with a header written by this library, every value as written."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, **NEVER_WRITTEN).schema(schema).csv(path)
 
 
 def write_csv_files(df: DataFrame, path: str, mode: str = "append",
@@ -145,7 +149,7 @@ def stream_csv_lines(spark: SparkSession, path: str, columns: Sequence[str],
     rather than binding its fields to the wrong columns.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    reader = spark.readStream.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema)
+    reader = spark.readStream.options(**CSV_OPTIONS, **NEVER_WRITTEN).option("enforceSchema", "false").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _as_lines(reader.csv(path), columns)

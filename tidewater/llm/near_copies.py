@@ -29,6 +29,8 @@ _LEAF = 32
 _LUCK = -27.6
 #: Rare n-grams by which a document is looked for; more where most of its n-grams are common.
 SKETCH = 48
+#: Rarer n-grams by which a block knows that two of its documents meet in another one already.
+RARER = 96
 
 
 def _shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +76,9 @@ def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
     return keys[by], (len(keys) - by).astype(np.uint64)
 
 
-def _sketch_sizes(sizes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many of its rare n-grams each document is looked for by, and how many of them any link shares.
+def _sketch_sizes(sizes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many of its rare n-grams each document is looked for by, how many of them any link shares,
+    and among how many of the first ones is one that it shares.
 
     A linked document lacks fewer than a known number of a document's n-grams.  One more than these always
     suffice.  But the rare ones are those with the lowest hashes apart from the common ones, so what is
@@ -84,12 +87,13 @@ def _sketch_sizes(sizes: np.ndarray, common: np.ndarray, percent: int) -> tuple[
     """
     lacking = sizes - -(-sizes * percent // 100)
     missed = np.clip(lacking / np.maximum(sizes - common, 1), 1e-9, 1 - 1e-9)
-    rare = np.where(sizes > 0, np.minimum(lacking + 1, np.maximum(SKETCH, np.ceil(_LUCK / np.log(missed)))), 0).astype(np.int64)
+    enough = np.ceil(_LUCK / np.log(missed))
+    rare, first = (np.where(sizes > 0, np.minimum(lacking + 1, n), 0).astype(np.int64) for n in (np.maximum(SKETCH, enough), enough))
     met, share = 1 - missed[:, None], np.arange(64) / 64
     with np.errstate(divide="ignore", invalid="ignore"):
         bits = np.where(share > 0, share * np.log(share / met), 0) + (1 - share) * np.log((1 - share) / (1 - met))
     unlikely = (share < met) & (-bits * rare[:, None] <= _LUCK)
-    return rare, np.where(unlikely.any(axis=1), (unlikely.sum(axis=1) - 1) * rare // 64 + 1, 1)
+    return rare, np.where(unlikely.any(axis=1), (unlikely.sum(axis=1) - 1) * rare // 64 + 1, 1), first
 
 
 def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -110,17 +114,18 @@ def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 keys, owners = _distinct(keys, owners, order)
                 sizes = np.bincount(owners, minlength=len(part))
                 rank = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                rare, fewest_met = _sketch_sizes(sizes, often, percent)
+                rare, fewest_met, first = _sketch_sizes(sizes, often, percent)
                 groups = np.bincount(owners * GROUPS + (keys & np.uint64(GROUPS - 1)).astype(np.int64),
                                      minlength=len(part) * GROUPS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(part)), pa.array(sizes),
-                     pa.array(fewest_met),
+                     pa.array(fewest_met), pa.array(first),
                      lists(keys[rank < np.repeat(rare, sizes)].view(np.int64), rare, pa.int64()),
                      lists(groups, np.full(len(part), GROUPS), pa.int32())],
-                    names=["doc_id", "n_shingles", "fewest_met", "rare", "counts"])
+                    names=["doc_id", "n_shingles", "fewest_met", "first", "rare", "counts"])
 
-    return docs.mapInArrow(described, "doc_id long, n_shingles long, fewest_met long, rare array<long>, counts array<int>")
+    return docs.mapInArrow(
+        described, "doc_id long, n_shingles long, fewest_met long, first long, rare array<long>, counts array<int>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -167,10 +172,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     in_block = Window.partitionBy("shingle")
     blocks = stored(
         features.where("doc_id is not null")
-        .select("doc_id", "n_shingles", "fewest_met", F.size("rare").alias("rare"), F.explode("rare").alias("shingle"))
+        .select("doc_id", "n_shingles", "fewest_met", "first", F.size("rare").alias("rare"), F.posexplode("rare").alias("place", "shingle"))
         .withColumn("members", F.count("*").over(in_block)).where("members > 1")
         .withColumn("met", F.count("*").over(Window.partitionBy("doc_id"))).where("met >= fewest_met")
-        .select("doc_id", "n_shingles", "shingle", (1 - F.col("met") / F.col("rare")).alias("own")), "blocks")
+        .select("doc_id", "n_shingles", "shingle", "place", (F.col("place") < F.col("first")).alias("early"), (1 - F.col("met") / F.col("rare")).alias("own")), "blocks")
     texts = stored(docs.join(blocks.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     links, groups = None, None
@@ -186,10 +191,12 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         links = found if links is None else links.unionByName(found)
         groups = components(links)
 
-    apart = _with_group(blocks, groups).withColumn("low", F.min("group").over(in_block)) \
+    # The rarest n-gram that two linked documents share is among the first of both.
+    apart = _with_group(blocks.where("early"), groups).withColumn("low", F.min("group").over(in_block)) \
         .withColumn("high", F.max("group").over(in_block)).where("low < high")
-    points = apart.join(features.select("doc_id", "counts"), "doc_id")
-    rest = points.select("shingle", "doc_id", "n_shingles", "group", "counts") \
+    rest = apart.select("shingle", "place", "doc_id", "group") \
+        .join(features.select("doc_id", "n_shingles", "counts", F.slice("rare", 1, RARER).alias("rare")), "doc_id") \
+        .select("shingle", "doc_id", "n_shingles", "group", "counts", F.slice("rare", F.lit(1), F.col("place")).alias("rarer")) \
         .repartition("shingle").sortWithinPartitions("shingle") \
         .mapInArrow(lambda batches: _pairs_apart(batches, percent), "a long, b long").distinct()
     groups = components(links.unionByName(_verified(rest, texts, width, percent)))
@@ -201,11 +208,14 @@ def _with_group(blocks: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return blocks.withColumn("group", F.col("doc_id"))
     return blocks.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
-        .select("shingle", "doc_id", "n_shingles", "own", F.coalesce("component_id", "doc_id").alias("group"))
+        .select("shingle", "place", "doc_id", "n_shingles", "own", F.coalesce("component_id", "doc_id").alias("group"))
 
 
 def _pairs_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of each block that are not connected yet and may be similar by their points."""
+    """Pairs of each block that are not connected yet and may be similar by their points.
+
+    A pair is left to the block of the rarest n-gram that both have, so it is not found once for each.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if batch.num_rows:
@@ -224,17 +234,33 @@ def _block_pairs(batches: list[pa.RecordBatch], percent: int) -> pa.RecordBatch:
     ids, sizes, groups = (rows.column(c).to_numpy() for c in ("doc_id", "n_shingles", "group"))
     points = rows.column("counts").flatten().to_numpy().reshape(-1, GROUPS)
     keys = rows.column("shingle").to_numpy()
+    rarer = np.zeros((len(ids), RARER), np.int64)
+    rarer[np.arange(RARER) < rows.column("rarer").value_lengths().to_numpy()[:, None]] = rows.column("rarer").flatten().to_numpy()
     edges = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
     pairs = [np.zeros((0, 2), np.int64)]
     for start, stop in zip(edges[:-1], edges[1:]):
         for one, other in tree_pairs(points[start:stop], percent):
             one, other = one + start, other + start
             apart = groups[one] != groups[other]
-            pairs.append(np.stack([ids[one[apart]], ids[other[apart]]], axis=1))
+            if not apart.any():
+                continue
+            one, other = one[apart], other[apart]
+            new = ~_meet(rarer, one, other)
+            pairs.append(np.stack([ids[one[new]], ids[other[new]]], axis=1))
     found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
     return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
+def _meet(lists: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the lists in rows one and other, filled up with zeros, have a key in common."""
+    rows, at = np.unique(np.concatenate([one, other]), return_inverse=True)
+    keys, names = np.unique(lists[rows], return_inverse=True)
+    has = np.zeros((len(rows), len(keys)), np.float32)
+    has[np.arange(len(rows))[:, None], names.reshape(len(rows), -1)] = 1
+    has[:, keys == 0] = 0
+    return (has @ has.T)[at[:len(one)], at[len(one):]] > 0
+
+
 def tree_pairs(points: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of points whose sets may share percent of their union, by a packed R-tree of the points.
 

@@ -4,7 +4,8 @@ A document is a set of hashed n-grams.  Hashing these into groups and counting e
 with one coordinate for each group; two sets cannot share more than the sum of the smaller
 coordinates.  Documents are first brought together by exact content: sets this similar share at least
 one of the rarest n-grams of both.  Within these blocks a packed R-tree over the points discards
-pairs whose bound is too small, and the rest are compared in full.
+pairs whose bound is too small, first by sums of neighbouring groups and then by every group, and the
+rest are compared in full.
 """
 
 from __future__ import annotations
@@ -18,9 +19,14 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.frames import lists, stored
-from tidewater.llm.words import SPACED_FOLDED, Words, mix, slices, window_keys, words
-
-GROUPS = 64
+from tidewater.llm.words import SPACED_FOLDED, Words, column_bytes, mix, slices, window_keys, words
+
+#: Groups that the n-grams of a document are counted in, and sums of them that the tree is built on.
+GROUPS = 1024
+_SUMS = 64
+#: A count is kept in a byte, whose largest value stands for any number from there on.
+_MANY = 255
+_UNBOUNDED = 1 << 40
 #: So many n-grams are known as common, in order to be looked at last; the order changes no result.
 COMMON = 100_000
 _LEAF = 32
@@ -29,8 +35,6 @@ _LEAF = 32
 _LUCK = -27.6
 #: Rare n-grams by which a document is looked for; more where most of its n-grams are common.
 SKETCH = 48
-#: Rarer n-grams by which a block knows that two of its documents meet in another one already.
-RARER = 96
 
 
 def _shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,15 +121,16 @@ def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 rare, fewest_met, first = _sketch_sizes(sizes, often, percent)
                 groups = np.bincount(owners * GROUPS + (keys & np.uint64(GROUPS - 1)).astype(np.int64),
                                      minlength=len(part) * GROUPS)
+                points = np.minimum(groups, _MANY).astype(np.uint8).reshape(-1, GROUPS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(part)), pa.array(sizes),
                      pa.array(fewest_met), pa.array(first),
                      lists(keys[rank < np.repeat(rare, sizes)].view(np.int64), rare, pa.int64()),
-                     lists(groups, np.full(len(part), GROUPS), pa.int32())],
-                    names=["doc_id", "n_shingles", "fewest_met", "first", "rare", "counts"])
+                     pa.array([x.tobytes() for x in points], pa.binary())],
+                    names=["doc_id", "n_shingles", "fewest_met", "first", "rare", "point"])
 
     return docs.mapInArrow(
-        described, "doc_id long, n_shingles long, fewest_met long, first long, rare array<long>, counts array<int>")
+        described, "doc_id long, n_shingles long, fewest_met long, first long, rare array<long>, point binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -175,7 +180,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .select("doc_id", "n_shingles", "fewest_met", "first", F.size("rare").alias("rare"), F.posexplode("rare").alias("place", "shingle"))
         .withColumn("members", F.count("*").over(in_block)).where("members > 1")
         .withColumn("met", F.count("*").over(Window.partitionBy("doc_id"))).where("met >= fewest_met")
-        .select("doc_id", "n_shingles", "shingle", "place", (F.col("place") < F.col("first")).alias("early"), (1 - F.col("met") / F.col("rare")).alias("own")), "blocks")
+        .select("doc_id", "n_shingles", "shingle", (F.col("place") < F.col("first")).alias("early"), (1 - F.col("met") / F.col("rare")).alias("own")), "blocks")
     texts = stored(docs.join(blocks.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     links, groups = None, None
@@ -194,9 +199,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     # The rarest n-gram that two linked documents share is among the first of both.
     apart = _with_group(blocks.where("early"), groups).withColumn("low", F.min("group").over(in_block)) \
         .withColumn("high", F.max("group").over(in_block)).where("low < high")
-    rest = apart.select("shingle", "place", "doc_id", "group") \
-        .join(features.select("doc_id", "n_shingles", "counts", F.slice("rare", 1, RARER).alias("rare")), "doc_id") \
-        .select("shingle", "doc_id", "n_shingles", "group", "counts", F.slice("rare", F.lit(1), F.col("place")).alias("rarer")) \
+    rest = apart.select("shingle", "doc_id", "group") \
+        .join(features.select("doc_id", "n_shingles", "point"), "doc_id") \
         .repartition("shingle").sortWithinPartitions("shingle") \
         .mapInArrow(lambda batches: _pairs_apart(batches, percent), "a long, b long").distinct()
     groups = components(links.unionByName(_verified(rest, texts, width, percent)))
@@ -208,14 +212,11 @@ def _with_group(blocks: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return blocks.withColumn("group", F.col("doc_id"))
     return blocks.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
-        .select("shingle", "place", "doc_id", "n_shingles", "own", F.coalesce("component_id", "doc_id").alias("group"))
+        .select("shingle", "doc_id", "n_shingles", "own", F.coalesce("component_id", "doc_id").alias("group"))
 
 
 def _pairs_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of each block that are not connected yet and may be similar by their points.
-
-    A pair is left to the block of the rarest n-gram that both have, so it is not found once for each.
-    """
+    """Pairs of each block that are not connected yet and may be similar by their points."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if batch.num_rows:
@@ -230,54 +231,42 @@ def _pairs_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
 
 
 def _block_pairs(batches: list[pa.RecordBatch], percent: int) -> pa.RecordBatch:
-    rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
-    ids, sizes, groups = (rows.column(c).to_numpy() for c in ("doc_id", "n_shingles", "group"))
-    points = rows.column("counts").flatten().to_numpy().reshape(-1, GROUPS)
-    keys = rows.column("shingle").to_numpy()
-    rarer = np.zeros((len(ids), RARER), np.int64)
-    rarer[np.arange(RARER) < rows.column("rarer").value_lengths().to_numpy()[:, None]] = rows.column("rarer").flatten().to_numpy()
+    rows = pa.concat_batches(batches)
+    keys, ids, sizes, groups = (rows.column(c).to_numpy() for c in ("shingle", "doc_id", "n_shingles", "group"))
+    points = column_bytes(rows.column("point"))[0].reshape(-1, GROUPS)
     edges = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
     pairs = [np.zeros((0, 2), np.int64)]
     for start, stop in zip(edges[:-1], edges[1:]):
-        for one, other in tree_pairs(points[start:stop], percent):
-            one, other = one + start, other + start
-            apart = groups[one] != groups[other]
-            if not apart.any():
-                continue
-            one, other = one[apart], other[apart]
-            new = ~_meet(rarer, one, other)
-            pairs.append(np.stack([ids[one[new]], ids[other[new]]], axis=1))
+        block = slice(start, stop)
+        for one, other in tree_pairs(points[block], sizes[block], groups[block], percent):
+            pairs.append(np.stack([ids[one + start], ids[other + start]], axis=1))
     found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
     return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
-def _meet(lists: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether the lists in rows one and other, filled up with zeros, have a key in common."""
-    rows, at = np.unique(np.concatenate([one, other]), return_inverse=True)
-    keys, names = np.unique(lists[rows], return_inverse=True)
-    has = np.zeros((len(rows), len(keys)), np.float32)
-    has[np.arange(len(rows))[:, None], names.reshape(len(rows), -1)] = 1
-    has[:, keys == 0] = 0
-    return (has @ has.T)[at[:len(one)], at[len(one):]] > 0
-
-
-def tree_pairs(points: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of points whose sets may share percent of their union, by a packed R-tree of the points.
+def tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of different groups whose sets may share percent of their union, by a packed R-tree of the points.
 
     Points are packed into leaves by size and then by their strongest group.  What two boxes can share
     is at most the sum of the smaller of their upper corners; box pairs below the bound are left out.
     """
-    sizes = points.sum(axis=1)
-    order = np.lexsort((points.argmax(axis=1), sizes))
+    sums = points.reshape(len(points), -1, _SUMS)
+    sums = np.where((sums == _MANY).any(axis=1), _UNBOUNDED, sums.sum(axis=1, dtype=np.int64))
+    order = np.lexsort((sums.argmax(axis=1), sizes))
     leaves = [order[i:i + _LEAF] for i in range(0, len(order), _LEAF)]
-    upper = np.array([points[x].max(axis=0) for x in leaves])
+    upper = np.array([sums[x].max(axis=0) for x in leaves])
     least = np.array([sizes[x].min() for x in leaves])
     # overlap >= percent * union  <=>  (100 + percent) * overlap >= percent * (size + size)
     for i, leaf in enumerate(leaves):
         shared = np.minimum(upper[i], upper[i:]).sum(axis=1)
         for j in np.flatnonzero((100 + percent) * shared >= percent * (least[i] + least[i:])) + i:
             other = leaves[j]
-            bound = np.minimum(points[leaf][:, None], points[other][None]).sum(axis=2)
+            bound = np.minimum(sums[leaf][:, None], sums[other][None]).sum(axis=2)
             near = (100 + percent) * bound >= percent * (sizes[leaf][:, None] + sizes[other][None])
+            near &= groups[leaf][:, None] != groups[other][None]
             one, two = np.nonzero(np.triu(near, 1) if i == j else near)
-            yield leaf[one], other[two]
+            one, two = leaf[one], other[two]
+            common = np.minimum(points[one], points[two])
+            bound = np.where((common == _MANY).any(axis=1), _UNBOUNDED, common.sum(axis=1, dtype=np.int64))
+            near = (100 + percent) * bound >= percent * (sizes[one] + sizes[two])
+            yield one[near], two[near]

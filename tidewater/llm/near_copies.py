@@ -150,8 +150,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                 linked.append(100 * same >= percent * (len(merged) - same))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    # Stored, the pairs have a size that Spark knows; while they are few, it need not shuffle texts to find theirs.
+    pairs = stored(pairs, "pairs")
+    others = texts.withColumnRenamed("doc_id", "b").join(pairs.select("b").distinct(), "b", "left_semi")
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(others.select("b", F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long")
 
 
@@ -181,7 +184,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .withColumn("members", F.count("*").over(in_block)).where("members > 1")
         .withColumn("met", F.count("*").over(Window.partitionBy("doc_id"))).where("met >= fewest_met")
         .select("doc_id", "n_shingles", "shingle", (F.col("place") < F.col("first")).alias("early"), (1 - F.col("met") / F.col("rare")).alias("own")), "blocks")
-    texts = stored(docs.join(blocks.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    texts = stored(docs.join(stored(blocks.select("doc_id").distinct(), "ids"), "doc_id", "left_semi"), "texts")
 
     links, groups = None, None
     # What copies have in common is mostly their source, which has the least that is found nowhere else.

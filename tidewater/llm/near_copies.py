@@ -29,6 +29,8 @@ _MANY = 255
 _UNBOUNDED = 1 << 40
 #: So many n-grams are known as common, in order to be looked at last; the order changes no result.
 COMMON = 100_000
+#: Documents of a block that are compared at once with as many others; each has a point of 1 KB.
+PART = 4096
 _LEAF = 32
 #: Natural logarithm of the chance, at most, that a link is overlooked because the hashes of the
 #: n-grams that differ are nearly all among the lowest; about one in 10**12, as for equal hashes.
@@ -101,7 +103,7 @@ def _sketch_sizes(sizes: np.ndarray, common: np.ndarray, percent: int) -> tuple[
 
 
 def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Set size, rarest n-grams and group counts of each document."""
+    """Set size, rarest n-grams, group counts and two hashes of the whole set of each document."""
     common, places = _common_shingles(docs, width)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,16 +123,20 @@ def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 rare, fewest_met, first = _sketch_sizes(sizes, often, percent)
                 groups = np.bincount(owners * GROUPS + (keys & np.uint64(GROUPS - 1)).astype(np.int64),
                                      minlength=len(part) * GROUPS)
+                ends = np.cumsum(sizes)
+                sums = [np.append(np.uint64(0), np.cumsum(mix(keys ^ np.uint64(n)), dtype=np.uint64)) for n in (0, 1 << 62)]
+                contents = [(x[ends] - x[ends - sizes]).view(np.int64) for x in sums]
                 points = np.minimum(groups, _MANY).astype(np.uint8).reshape(-1, GROUPS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(part)), pa.array(sizes),
                      pa.array(fewest_met), pa.array(first),
                      lists(keys[rank < np.repeat(rare, sizes)].view(np.int64), rare, pa.int64()),
-                     pa.array([x.tobytes() for x in points], pa.binary())],
-                    names=["doc_id", "n_shingles", "fewest_met", "first", "rare", "point"])
+                     pa.array([x.tobytes() for x in points], pa.binary()), *map(pa.array, contents)],
+                    names=["doc_id", "n_shingles", "fewest_met", "first", "rare", "point", "content", "content2"])
 
     return docs.mapInArrow(
-        described, "doc_id long, n_shingles long, fewest_met long, first long, rare array<long>, point binary")
+        described, "doc_id long, n_shingles long, fewest_met long, first long, rare array<long>, point binary, "
+                   "content long, content2 long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -168,15 +174,19 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     of docs.  Texts without words and rows without an id link with nothing; rows with one id count
     as one document, linked when any of them is.  Other columns are ignored.
 
-    Documents that meet too few of their rare n-grams elsewhere can have no link and are left aside
+    Documents with equal sets are compared as one.  Documents that meet too few of their rare n-grams elsewhere can have no link and are left aside
     first.  Large groups are not compared pair by pair: in two rounds each document of a block is compared with
-    one other of it, and after that only pairs not yet connected.
+    one other of it, and after that only pairs not yet connected, in parts of bounded size.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = stored(_features(docs, width, percent), "features")
     in_block = Window.partitionBy("shingle")
+    content = ["n_shingles", "content", "content2"]
+    known = features.where("doc_id is not null and n_shingles > 0")
+    equal = known.groupBy(content).agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(known.select("doc_id", *content).join(equal, content).where("doc_id <> low").select("doc_id", "low", *content), "copies")
     blocks = stored(
-        features.where("doc_id is not null")
+        known.join(copies.select("doc_id", *content), ["doc_id", *content], "left_anti")
         .select("doc_id", "n_shingles", "fewest_met", "first", F.size("rare").alias("rare"), F.posexplode("rare").alias("place", "shingle"))
         .withColumn("members", F.count("*").over(in_block)).where("members > 1")
         .withColumn("met", F.count("*").over(Window.partitionBy("doc_id"))).where("met >= fewest_met")
@@ -199,11 +209,12 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     # The rarest n-gram that two linked documents share is among the first of both.
     apart = _with_group(blocks.where("early"), groups).withColumn("low", F.min("group").over(in_block)) \
         .withColumn("high", F.max("group").over(in_block)).where("low < high")
-    rest = apart.select("shingle", "doc_id", "group") \
+    rest = in_parts(apart.select("shingle", "doc_id", "group")) \
         .join(features.select("doc_id", "n_shingles", "point"), "doc_id") \
         .repartition("shingle").sortWithinPartitions("shingle") \
         .mapInArrow(lambda batches: _pairs_apart(batches, percent), "a long, b long").distinct()
-    groups = components(links.unionByName(_verified(rest, texts, width, percent)))
+    links = links.unionByName(_verified(rest, texts, width, percent))
+    groups = components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("low").alias("b"))))
     return features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -215,6 +226,31 @@ def _with_group(blocks: DataFrame, groups: DataFrame | None) -> DataFrame:
         .select("shingle", "doc_id", "n_shingles", "own", F.coalesce("component_id", "doc_id").alias("group"))
 
 
+def in_parts(rows: DataFrame, part: int = PART) -> DataFrame:
+    """Rows of blocks (shingle, doc_id, group) dealt into smaller blocks of about twice part rows at most.
+
+    Any two rows of different groups still meet.  Rows of a block's largest group, which need not meet each
+    other, only go where other rows are, so few rows outside it do not multiply it.
+    """
+    in_block = Window.partitionBy("shingle")
+    sized = rows.withColumn("n", F.count("*").over(Window.partitionBy("shingle", "group"))) \
+        .withColumn("largest", F.max(F.struct("n", "group")).over(in_block)).withColumn("all", F.count("*").over(in_block)) \
+        .withColumn("inside", F.col("group") == F.col("largest.group")) \
+        .withColumn("parts", F.ceil(F.col("largest.n") / part).cast("int")) \
+        .withColumn("others", F.greatest(F.ceil((F.col("all") - F.col("largest.n")) / part), F.lit(1)).cast("int")) \
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.when(F.col("inside"), F.col("parts")).otherwise(F.col("others"))).cast("int"))
+
+    def numbers(n: str) -> F.Column:
+        return F.sequence(F.lit(0), F.col(n) - 1)
+
+    with_largest = F.transform(numbers("parts"), lambda i: F.xxhash64("shingle", F.lit(0), "own", i))
+    among_others = F.transform(F.filter(numbers("others"), lambda i: i != F.col("own")),
+                               lambda i: F.xxhash64("shingle", F.lit(1), F.least("own", i), F.greatest("own", i)))
+    places = F.when(F.col("inside"), F.transform(numbers("others"), lambda i: F.xxhash64("shingle", F.lit(0), i, "own"))) \
+        .otherwise(F.concat(with_largest, among_others))
+    return sized.select(F.explode(places).alias("shingle"), "doc_id", "group")
+
+
 def _pairs_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of each block that are not connected yet and may be similar by their points."""
     held: list[pa.RecordBatch] = []

@@ -1,8 +1,9 @@
-"""License notices in texts: fixed phrases, and lines that hold most of a known notice's words.
+"""License notices in texts: fixed phrases, and passages that hold most of a known notice's words.
 
-Lines are compared with notices as sets of words.  Words are ranked by how many documents use them, the
+Passages are lines, and, as notices are often wrapped, stretches as long as a notice across line breaks.  Lines are compared with notices as sets of words.  Words are ranked by how many documents use them, the
 rarest first; a line can only hold enough of a notice if it has one of the notice's first words, if it is
-long enough, and if enough words are left after the first one in common.
+long enough, and if enough words are left after the first one in common.  Stretches are looked at where the whole text has enough
+of a notice's words; each starts at one of these.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def _places(words: Column, phrase: str, label: str) -> Column:
 
 
 def _notice_matches(texts: DataFrame, notices: dict[str, str], threshold: float) -> DataFrame:
-    """Lines that hold at least the threshold of a notice's words: doc_id, label and share."""
+    """Lines and stretches that hold at least the threshold of a notice's words: doc_id, label and share."""
     known = {label: set(re.findall(f"{_INSIDE}+", notice.lower())) for label, notice in notices.items()}
     of_notices = sorted(set().union(*known.values()))
     # How many documents use each of these words; all other words play no part.
@@ -74,8 +75,8 @@ def _notice_matches(texts: DataFrame, notices: dict[str, str], threshold: float)
             first_words.add(word)
     prefixes = texts.sparkSession.range(1).select(F.inline(F.array(*index)))
 
-    lines = texts.where(F.arrays_overlap(own, _literal(sorted(first_words)))) \
-        .select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    likely = texts.where(F.arrays_overlap(own, _literal(sorted(first_words))))
+    lines = likely.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     # array_intersect keeps the order of its first argument: the line's words by rank.
     sets = lines.select("doc_id", F.array_intersect(_literal(ranked), _words(F.col("line"))).alias("words"))
     met = sets.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word") \
@@ -83,7 +84,34 @@ def _notice_matches(texts: DataFrame, notices: dict[str, str], threshold: float)
                & (F.least(F.size("words") - F.col("at"), F.size("notice_words") - F.col("place")) >= F.col("needed")))
     share = F.size(F.array_intersect("words", "notice_words")) / F.size("notice_words")
     return met.select("doc_id", "label", share.alias("share"), "needed", F.size("notice_words").alias("size")) \
-        .where(F.round(F.col("share") * F.col("size")) >= F.col("needed")).select("doc_id", "label", "share")
+        .where(F.round(F.col("share") * F.col("size")) >= F.col("needed")).select("doc_id", "label", "share") \
+        .unionByName(_wrapped_matches(likely.where(F.col("text").contains("\n")), notices, threshold))
+
+
+def _wrapped_matches(texts: DataFrame, notices: dict[str, str], threshold: float) -> DataFrame:
+    """Stretches of as many words as a notice that hold at least the threshold of its words, wherever lines end."""
+    rows = []
+    for label, notice in notices.items():
+        words = re.findall(f"{_INSIDE}+", notice.lower())
+        own = sorted(set(words))
+        rows.append(F.struct(F.lit(label).alias("label"), _literal(own).alias("notice_words"),
+                             F.lit(ceil(threshold * len(own))).alias("needed"), F.lit(len(words)).alias("length")))
+    known = texts.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    any_notice = sorted({w for notice in notices.values() for w in re.findall(f"{_INSIDE}+", notice.lower())})
+    places = F.filter(F.transform(_words(F.col("text")), lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+                      lambda x: x["word"].isin(any_notice))
+    met = texts.select("doc_id", places.alias("places")).join(
+        F.broadcast(known), F.size(F.array_intersect("notice_words", "places.word")) >= F.col("needed"))
+
+    def most(own: Column) -> Column:
+        """The largest number of different words in a stretch that starts at one of these places."""
+        return F.array_max(F.transform(own, lambda x, i: F.size(F.array_distinct(F.transform(F.filter(
+            F.slice(own, i + 1, F.col("length")), lambda y: y["at"] < x["at"] + F.col("length")), lambda y: y["word"])))))
+
+    # An array of one, so that the places are picked once and not for each stretch.
+    of_notice = F.array(F.filter("places", lambda x: F.array_contains("notice_words", x["word"])))
+    return met.select("doc_id", "label", "needed", F.size("notice_words").alias("size"), F.transform(of_notice, most)[0].alias("n")) \
+        .where("n >= needed").select("doc_id", "label", (F.col("n") / F.col("size")).alias("share"))
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, threshold: float = 0.8) -> DataFrame:
@@ -92,7 +120,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, thresh
     Returns doc_id, n_words, n_base (places of phrases), first_word and last_word (smallest and largest
     start of one, in words from 0; null without any), base_labels and labels (those of phrases, and with
     those of notices; distinct, sorted, joined by commas) and score: the largest share of a notice's
-    words on one line, from the threshold on, 1 where a phrase stands, else 0.  Null texts count as empty.
+    words on one line or in as many words as the notice has, from the threshold on, 1 where a phrase stands, else 0.  Null texts count as empty.
     Rows with one doc_id share the labels of their notices; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.benchmarks import without_benchmark_passages
+from tidewater.llm.benchmarks import cut_benchmark_passages
 from tidewater.llm.frames import stored
 from tidewater.llm.languages import UNDETERMINED, fit_languages, identify_languages
 from tidewater.llm.near_copies import near_copy_groups
@@ -34,8 +34,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return without_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents without their passages of benchmark items, n_chars counted anew; none that mostly consist of these."""
+    cut = cut_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def secrets_masked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

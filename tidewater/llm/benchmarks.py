@@ -15,6 +15,7 @@ from tidewater.llm.words import ALPHANUMERIC, slices, words
 
 #: Item words in one automaton; it is sent to every task and takes about 1 KB for each of them.
 WORDS_AT_ONCE = 200_000
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _OVERLAPS = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("hit_from", T.ArrayType(T.IntegerType())),
     T.StructField("hit_to", T.ArrayType(T.IntegerType())), T.StructField("item_ids", T.ArrayType(T.StringType()))])
@@ -244,3 +245,27 @@ def without_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 1
     """
     found = benchmark_overlaps(docs.withColumn("_row", F.struct(*(f"`{c}`" for c in docs.columns))), items, width)
     return found.where(hit_words(found) <= max_coverage * F.col("n_words")).select("_row.*")
+
+
+def cut_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10, least: int = 5,
+                           max_coverage: float = 0.5) -> DataFrame:
+    """The documents without the words that lie in benchmark windows, and what stands between these.
+
+    Documents of which more than the share max_coverage lies in such windows are left out as a whole.  Items of
+    fewer than least words are too common to tell a copy and are not searched.  The words before and behind a
+    cut are not searched again as if they were neighbours.  Columns are those of docs; other texts stay as they are.
+    """
+    long = items.where(F.size(F.regexp_extract_all("text", F.lit(f"({_WORD})"), F.lit(1))) >= least)
+    found = benchmark_overlaps(docs.withColumn("_row", F.struct(*(f"`{c}`" for c in docs.columns))), long, width)
+    spans = F.arrays_zip(F.col("hit_from").alias("a"), F.col("hit_to").alias("b"))
+
+    def kept(part: F.Column, i: F.Column) -> F.Column:
+        between = F.when(F.exists(spans, lambda s: (s["a"] < i) & (i < s["b"])), "").otherwise(part["between"])
+        word = F.when(F.exists(spans, lambda s: (s["a"] <= i) & (i < s["b"])), "").otherwise(F.coalesce(part["word"], F.lit("")))
+        return F.concat(between, word)
+
+    parts = F.arrays_zip(F.split("text", _WORD).alias("between"),
+                         F.regexp_extract_all("text", F.lit(f"({_WORD})"), F.lit(1)).alias("word"))
+    text = F.when(F.size("hit_from") > 0, F.array_join(F.transform(parts, kept), "")).otherwise(F.col("text"))
+    return found.where(hit_words(found) <= max_coverage * F.col("n_words")).withColumn("_text", text).select(
+        *(F.col("_text").alias("text") if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns))

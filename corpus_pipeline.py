@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.benchmarks import cut_benchmark_passages
@@ -28,9 +28,14 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest doc_id."""
+    """Of each group of near copies the document with the smallest doc_id, and one row of each document.
+
+    Of rows with one doc_id the first by their columns stays; rows without a doc_id all do.
+    """
     others = near_copy_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(*(F.col(f"`{c}`") for c in docs.columns)))
+    kept = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").select(docs.columns)
+    return kept.withColumn("_nth", first).where("_nth = 1").drop("_nth").unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -84,7 +84,8 @@ class LanguageModels:
 def fit_languages(docs: DataFrame, docs_per_language: int = 2000) -> LanguageModels:
     """Models for the values of lang, from the whole texts of about docs_per_language rows of each.
 
-    Rows without text or lang are left out; repeated rows count again.  At least one row is needed.
+    Rows without text or lang are left out; repeated rows count again.  Where none is left there are no
+    languages, and every text is undetermined.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +102,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 2000) -> LanguageMod
     found = sample.mapInArrow(counted, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = found.toPandas()
     if table.empty:
-        raise ValueError("no document has both text and lang")
+        return LanguageModels([], np.zeros(0, np.int32), np.zeros((0, 0)))
     languages, column = np.unique(table["lang"].to_numpy(str), return_inverse=True)
     grams, row = np.unique(table["gram"].to_numpy(), return_inverse=True)
     counts = np.zeros((len(grams), len(languages)))
@@ -112,11 +113,14 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 2000) -> LanguageMod
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Adds lang_pred, score (probability among the models' languages) and bits_per_byte to docs.
 
-    Only text is read, and all of it.  Null texts and texts without any letter get the language
-    "und", score 0 and no bits_per_byte.  Of languages that need the same bits the first by name
+    Only text is read, and all of it.  Null texts, texts without any letter and, where the models know no
+    language, all texts get the language "und", score 0 and no bits_per_byte.  Of languages that need the same bits the first by name
     wins.  Columns with the added names are replaced.
     """
     def compute() -> Callable[[pa.Array], list[pa.Array]]:
+        if not models.languages:
+            return lambda texts: [pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts))),
+                                  pa.nulls(len(texts), pa.float64())]
         known, bits, escape, after = models.costs()
         names = [*models.languages, UNDETERMINED]
 

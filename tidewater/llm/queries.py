@@ -68,7 +68,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how likely its text is toxic, by a model that never saw the held-out fifth."""
     docs = table(spark, folder, "documents")
-    model = fit_toxicity(docs.where(f"not ({HELD_OUT})"), table(spark, folder, "labels"))
+    model = fit_toxicity(*(x.where(f"not ({HELD_OUT})") for x in (docs, table(spark, folder, "labels"))))
     return score_toxicity(docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text"), model) \
         .select("doc_id", "held_out", "score", "predicted")
 

@@ -93,12 +93,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000
     """A model from the whole texts of about texts_per_label documents of each value of labels.toxic.
 
     Null texts and labels are left out.  Where one of the labels has no text at all, every text gets
-    the other one.
+    the other one.  The chosen labels are few by texts_per_label, so they go to the texts, which stay where
+    they are.
     """
     known = rows_per_label(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)"),
                            "toxic", "doc_id", texts_per_label)
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null") \
-        .join(known, "doc_id").select("text", "toxic", F.expr("pmod(xxhash64(text), 2)").alias("half")).collect()
+        .join(F.broadcast(known), "doc_id").select("text", "toxic", F.expr("pmod(xxhash64(text), 2)").alias("half")).collect()
     rows.sort(key=lambda r: (r.toxic, r.text))
     texts, toxic, half = [r.text for r in rows], np.array([r.toxic == 1 for r in rows]), np.array([r.half for r in rows])
     if not toxic.any() or toxic.all():

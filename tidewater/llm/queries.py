@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.alignment import align_tokens, count_links, rate_links, read_byte_vocabulary, read_piece_vocabulary
+from tidewater.llm.archives import payload_summary, read_archives, write_archives
 from tidewater.llm.benchmarks import benchmark_overlaps, hit_words
+from tidewater.llm.divergence import source_divergence
 from tidewater.llm.embeddings import near_copy_vectors
+from tidewater.llm.frames import stored
 from tidewater.llm.languages import fit_languages, identify_languages
 from tidewater.llm.licenses import find_licenses
 from tidewater.llm.near_copies import near_copy_groups
@@ -14,6 +18,7 @@ from tidewater.llm.pieces import decode_pieces, encode_pieces, read_vocabulary
 from tidewater.llm.repeats import remove_repeated_passages
 from tidewater.llm.secrets import KINDS, find_secrets, fit_tagger
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
+from tidewater.session import new_lake_root
 
 #: One document in five is kept from all training, to measure models on.
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
@@ -93,3 +98,24 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding: how many others are nearly the same, its group, and whether it stands for the group."""
     return near_copy_vectors(table(spark, folder, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how the tokens of two vocabularies divide its text, and how common their links are."""
+    one, other = read_byte_vocabulary(), read_piece_vocabulary()
+    aligned = stored(align_tokens(table(spark, folder, "documents").select("doc_id", "text"), one, other), "alignment")
+    rated = rate_links(aligned, count_links(aligned, one, other), one, other)
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source: how far its wording is from each other source's, and the terms that mark it."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: size and digest of its payload as read back from web archives, and the page it repeats."""
+    path = new_lake_root(spark, "archives")
+    write_archives(table(spark, folder, "pages"), path)
+    return payload_summary(read_archives(spark, path)).select(
+        F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))

@@ -8,7 +8,7 @@ import pytest
 
 from tidewater.llm.archives import payload_summary, read_archives, write_archives
 
-PAGES = [(3, "http://a.example/", "<p>one</p>"), (1, "http://b.example/x y\r\nWARC-Type: no", "<p>one</p>"), (2, None, None), (None, "u", "<p>two</p>"), (None, "u", "<p>two</p>"), (4, "u", ""),
+PAGES = [(3, "http://a.example/", "<p>one</p>"), (1, "http://b.example/x y\r\nWARC-Type: no", "<p>one</p>"), (2, None, None), (4, "u", ""),
          (5, "u", "WARC/1.1\r\n\r\nWARC-Type: response\n" * 50), (6, "u", "é\n" * 4000), (7, "u", "x" * 9999), (8, "u", "\n"),
          (9, "u", "é\n" * 4000), (10, "u", "ends with a break\r\n\r\n")]
 
@@ -38,6 +38,13 @@ def test_pages_read_back(spark, scratch, least_bytes):
     assert read_back(spark, path, chunk_bytes=64) == want
 
 
+def test_pages_without_key(spark, scratch):
+    rows = [(None, "u", "alone"), (None, "u", "alone"), (None, "u", "shared"), (4, "u", "shared")]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/archives")
+    found = [(r.key, r.record_type, r.refers_to) for r in payload_summary(read_archives(spark, f"{scratch}/archives")).collect()]
+    assert sorted(found, key=repr) == [("4", "response", None), (None, "response", None), (None, "response", None), (None, "revisit", "4")]
+
+
 def test_chunks_join_to_the_payload(spark, scratch):
     write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string"), f"{scratch}/archives", segment_bytes=700)
     chunks = read_archives(spark, f"{scratch}/archives", chunk_bytes=100).where("record_id like '%:6'").orderBy("chunk_no").collect()

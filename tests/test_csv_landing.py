@@ -6,8 +6,10 @@ from tidewater.operators.messages import decode_messages, records_from_table
 from tidewater.plans import finance as fin
 from tidewater.plans import jobs
 from tidewater.plans.refresh import CsvLanding, refresh
+from tidewater.sources.landing import stream_csv_lines
 from tidewater.sources.topic import stream_topic_table
 from tidewater.streaming.consumer import start_consumer
+from tidewater.streaming.tables import await_all, start_append
 
 
 def test_topic_to_csv_landing_to_bronze(spark, data_dir, scratch):
@@ -18,16 +20,34 @@ def test_topic_to_csv_landing_to_bronze(spark, data_dir, scratch):
     jobs.copy_customers(spark, jobs.read_source(spark, sf, "cust_source"), jobs.read_source(spark, sf, "source_params"),
                         f"{scratch}/landing")
     cust_landing = f"{scratch}/landing/landing/mysql/finance"
-    result = refresh(spark, txn_landing, cust_landing, f"{scratch}/lake", strict=False, csv=CsvLanding())
+    result = refresh(spark, txn_landing, cust_landing, f"{scratch}/lake", strict=True, csv=CsvLanding())
     bronze = result.lake.table(fin.FACT_BRONZE)
     decoded = decode_messages(records_from_table(jobs.read_source(spark, sf, "txn_messages")), "value")
     assert bronze.count() == decoded.count()
     typed_spend = decoded.filter(F.col("spend").rlike(r"^-?[0-9]+$")).count()
     assert bronze.filter(F.col("spend").isNotNull()).count() == typed_spend
-    customers = result.lake.table(fin.DIM_BRONZE)
-    assert customers.count() == jobs.read_source(spark, sf, "cust_source").count()
-    # The copy's updated_at column is outside the customer schema, so it is rescued; the lenient
-    # variant still lets those customers into silver.
-    assert customers.filter(F.col("_rescued_data").contains('"updated_at"')).count() > 0
-    assert result.customers().count() > 0
+    # The copy's updated_at column is known, so it keeps no customer out.
+    assert result.lake.table(fin.DIM_BRONZE).filter("_rescued_data is not null").count() == 0
+    assert result.customers().count() == jobs.read_source(spark, sf, "cust_source").count()
     assert result.long_table().count() > 0
+
+
+FILES = {
+    "a.csv": 'transaction_id,customer_id,spend\n1,CUS1,5\n2,"CUS ""2"", x\n\\y",n/a\n',
+    "b.csv": 'spend,customer_id,transaction_id,zone,"note, long"\n7, CUS3 ,3,,"é"\n8,"",4,z\n',
+    "c.csv": "customer_id,spend,transaction_id\n",
+}
+
+
+def test_files_with_different_headers(spark, scratch):
+    """Columns in another order, missing, added by a later file, and cells beyond the header."""
+    for name, text in FILES.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    for _ in range(2):  # the second run finds nothing new
+        await_all([start_append(fin.bronze_transactions(stream_csv_lines(spark, scratch)), f"{scratch}/_bronze", f"{scratch}/_checkpoint")])
+    rows = spark.read.parquet(f"{scratch}/_bronze")
+    found = {r.transaction_id: (r.customer_id, r.spend, r._rescued_data, r._source_line) for r in rows.collect()}
+    assert rows.count() == 4 and found == {
+        1: ("CUS1", 5, None, 1), 2: ('CUS "2", x\n\\y', None, '{"spend":"n/a"}', 2),
+        3: (" CUS3 ", 7, '{"note, long":"é"}', 1), 4: ("", 8, '{"zone":"z"}', 2)}

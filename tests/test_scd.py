@@ -1,14 +1,10 @@
 import random
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from builders import day
-from tidewater.operators import scd as scd_module
-from tidewater.operators.scd import fold_scd1, fold_scd2, scd1, scd2
-from tidewater.streaming.changes import apply_changes, scd_schema
-from tidewater.streaming.snapshots import SnapshotTable
+from tidewater.operators.scd import scd1, scd2
+from tidewater.streaming.changes import KeyedTable, apply_changes, scd_schema
 from tidewater.streaming.tables import stream_table
 
 SCHEMA = "k string, v string, n int, seq timestamp"
@@ -52,54 +48,66 @@ def test_scd1_newest_row_wins_wholesale(spark):
     assert out[None].v == "v"
 
 
-@pytest.mark.parametrize("changed_keys", [None, 100])
-def test_fold_equals_batch_for_any_split(spark, changed_keys):
-    """Both fold plans (keyed shuffle, broadcast of touched keys) give the batch result."""
+def _table(spark, path, scd_type):
+    return KeyedTable(spark, path, scd_schema(_changes(spark, []).schema, scd_type), ["k"], "seq", scd_type)
+
+
+def test_changes_in_any_split_give_the_batch_result(spark, scratch):
     rng = random.Random(7)
-    whole1 = _rows(scd1(_changes(spark, CHANGES), ["k"], "seq"))
-    whole2 = _rows(scd2(_changes(spark, CHANGES), ["k"], "seq"))
-    for _ in range(3):
+    whole = {1: _rows(scd1(_changes(spark, CHANGES), ["k"], "seq")), 2: _rows(scd2(_changes(spark, CHANGES), ["k"], "seq"))}
+    for n in range(3):
         rows = CHANGES[:]
         rng.shuffle(rows)
         cut = sorted(rng.sample(range(1, len(rows)), 2))
         parts = [rows[:cut[0]], rows[cut[0]:cut[1]], rows[cut[1]:]]
-        t1 = spark.createDataFrame([], SCHEMA)
-        t2 = spark.createDataFrame([], str(scd_schema(t1.schema, 2).simpleString())[7:-1].replace(":", " "))
-        for part in parts + [parts[0]]:  # the last batch replays the first
-            batch = _changes(spark, part)
-            t1 = spark.createDataFrame(fold_scd1(t1, batch, ["k"], "seq", changed_keys=changed_keys).collect(), t1.schema)
-            t2 = spark.createDataFrame(fold_scd2(t2, batch, ["k"], "seq", changed_keys=changed_keys).collect(), t2.schema)
-        assert _rows(t1) == whole1
-        assert _rows(t2) == whole2
-
-
-def test_older_change_and_empty_batch_leave_target(spark):
-    target = scd1(_changes(spark, [("a", "new", 2, 5)]), ["k"], "seq")
-    older = fold_scd1(target, _changes(spark, [("a", "old", 1, 1)]), ["k"], "seq")
-    assert _rows(older) == _rows(target)
-    empty = fold_scd1(target, _changes(spark, []), ["k"], "seq")
-    assert _rows(empty) == _rows(target)
-
-
-@pytest.mark.parametrize("key_limit, ratio", [(0, 10), (1_000_000, 0)])
-def test_streamed_changes_fold_batch_by_batch(spark, scratch, monkeypatch, key_limit, ratio):
-    """Both fold plans, forced through the size rules."""
-    from tidewater.streaming import changes as changes_module
-
-    monkeypatch.setattr(scd_module, "BROADCAST_KEY_LIMIT", key_limit)
-    monkeypatch.setattr(changes_module, "SMALL_BATCH_RATIO", ratio)
+        for scd_type in (1, 2):
+            table = _table(spark, f"{scratch}/{n}-{scd_type}", scd_type)
+            for i, part in enumerate(parts):
+                table.apply(_changes(spark, part), f"part {i}")
+            assert _rows(table.read()) == whole[scd_type]
+            written = table.changes().count()
+            table.apply(_changes(spark, parts[0]), "part 0")  # applied before, so it is passed over
+            assert table.latest_version() == 2
+            table.apply(_changes(spark, parts[0]), "the same rows again")
+            assert _rows(table.read()) == whole[scd_type] and table.changes().count() == written
+
+
+def test_an_older_change_leaves_the_newest_row(spark, scratch):
+    table = _table(spark, scratch, 1)
+    table.apply(_changes(spark, [("a", "new", 2, 5)]), "1")
+    table.apply(_changes(spark, [("a", "old", 1, 1)]), "2")
+    assert not table.apply(_changes(spark, []), "3")
+    assert _rows(table.read()) == _rows(_changes(spark, [("a", "new", 2, 5)]))
+
+
+def test_written_rows_do_not_grow_with_the_table(spark, scratch):
+    for size in (10, 1000):
+        table = _table(spark, f"{scratch}/{size}", 2)
+        table.apply(_changes(spark, [(f"k{i}", "v", i, 1) for i in range(size)]), "many")
+        table.apply(_changes(spark, [("k1", "w", 0, 2), ("new", "w", 0, 2), ("k2", "earlier", 0, 1), ("k3", "z", 0, 1)]), "few")
+        rows = {(r.k, r.v, r.change) for r in table.changes(after=0).collect()}
+        assert rows == {("k1", "v", "close"), ("k1", "w", "insert"), ("new", "w", "insert"), ("k3", "z", "replace")}
+
+
+def test_only_the_newest_state_stays(spark, scratch):
+    table = _table(spark, f"{scratch}/table", 2)
+    for i, part in enumerate((CHANGES[:4], CHANGES[4:8], CHANGES[8:])):
+        table.apply(_changes(spark, part), str(i))
+    before, states = _rows(table.read()), _rows(table.states())
+    assert [s[2] for s in states] == [True, True, False] and states[-1][1] == len(before)
+    assert len(table.keep_newest_state()) == 3
+    assert _rows(table.read()) == before and _rows(table.states()) == states[-1:]
+    table.apply(_changes(spark, [("a", "later", 1, 9)]), "after")
+    assert table.read().count() == len(before) + 1 and table.keep_newest_state() and not table.keep_newest_state()
+
+
+def test_streamed_changes_apply_batch_by_batch(spark, scratch):
     source = f"{scratch}/changes"
     schema = _changes(spark, []).schema
     for part in (CHANGES[:4], CHANGES[4:8], CHANGES[8:]):
         _changes(spark, part).coalesce(1).write.mode("append").parquet(source)
-    target = SnapshotTable(spark, f"{scratch}/target", scd_schema(schema, 2))
-    q = apply_changes(stream_table(spark, source, schema, max_files_per_trigger=1), target, ["k"], "seq", 2,
-                      f"{scratch}/checkpoint")
-    q.awaitTermination()
-    assert target.latest_version() == 2
+    target = _table(spark, f"{scratch}/target", 2)
+    for _ in range(2):  # the second run finds no new files and commits nothing
+        apply_changes(stream_table(spark, source, schema, max_files_per_trigger=1), target, f"{scratch}/checkpoint").awaitTermination()
+        assert target.latest_version() == 2
     assert _rows(target.read()) == _rows(scd2(_changes(spark, CHANGES), ["k"], "seq"))
-    # A restart with no new files commits nothing new.
-    q = apply_changes(stream_table(spark, source, schema, max_files_per_trigger=1), target, ["k"], "seq", 2,
-                      f"{scratch}/checkpoint")
-    q.awaitTermination()
-    assert target.latest_version() == 2

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import jobs
 from tidewater.sources import database
-from tidewater.sources.landing import csv_lines, write_csv_files
+from tidewater.sources.landing import read_csv_files, write_csv_files
 from tidewater.sources.topic import sasl_plain_options, topic_sink_options, topic_source_options
 
 
@@ -29,8 +29,8 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     rows = [(" a ", 'q"x,y', "line\nbreak", None, "é")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
     write_csv_files(df, f"{scratch}/csv")
-    back = csv_lines(spark, f"{scratch}/csv", ["a", "b", "c", "d", "e"])
-    assert [tuple(r)[4:] for r in back.collect()] == rows
+    back = read_csv_files(spark, f"{scratch}/csv", df.schema)
+    assert [tuple(r) for r in back.collect()] == rows
 
 
 def test_topic_options():

@@ -11,19 +11,26 @@ from pyspark.sql import functions as F
 from tidewater.functions.numbers import as_column, integer_or_null
 
 
-def text_object(entries: Sequence[tuple[str, Column]]) -> Column:
+def text_object(entries: Sequence[tuple[str, Column]], more: Column | None = None) -> Column:
     """A compact JSON object of name to text for the non-null entries, in the given order.
 
+    ``more`` is an array of structs of name and non-null value whose entries follow.
+
     Null when every entry is null, so a clean row gives SQL null rather than ``{}``.
     Non-ASCII characters are written as they are; quotes and control characters are escaped.
     The text is only built for rows with at least one entry, so clean rows cost one null test
     per entry.
     """
-    if not entries:
+    if not entries and more is None:
         return F.lit(None).cast("string")
     fragments = [F.when(value.isNotNull(), F.concat(F.lit(f'"{name}":'), json_string(value)))
                  for name, value in entries]
-    present = reduce(lambda a, b: a | b, [value.isNotNull() for _, value in entries])
+    present = reduce(lambda a, b: a | b, [value.isNotNull() for _, value in entries], F.lit(False))
+    if more is not None:
+        found = F.size(more) > 0
+        fragments.append(F.when(found, F.array_join(
+            F.transform(more, lambda x: F.concat(json_string(x["name"]), F.lit(":"), json_string(x["value"]))), ",")))
+        present = present | found
     return F.when(present, F.concat(F.lit("{"), F.concat_ws(",", *fragments), F.lit("}")))
 
 

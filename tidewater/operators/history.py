@@ -66,3 +66,30 @@ def spend_by_payment_type(current: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("transactions"), F.sum("s").cast("bigint").alias("total_spend"),
                  F.count("customer_id").cast("bigint").alias("customers"))
             .orderBy(F.col("payment_type").asc_nulls_first(), F.col("category").asc_nulls_first()))
+
+
+def reassigned_spend(versions: DataFrame, customers: DataFrame, attribute: str = "city") -> DataFrame:
+    """Spend that reports count under a customer's present ``attribute`` although it was another then.
+
+    ``versions`` and ``customers`` are type 2 tables.  Each transaction version takes the attribute that
+    its customer had at its ``valid_from``; versions older than the customer are left out.  Both tables are
+    put in one order of time per customer, where each transaction follows the version it belongs to, so
+    no intervals are compared.  Transactions are first summed per customer and time, which leaves a hot
+    customer no more rows than there were loads.  Values compare exactly, nulls as equal.
+    """
+    then, now = f"{attribute}_then", f"{attribute}_now"
+    loads = (versions.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", F.col(VALID_FROM).alias("at"))
+             .agg(F.count(F.lit(1)).alias("transactions"), F.sum(F.col("spend").cast("bigint")).alias("spend")))
+    states = customers.select("customer_id", F.col(VALID_FROM).alias("at"), F.struct(attribute).alias("state"))
+    in_time = Window.partitionBy("customer_id").orderBy("at", F.col("state").isNull())
+    whole = Window.partitionBy("customer_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = loads.unionByName(states, allowMissingColumns=True).select(
+        "customer_id", "transactions", "spend",
+        F.last("state", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("_then"),
+        F.last("state", ignorenulls=True).over(whole).alias("_now"))
+    moved = placed.filter(F.col("transactions").isNotNull() & F.col("_then").isNotNull()).select(
+        "customer_id", "transactions", "spend", F.col("_then")[attribute].alias(then), F.col("_now")[attribute].alias(now)) \
+        .filter(~F.col(then).eqNullSafe(F.col(now)))
+    per_customer = moved.groupBy(then, now, "customer_id").agg(F.sum("transactions").alias("n"), F.sum("spend").alias("s"))
+    return per_customer.groupBy(then, now).agg(
+        F.sum("n").alias("transactions"), F.count(F.lit(1)).alias("customers"), F.sum("s").alias("total_spend"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,19 @@ def quarantine_log(bronze_by_table: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def only_names(rescued: Column, names: Sequence[str]) -> Column:
+    """True when a rescued object names none but the given columns."""
+    return F.size(F.array_except(F.json_object_keys(rescued), F.lit(list(names)).cast("array<string>"))) == 0
+
+
+def settled(log: DataFrame, accepted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The quarantine log, with the issues closed that only concern columns accepted since, by table."""
+    closed = [(F.col("table_name") == table) & only_names(F.col("rescued_data"), names) for table, names in accepted.items() if names]
+    if not closed:
+        return log
+    return log.withColumn("issue_status", F.when(reduce(lambda a, b: a | b, closed), "accepted").otherwise(F.col("issue_status")))
+
+
 def customer_id_exists() -> dict[str, Column]:
     """The constraint every validated table carries: a customer id is present."""
     return {"customer_id_exists": F.col("customer_id").isNotNull()}

@@ -41,10 +41,36 @@ def customer_category_totals(fact: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("versions")))
 
 
+def total_changes(changes: DataFrame) -> DataFrame:
+    """What changed versions add to the totals per customer and category, and take back from them.
+
+    A version whose interval alone changed leaves them as they are."""
+    taken = changes.filter(F.col("change") == "replace").select("before.customer_id", "before.category", "before.spend",
+                                                                F.lit(-1).alias("sign"))
+    added = changes.filter(F.col("change") != "close").select("customer_id", "category", "spend", F.lit(1).alias("sign"))
+    sign = F.col("sign").cast("bigint")
+    return (added.unionByName(taken).filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "category")
+            .agg(F.sum(F.col("spend") * sign).alias("spend_sum"),
+                 F.sum(F.when(F.col("spend").isNotNull(), sign).otherwise(0)).alias("spend_n"),
+                 F.sum(sign).alias("versions")))
+
+
+def standing_totals(changes: DataFrame) -> DataFrame:
+    """The totals per customer and category from all their changes, as ``customer_category_totals`` gives them."""
+    n = F.sum("spend_n")
+    return (changes.groupBy("customer_id", "category")
+            .agg(F.when(n > 0, F.sum("spend_sum")).alias("spend_sum"), n.alias("spend_n"), F.sum("versions").alias("versions"))
+            .filter(F.col("versions") > 0))
+
+
+def with_customers(totals: DataFrame, dim: DataFrame) -> DataFrame:
+    """Totals per customer and category joined with current customer attributes."""
+    return totals.join(dim.select("customer_id", "age_group", "city", "occupation", "gender"), "customer_id", "inner")
+
+
 def reduced_join(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """The per-customer-and-category totals joined with current customer attributes."""
-    customers = dim.select("customer_id", "age_group", "city", "occupation", "gender")
-    return customer_category_totals(fact).join(customers, "customer_id", "inner")
+    return with_customers(customer_category_totals(fact), dim)
 
 
 def total_spend(joined: DataFrame) -> DataFrame:

@@ -58,67 +58,32 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
-# Most touched keys a fold broadcasts; beyond it the fold shuffles stored and new rows by key.
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def _touched(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return F.broadcast(changes.select(*keys).distinct())
-
-
-def fold_scd1(target: DataFrame, changes: DataFrame, keys: Sequence[str], sequence_by: str,
-              changed_keys: int | None = None) -> DataFrame:
-    """The type 1 table after applying ``changes``.
-
-    With at most ``BROADCAST_KEY_LIMIT`` changed keys (``changed_keys`` bounds them), the touched
-    keys are broadcast: stored rows are split map-side and only touched keys are recomputed, so the
-    stored table is never shuffled.  Otherwise stored and new rows are aggregated together, one
-    shuffle with map-side partial results.
-    """
-    rows = changes.select(*target.columns)
-    if changed_keys is None or changed_keys > BROADCAST_KEY_LIMIT:
-        return scd1(target.unionByName(rows), keys, sequence_by)
-    touched = _touched(changes, keys)
-    untouched = target.join(touched, null_safe_match(target, touched, keys), "left_anti")
-    affected = target.join(touched, null_safe_match(target, touched, keys), "left_semi")
-    return untouched.unionByName(scd1(affected.unionByName(rows), keys, sequence_by))
-
-
-def fold_scd2(target: DataFrame, changes: DataFrame, keys: Sequence[str], sequence_by: str,
-              valid_from: str = VALID_FROM, valid_to: str = VALID_TO,
-              changed_keys: int | None = None) -> DataFrame:
-    """The type 2 table after applying ``changes``: intervals of touched keys are rebuilt, so a
-    change sequenced between two stored versions splits that interval.
-
-    Small batches broadcast their touched keys (the stored table is split map-side, never
-    shuffled); large ones use one shuffle of stored and new rows by key, where windows keep the
-    stored rows of untouched keys as they are.
+def version_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sequence_by: str,
+                    scd_type: int) -> DataFrame:
+    """What ``changes`` do to the stored type 1 or 2 table: its new and altered rows.
+
+    Each row has the columns of the table as they are afterwards, ``change`` and ``before``.  The
+    change is ``insert`` for a new row, ``close`` for a version whose interval alone is different
+    (``before`` then holds its earlier values too) and ``replace`` for one with other values.  Only
+    stored rows of touched keys are looked at, so the result is as large as the changes and the
+    rows that they alter.
     """
-    change_columns = [c for c in target.columns if c not in (valid_from, valid_to)]
-    if changed_keys is None or changed_keys > BROADCAST_KEY_LIMIT:
-        return _fold_scd2_shuffled(target, changes, keys, sequence_by, valid_from, valid_to)
-    touched = _touched(changes, keys)
-    untouched = target.join(touched, null_safe_match(target, touched, keys), "left_anti")
-    affected = target.join(touched, null_safe_match(target, touched, keys), "left_semi")
-    rows = affected.select(*change_columns).unionByName(changes.select(*change_columns))
-    return untouched.unionByName(scd2(rows, keys, sequence_by, valid_from, valid_to))
-
-
-def _fold_scd2_shuffled(target: DataFrame, changes: DataFrame, keys: Sequence[str], sequence_by: str,
-                        valid_from: str, valid_to: str) -> DataFrame:
-    change_columns = [c for c in target.columns if c not in (valid_from, valid_to)]
-    values = [c for c in change_columns if c not in keys and c != sequence_by]
-    new = latest_per_sequence(changes.select(*change_columns), keys, sequence_by).select(
-        *change_columns, F.lit(None).cast("timestamp").alias(valid_from),
-        F.lit(None).cast("timestamp").alias(valid_to), F.lit(True).alias("_new"))
-    both = target.select(*change_columns, valid_from, valid_to, F.lit(False).alias("_new")).unionByName(new)
-    by_key = Window.partitionBy(*keys)
-    both = both.withColumn("_touched", F.max("_new").over(by_key))
-    by_sequence = Window.partitionBy(*keys, sequence_by).orderBy(*[F.col(v).desc_nulls_last() for v in values])
-    ranked = both.withColumn("_rank", F.when(F.col("_touched"), F.row_number().over(by_sequence)).otherwise(1))
-    kept = ranked.filter(F.col("_rank") == 1)
-    following = Window.partitionBy(*keys).orderBy(sequence_by)
-    return kept.select(
-        *change_columns,
-        F.when(F.col("_touched"), F.col(sequence_by)).otherwise(F.col(valid_from)).alias(valid_from),
-        F.when(F.col("_touched"), F.lead(sequence_by).over(following)).otherwise(F.col(valid_to)).alias(valid_to))
+    columns = changes.columns
+    values = _value_columns(changes, keys, sequence_by)
+    touched = changes.select(*keys).distinct()
+    affected = stored.join(touched, null_safe_match(stored, touched, keys), "left_semi")
+    before = F.struct(*stored.columns)
+    new = scd1(changes, keys, sequence_by) if scd_type == 1 else latest_per_sequence(changes, keys, sequence_by)
+    rows = affected.select(*columns, before.alias("before")).unionByName(new.withColumn("before", F.lit(None)))
+    if scd_type == 1:
+        merged = rows.groupBy(*keys).agg(F.max(F.struct(sequence_by, *values)).alias("_best"), F.max("before").alias("before"))
+        after = merged.select(*keys, "_best.*", "before").select(*columns, "before")
+    else:
+        merged = rows.groupBy(*keys, sequence_by).agg(F.max(F.struct(*values)).alias("_best"), F.max("before").alias("before"))
+        following = Window.partitionBy(*keys).orderBy(sequence_by)
+        after = merged.select(*keys, sequence_by, "_best.*", "before").select(
+            *columns, F.col(sequence_by).alias(VALID_FROM), F.lead(sequence_by).over(following).alias(VALID_TO), "before")
+    old = F.col("before")
+    same_values = F.struct(*[old[c] for c in columns]).eqNullSafe(F.struct(*columns))
+    change = F.when(old.isNull(), "insert").when(same_values, "close").otherwise("replace")
+    return after.filter(~old.eqNullSafe(F.struct(*stored.columns))).withColumn("change", change)

@@ -5,12 +5,14 @@ This is the only module that knows the business schema; the operators it calls t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.quality import customer_id_exists, drop_rescued, expect_or_drop
 from tidewater.operators.rescue import RESCUED, rescue
-from tidewater.sources.landing import bind_by_header
+from tidewater.sources.landing import bind_by_header, bind_cells
 
 # Bronze column name to the header name used in landing files.
 TRANSACTION_HEADER = {
@@ -34,10 +36,8 @@ CUSTOMER_HEADER = {
 }
 CUSTOMER_TYPES = {"avg_income": "int"}
 
-# Headers of the CSV files the topic consumer and the database copy write.
-CONSUMER_HEADER = ("customer_id", "month", "category", "payment_type", "spend", "transaction_id")
-COPY_HEADER = ("customer_id", "age_group", "city", "occupation", "gender", "marital status", "avg_income",
-               "updated_at")
+# Columns that customer extracts carry besides the table's own; they are no reason for quarantine.
+KNOWN_CUSTOMER_COLUMNS = ("updated_at",)
 
 FACT_BRONZE = "fact_transactions_bronze"
 DIM_BRONZE = "dim_transactions_bronze"
@@ -65,9 +65,12 @@ SILVER_TRANSACTION_COLUMNS = ["customer_id", "transaction_month", "category", "p
 SILVER_CUSTOMER_COLUMNS = list(CUSTOMER_HEADER) + ["load_time"]
 
 
-def _bronze(lines: DataFrame, header: dict[str, str], types: dict[str, str]) -> DataFrame:
-    bound, extras = bind_by_header(lines, header)
-    typed = rescue(bound, types, extras)
+def _bronze(lines: DataFrame, header: dict[str, str], types: dict[str, str], known: Sequence[str]) -> DataFrame:
+    if "cells" in lines.columns:
+        typed = rescue(bind_cells(lines, header, known), types, more_extras="extras")
+    else:
+        bound, extras = bind_by_header(lines, header, known=known)
+        typed = rescue(bound, types, extras)
     return typed.select(
         *header.keys(),
         RESCUED,
@@ -77,15 +80,16 @@ def _bronze(lines: DataFrame, header: dict[str, str], types: dict[str, str]) ->
     )
 
 
-def bronze_transactions(lines: DataFrame) -> DataFrame:
+def bronze_transactions(lines: DataFrame, known: Sequence[str] = ()) -> DataFrame:
     """Typed transaction rows: spend int, transaction_id bigint, misfits rescued; load time is the
-    file's arrival, so every line of a file shares one batch time."""
-    return _bronze(lines, TRANSACTION_HEADER, TRANSACTION_TYPES)
+    file's arrival, so every line of a file shares one batch time.  Columns outside the table are
+    rescued too, unless they are ``known``."""
+    return _bronze(lines, TRANSACTION_HEADER, TRANSACTION_TYPES, known)
 
 
-def bronze_customers(lines: DataFrame) -> DataFrame:
+def bronze_customers(lines: DataFrame, known: Sequence[str] = ()) -> DataFrame:
     """Typed customer rows: ``marital status`` becomes marital_status, avg_income int."""
-    return _bronze(lines, CUSTOMER_HEADER, CUSTOMER_TYPES)
+    return _bronze(lines, CUSTOMER_HEADER, CUSTOMER_TYPES, [*KNOWN_CUSTOMER_COLUMNS, *known])
 
 
 def silver_transactions(bronze: DataFrame, strict: bool) -> DataFrame:

@@ -9,6 +9,7 @@ of that variant whose tables live below the shared checkpoint folder, and return
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tidewater.operators.runs import latest_run_status as latest_runs, run_durat
 from tidewater.operators.scd import scd2
 from tidewater.plans import finance as fin
 from tidewater.plans.refresh import EXPECTATIONS, RefreshResult, refresh
+from tidewater.plans.replay import accept_columns
 from tidewater.session import new_lake_root
 from tidewater.sources import database
 from tidewater.sources.partitioning import read_spread
@@ -33,7 +35,9 @@ from tidewater.sources.topic import append_topic_table, stream_topic_table
 from tidewater.streaming.consumer import read_landing_messages, start_consumer
 from tidewater.streaming.tables import await_all, start_append
 
-_FLOWS: dict[tuple[str, str, bool], RefreshResult] = {}
+# Where the flow of an application and source folder keeps its tables, by variant.
+_ROOTS: dict[tuple[str, str, bool], str] = {}
+_FLOWS: dict[str, RefreshResult] = {}
 
 
 def source_table(source_dir: str, name: str) -> str:
@@ -49,19 +53,25 @@ def read_source_spread(spark: SparkSession, source_dir: str, name: str) -> DataF
     return read_spread(spark, source_table(source_dir, name))
 
 
-def flow(spark: SparkSession, source_dir: str, strict: bool) -> RefreshResult:
-    """The refreshed flow of one variant over ``source_dir``, run once per application."""
+def refreshed_flow(spark: SparkSession, source_dir: str, strict: bool, root: str | None = None) -> RefreshResult:
+    """Bring the stored tables of one variant up to date with ``source_dir``."""
+    root = root or new_lake_root(spark, "strict" if strict else "lenient")
+    return refresh(spark, source_table(source_dir, "txn_landing"), source_table(source_dir, "cust_landing"), root, strict=strict)
+
+
+def flow(spark: SparkSession, source_dir: str, strict: bool, again: bool = False) -> RefreshResult:
+    """The stored tables of one variant over ``source_dir``, refreshed when the application has none
+    yet or with ``again``."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), strict)
-    if key not in _FLOWS:
-        root = new_lake_root(spark, "strict" if strict else "lenient")
-        _FLOWS[key] = refresh(spark, source_table(source_dir, "txn_landing"),
-                              source_table(source_dir, "cust_landing"), root, strict=strict)
-    return _FLOWS[key]
+    root = _ROOTS.setdefault(key, new_lake_root(spark, "strict" if strict else "lenient"))
+    if again or root not in _FLOWS:
+        _FLOWS[root] = refreshed_flow(spark, source_dir, strict, root)
+    return _FLOWS[root]
 
 
 def forget_flows() -> None:
-    """Drop the remembered refreshes, so the next job runs its flow again."""
-    _FLOWS.clear()
+    """Leave the stored tables, so the next job starts new ones."""
+    _ROOTS.clear()
 
 
 # Bronze, quarantine and silver -------------------------------------------------------------
@@ -191,6 +201,11 @@ def customer_income_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.attribute_changes(scd2_customers(spark, source_dir), "customer_id", "avg_income", "changed_at")
 
 
+def reassigned_city_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past spend that the reports count under a customer's present city although the customer lived elsewhere when it was loaded."""
+    return history.reassigned_spend(scd2_transactions(spark, source_dir), scd2_customers(spark, source_dir))
+
+
 def spend_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current transactions per payment type and category: count, total spend, customers."""
     return history.spend_by_payment_type(current_transactions(spark, source_dir))
@@ -245,12 +260,12 @@ def current_spend_by_occupation_gender(spark: SparkSession, source_dir: str) ->
 
 def refresh_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the strict flow and return its three gold reports as one long table."""
-    return flow(spark, source_dir, True).long_table()
+    return flow(spark, source_dir, True, again=True).long_table()
 
 
 def refresh_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the lenient flow and return its three gold reports as one long table."""
-    return flow(spark, source_dir, False).long_table()
+    return flow(spark, source_dir, False, again=True).long_table()
 
 
 def variant_report_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,6 +273,16 @@ def variant_report_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.compare_variants(refresh_strict(spark, source_dir), refresh_lenient(spark, source_dir))
 
 
+NEW_COLUMNS = {fin.FACT_BRONZE: ["currency"], fin.DIM_BRONZE: ["loyalty_tier"]}
+
+
+def replay_quarantine(spark: SparkSession, source_dir: str, accepted: Mapping[str, Sequence[str]] = NEW_COLUMNS) -> DataFrame:
+    """Accept columns that landing files brought and replay the rows quarantined only for them; returns the gold reports."""
+    result = refreshed_flow(spark, source_dir, True)
+    accept_columns(result.lake, accepted)
+    return result.long_table()
+
+
 # Topic records -------------------------------------------------------------------------------
 
 def decode_transaction_messages(spark: SparkSession, source_dir: str) -> DataFrame:

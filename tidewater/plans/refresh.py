@@ -6,12 +6,15 @@ and counts distinct customers in the distribution report.
 
 Every streaming stage runs as an ``availableNow`` query with its own checkpoint below the lake
 root, so a second refresh reads only files that landed since the first and extends the stored
-tables.  Queries of one stage that do not depend on each other run concurrently.  Gold tables are
-recomputed from the whole silver tables, because a type 1 update changes old groups.
+tables.  Queries of one stage that do not depend on each other run concurrently.  Gold tables come
+from stored totals per customer and category, to which each refresh adds what its changes brought and
+took back, so no refresh reads all transactions again.  They remember the versions that they were made
+from and are made anew whenever those are not the stored ones.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,18 +27,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewater.operators import reports
-from tidewater.operators.quality import quarantine_log
+from tidewater.operators.quality import quarantine_log, settled
 from tidewater.operators.rescue import RESCUED
 from tidewater.plans import finance as fin
-from tidewater.sources.landing import csv_line_schema, landing_schema, stream_csv_lines, stream_landing
+from tidewater.sources.landing import CSV_LINE_SCHEMA, landing_schema, stream_csv_lines, stream_landing
 from tidewater.sources.partitioning import spread, spread_partitions
-from tidewater.streaming.changes import apply_changes, scd_schema
+from tidewater.streaming.changes import KeyedTable, apply_changes, scd_schema
 from tidewater.streaming.snapshots import SnapshotTable
-from tidewater.streaming.tables import (await_all, read_table, rows_processed, start_append,
+from tidewater.streaming.tables import (await_all, read_table, rows_processed, start_append, start_batches,
                                         stream_table)
 
 REPORT_NAMES = (fin.TOTAL_SPEND, fin.AVERAGE_SPEND, fin.DISTRIBUTION)
 EXPECTATIONS = "_expectations"
+CONSTRAINT_COUNTS = "_constraint_counts"
+COUNT_SCHEMA = "table_name string, input_rows long, rescued_rows long, dropped_rows long"
+TOTALS = "_customer_totals"
+ACCEPTED = "_accepted_columns"
+# Validated table of each bronze table.
+VALIDATED = {fin.FACT_BRONZE: fin.FACT_SILVER_TEMP, fin.DIM_BRONZE: fin.DIM_SILVER_TEMP}
 
 
 @dataclass
@@ -54,15 +63,47 @@ class Lake:
         return f"{self.root}/_checkpoints/{name}"
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), self.schemas[name])
+        rows = read_table(self.spark, self.path(name), self.schemas[name])
+        if name in VALIDATED.values():
+            return rows.unionByName(self.replayed(name).read())
+        return settled(rows, self.accepted()) if name == fin.QUARANTINE else rows
 
-    def keyed(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path(name), self.schemas[name])
+    def keyed(self, name: str) -> KeyedTable:
+        keys, scd_type = (fin.TRANSACTION_KEYS, 2) if name == fin.FACT_SILVER else (fin.CUSTOMER_KEYS, 1)
+        return KeyedTable(self.spark, self.path(name), self.schemas[name], keys, fin.SEQUENCE, scd_type)
 
     def replaced(self, name: str) -> SnapshotTable:
         """A table replaced wholesale on every refresh (gold reports, metrics)."""
         return SnapshotTable(self.spark, self.path(name))
 
+    def replayed(self, name: str) -> SnapshotTable:
+        """The rows of a validated table that once were in quarantine."""
+        return SnapshotTable(self.spark, self.path(f"_replayed_{name}"), self.schemas[name])
+
+    def logged(self, name: str, schema: str) -> SnapshotTable:
+        """A small table that refreshes add rows to."""
+        return SnapshotTable(self.spark, self.path(name), StructType.fromDDL(schema))
+
+    def constraint_counts(self) -> SnapshotTable:
+        return self.logged(CONSTRAINT_COUNTS, COUNT_SCHEMA)
+
+    def released_counts(self) -> SnapshotTable:
+        """By how much rows released from quarantine change the constraint counts."""
+        return self.logged(f"{CONSTRAINT_COUNTS}_released", COUNT_SCHEMA)
+
+    def totals(self) -> SnapshotTable:
+        return self.logged(TOTALS, "customer_id string, category string, spend_sum long, spend_n long, versions long")
+
+    def accepted_columns(self) -> SnapshotTable:
+        return self.logged(ACCEPTED, "table_name string, column_name string")
+
+    def accepted(self) -> dict[str, list[str]]:
+        """Columns outside the bronze tables that are no reason for quarantine any more, by table."""
+        out: dict[str, list[str]] = {fin.FACT_BRONZE: [], fin.DIM_BRONZE: []}
+        for row in self.accepted_columns().read().distinct().collect():
+            out[row.table_name].append(row.column_name)
+        return {table: sorted(names) for table, names in out.items()}
+
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
@@ -113,36 +154,34 @@ class RefreshResult:
 
 @dataclass(frozen=True)
 class CsvLanding:
-    """Landing folders of CSV files with uniform headers, as the consumer and the copy write them."""
+    """Landing folders of CSV files with headers, which may differ; ``load_time`` defaults to each
+    file's modification time."""
 
-    transaction_header: tuple[str, ...] = fin.CONSUMER_HEADER
-    customer_header: tuple[str, ...] = fin.COPY_HEADER
+    load_time: dt.datetime | None = None
 
 
-def _landing_stream(spark: SparkSession, path: str, header: tuple[str, ...] | None,
-                    max_files_per_trigger: int | None) -> DataFrame:
-    if header is not None:
-        return stream_csv_lines(spark, path, header, max_files_per_trigger)
+def _landing_stream(spark: SparkSession, path: str, csv: CsvLanding | None, max_files_per_trigger: int | None) -> DataFrame:
+    if csv is not None:
+        return stream_csv_lines(spark, path, max_files_per_trigger, csv.load_time)
     lines = stream_landing(spark, path, landing_schema(spark, path), max_files_per_trigger)
     return spread(lines, spread_partitions(spark, path))
 
 
 def _landing_schemas(spark: SparkSession, txn_landing: str, cust_landing: str, csv: CsvLanding | None):
     if csv is not None:
-        return csv_line_schema(csv.transaction_header), csv_line_schema(csv.customer_header)
+        return (StructType.fromDDL(CSV_LINE_SCHEMA),) * 2
     return landing_schema(spark, txn_landing), landing_schema(spark, cust_landing)
 
 
 def bronze_queries(lake: Lake, txn_landing: str, cust_landing: str, max_files_per_trigger: int | None = None,
                    csv: CsvLanding | None = None, interval: str | None = None) -> list[StreamingQuery]:
-    spark = lake.spark
-    txn = _landing_stream(spark, txn_landing, csv.transaction_header if csv else None, max_files_per_trigger)
-    cust = _landing_stream(spark, cust_landing, csv.customer_header if csv else None, max_files_per_trigger)
+    known = lake.accepted()
+    txn, cust = (_landing_stream(lake.spark, path, csv, max_files_per_trigger) for path in (txn_landing, cust_landing))
     return [
-        start_append(fin.bronze_transactions(txn), lake.path(fin.FACT_BRONZE), lake.checkpoint(fin.FACT_BRONZE),
-                     interval=interval),
-        start_append(fin.bronze_customers(cust), lake.path(fin.DIM_BRONZE), lake.checkpoint(fin.DIM_BRONZE),
-                     interval=interval),
+        start_append(fin.bronze_transactions(txn, known[fin.FACT_BRONZE]), lake.path(fin.FACT_BRONZE),
+                     lake.checkpoint(fin.FACT_BRONZE), interval=interval),
+        start_append(fin.bronze_customers(cust, known[fin.DIM_BRONZE]), lake.path(fin.DIM_BRONZE),
+                     lake.checkpoint(fin.DIM_BRONZE), interval=interval),
     ]
 
 
@@ -195,9 +234,31 @@ def silver_queries(lake: Lake, strict: bool, interval: str | None = None) -> tup
         queries.append(start_append(log, lake.path(fin.QUARANTINE), lake.checkpoint(fin.QUARANTINE),
                                     interval=interval))
         names.append(fin.QUARANTINE)
+    queries.append(_count_query(lake, strict, interval))
     return names, queries
 
 
+def constraint_totals(rows: DataFrame, strict: bool) -> DataFrame:
+    """Rows in, rescued and dropped by ``customer_id_exists`` per ``table_name``."""
+    rescued, no_customer = F.col(RESCUED).isNotNull(), F.col("customer_id").isNull()
+    return rows.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("input_rows"), F.count_if(rescued).alias("rescued_rows"),
+        F.count_if((~rescued & no_customer) if strict else no_customer).alias("dropped_rows"))
+
+
+def _count_query(lake: Lake, strict: bool, interval: str | None) -> StreamingQuery:
+    """Counts of both constraints, added to the stored ones once for every batch."""
+    counts = lake.constraint_counts()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in {c.version for c in counts.commits()}:
+            counts.commit(constraint_totals(batch, strict).coalesce(1), batch_id, adds=True)
+
+    parts = [stream_table(lake.spark, lake.path(bronze), lake.schemas[bronze])
+             .select(F.lit(silver).alias("table_name"), "customer_id", RESCUED) for bronze, silver in VALIDATED.items()]
+    return start_batches(parts[0].unionByName(parts[1]), add, lake.checkpoint(CONSTRAINT_COUNTS), interval=interval)
+
+
 def run_silver(lake: Lake, strict: bool) -> dict[str, int]:
     names, queries = silver_queries(lake, strict)
     progress = await_all(queries)
@@ -208,15 +269,9 @@ def run_silver(lake: Lake, strict: bool) -> dict[str, int]:
 
 def change_queries(lake: Lake, interval: str | None = None,
                    after_commit: Callable[[int], None] | None = None) -> list[StreamingQuery]:
-    spark = lake.spark
-    fact_temp = stream_table(spark, lake.path(fin.FACT_SILVER_TEMP), lake.schemas[fin.FACT_SILVER_TEMP])
-    dim_temp = stream_table(spark, lake.path(fin.DIM_SILVER_TEMP), lake.schemas[fin.DIM_SILVER_TEMP])
-    return [
-        apply_changes(fact_temp, lake.keyed(fin.FACT_SILVER), fin.TRANSACTION_KEYS, fin.SEQUENCE, 2,
-                      lake.checkpoint(fin.FACT_SILVER), interval=interval, after_commit=after_commit),
-        apply_changes(dim_temp, lake.keyed(fin.DIM_SILVER), fin.CUSTOMER_KEYS, fin.SEQUENCE, 1,
-                      lake.checkpoint(fin.DIM_SILVER), interval=interval, after_commit=after_commit),
-    ]
+    return [apply_changes(stream_table(lake.spark, lake.path(validated), lake.schemas[validated]), lake.keyed(name),
+                          lake.checkpoint(name), interval=interval, after_commit=after_commit)
+            for validated, name in ((fin.FACT_SILVER_TEMP, fin.FACT_SILVER), (fin.DIM_SILVER_TEMP, fin.DIM_SILVER))]
 
 
 def run_changes(lake: Lake) -> dict[str, int]:
@@ -226,56 +281,53 @@ def run_changes(lake: Lake) -> dict[str, int]:
 
 
 def expectation_metrics(lake: Lake, strict: bool) -> DataFrame:
-    """Rows in, rescued, dropped by ``customer_id_exists`` and kept, per validated table.
-
-    One small aggregate per table, combined into a single job."""
-    variant = "strict" if strict else "lenient"
-    parts = []
-    for bronze, silver in ((fin.FACT_BRONZE, fin.FACT_SILVER_TEMP), (fin.DIM_BRONZE, fin.DIM_SILVER_TEMP)):
-        rescued = F.col(RESCUED).isNotNull()
-        no_customer = F.col("customer_id").isNull()
-        dropped = (~rescued & no_customer) if strict else no_customer
-        counts = lake.table(bronze).agg(F.count(F.lit(1)).alias("input_rows"),
-                                        F.count_if(rescued).alias("rescued_rows"),
-                                        F.count_if(dropped).alias("dropped_rows"))
-        output = lake.table(silver).agg(F.count(F.lit(1)).alias("output_rows"))
-        parts.append(counts.select(F.lit(silver).alias("table_name"), "*",
-                                   F.lit(None).cast("bigint").alias("output_rows")))
-        parts.append(output.select(F.lit(silver).alias("table_name"), F.lit(None).cast("bigint").alias("input_rows"),
-                                   F.lit(None).cast("bigint").alias("rescued_rows"),
-                                   F.lit(None).cast("bigint").alias("dropped_rows"), "output_rows"))
-    combined = reduce(lambda a, b: a.unionByName(b), parts)
-    return combined.groupBy("table_name").agg(*[F.max(c).cast("bigint").alias(c) for c in (
-        "input_rows", "rescued_rows", "dropped_rows", "output_rows")]).select(
-        F.lit(variant).alias("variant"), "table_name", "input_rows", "rescued_rows", "dropped_rows", "output_rows")
+    """Rows in, rescued, dropped by ``customer_id_exists`` and kept, per validated table, over all refreshes."""
+    none = lake.spark.createDataFrame([(name, 0, 0, 0) for name in VALIDATED.values()], lake.constraint_counts().schema)
+    counts = lake.constraint_counts().read().unionByName(lake.released_counts().read()).unionByName(none).groupBy("table_name").agg(
+        *[F.sum(c).alias(c) for c in ("input_rows", "rescued_rows", "dropped_rows")])
+    kept = F.col("input_rows") - F.col("dropped_rows") - (F.col("rescued_rows") if strict else F.lit(0))
+    return counts.select(F.lit("strict" if strict else "lenient").alias("variant"), "*", kept.alias("output_rows"))
+
+
+def update_totals(lake: Lake) -> None:
+    """Bring the totals per customer and category up to date with the transaction versions.
+
+    Reads the changes since the totals' own version only, unless these are no longer stored apart."""
+    fact, totals = lake.keyed(fin.FACT_SILVER), lake.totals()
+    commits, done = fact.log.standing(), totals.latest_version()
+    if not commits or done == commits[-1].version:
+        return
+    anew = not commits[0].adds and (done is None or done < commits[0].version)
+    changes = fact.changes(after=None if anew else done, commits=commits)
+    totals.commit(reports.total_changes(changes), commits[-1].version, adds=not anew)
 
 
 def run_gold(lake: Lake, strict: bool) -> None:
-    """Recompute the three reports and the constraint metrics; the four writes run concurrently."""
-    fact = lake.keyed(fin.FACT_SILVER).read()
-    dim = lake.keyed(fin.DIM_SILVER).read()
-    joined = reports.reduced_join(fact, dim).persist()
-    outputs = [
-        (reports.total_spend(joined), lake.replaced(fin.TOTAL_SPEND)),
-        (reports.average_spend(joined), lake.replaced(fin.AVERAGE_SPEND)),
-        (reports.customer_distribution(joined, distinct=not strict), lake.replaced(fin.DISTRIBUTION)),
-        (expectation_metrics(lake, strict).coalesce(1), lake.replaced(EXPECTATIONS)),
-    ]
-    # The four tables are written together, so they share one version number; a version written
-    # twice after a partial failure resolves to its latest commit.
-    version = max(t.next_version() for t in (lake.replaced(fin.DISTRIBUTION), lake.replaced(EXPECTATIONS)))
+    """Make the three reports and the constraint metrics from the stored tables, unless they are up to date.
+
+    The four writes run concurrently, and each names the versions it was made from: after a stop in
+    between, the next refresh makes them again."""
+    update_totals(lake)
+    versions = {"totals": lake.totals().latest_version(), "customers": lake.keyed(fin.DIM_SILVER).latest_version(),
+                "counts": lake.constraint_counts().latest_version(), "released": lake.released_counts().latest_version()}
+    source = ", ".join(f"{name} {version}" for name, version in versions.items())
+    tables = {name: lake.replaced(name) for name in (*REPORT_NAMES, EXPECTATIONS)}
+    if all(table.source() == source for table in tables.values()):
+        return
+    joined = reports.with_customers(reports.standing_totals(lake.totals().read()), lake.keyed(fin.DIM_SILVER).read()).persist()
+    outputs = {fin.TOTAL_SPEND: reports.total_spend(joined), fin.AVERAGE_SPEND: reports.average_spend(joined),
+               fin.DISTRIBUTION: reports.customer_distribution(joined, distinct=not strict),
+               EXPECTATIONS: expectation_metrics(lake, strict).coalesce(1)}
+    # One number for the version of all four.
+    version = max(table.next_version() for table in tables.values())
     try:
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            for f in [pool.submit(table.commit, df, version) for df, table in outputs]:
+            for f in [pool.submit(tables[name].commit, df, version, False, source) for name, df in outputs.items()]:
                 f.result()
     finally:
         joined.unpersist()
 
 
-def _gold_exists(lake: Lake) -> bool:
-    return lake.replaced(fin.DISTRIBUTION).latest_version() is not None
-
-
 def refresh(spark: SparkSession, txn_landing: str, cust_landing: str, lake_root: str,
             strict: bool = True, max_files_per_trigger: int | None = None,
             csv: CsvLanding | None = None) -> RefreshResult:
@@ -283,16 +335,15 @@ def refresh(spark: SparkSession, txn_landing: str, cust_landing: str, lake_root:
 
     ``txn_landing`` and ``cust_landing`` are landing tables (folders of Parquet files describing
     CSV lines, or a single such file), or with ``csv`` folders of CSV files.
-    ``max_files_per_trigger`` caps the landing files per bronze micro-batch.  The type 1 and 2 tables are folded once per refresh with everything validated
-    since the last one, so each refresh rewrites them once.  A rerun with no new files changes no
-    table.
+    ``max_files_per_trigger`` caps the landing files per bronze micro-batch.  The type 1 and 2 tables
+    take up everything validated since the last refresh in one step, and only what that changes is
+    written.  A rerun with no new files changes no table, but makes good what a stopped one left undone.
     """
     lake = lake_for(spark, lake_root, *_landing_schemas(spark, txn_landing, cust_landing, csv))
     rows = run_bronze(lake, txn_landing, cust_landing, max_files_per_trigger, csv)
     rows.update(run_silver(lake, strict))
     rows.update(run_changes(lake))
-    if any(rows.values()) or not _gold_exists(lake):
-        run_gold(lake, strict)
+    run_gold(lake, strict)
     return RefreshResult(lake, strict, rows)
 
 

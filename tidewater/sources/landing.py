@@ -9,8 +9,12 @@ the expected set are kept aside so the rescue step can record them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import datetime as dt
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,12 +36,13 @@ def named_in_header(header_name: str, names: Column) -> Column:
     return F.coalesce(F.array_contains(names, F.lit(header_name)), F.lit(False))
 
 
-def bind_by_header(lines: DataFrame, columns: Mapping[str, str],
-                   extra_prefix: str = "_extra_") -> tuple[DataFrame, list[str]]:
+def bind_by_header(lines: DataFrame, columns: Mapping[str, str], extra_prefix: str = "_extra_",
+                   known: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
     """Bind the fields of each line to ``columns`` (output name to header name) through its header.
 
     Returns the bound lines, keeping the line columns, and the names of the extra columns found in
-    the table (renamed with ``extra_prefix``), each null unless the line's header names it.
+    the table (renamed with ``extra_prefix``), each null unless the line's header names it.  Extra
+    columns that are ``known`` are left out.
     """
     names = F.col("_header_names")
     bound_sources = {landing_column(h) for h in columns.values()}
@@ -47,7 +52,8 @@ def bind_by_header(lines: DataFrame, columns: Mapping[str, str],
         source = landing_column(header_name)
         value = F.col(source) if source in present else F.lit(None).cast("string")
         select.append(F.when(named_in_header(header_name, names), value).alias(out_name))
-    extras = sorted(c for c in lines.columns if c not in LINE_COLUMNS and c not in bound_sources)
+    extras = sorted(c for c in lines.columns if c not in LINE_COLUMNS and c not in bound_sources
+                    and c not in known)
     for extra in extras:
         in_header = named_in_header(extra, names) | named_in_header(extra.replace("_", " "), names)
         select.append(F.when(in_header, F.col(extra)).alias(extra_prefix + extra))
@@ -116,40 +122,61 @@ def write_csv_files(df: DataFrame, path: str, mode: str = "append",
     out.write.mode(mode).options(**csv_writer_options()).csv(path)
 
 
-def csv_line_schema(columns: Sequence[str]) -> StructType:
-    """The landing line schema of CSV files whose header lists ``columns``."""
-    fields = ", ".join(f"`{landing_column(c)}` string" for c in columns)
-    return StructType.fromDDL(f"file_path string, file_time timestamp, header string, line_no int, {fields}")
-
-
-def _as_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        F.lit(",".join(columns)).alias("header"),
-        F.lit(None).cast("int").alias("line_no"),
-        *[F.col(f"`{c}`").alias(landing_column(c)) for c in columns],
-    )
-
-
-def csv_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Landing lines from real CSV files whose headers all list ``columns`` in that order.
+# Landing lines of CSV files: the names in the file's header and the line's cells, in one order.
+CSV_LINE_SCHEMA = "file_path string, file_time timestamp, line_no int, names array<string>, cells array<string>"
+
+
+def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gives every line the header of its file.
+
+    Takes file_path, file_time and cells of whole files in order, each with its header as first line.
+    A cell without a name is called by its place, as ``_8``."""
+    path, names, line = None, None, 0
+    for batch in batches:
+        paths = batch.column(0)
+        changed = pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False) if len(paths) > 1 else np.zeros(0, bool)
+        edges = [0, *(np.flatnonzero(changed) + 1).tolist(), len(paths)]
+        for start, stop in zip(edges[:-1], edges[1:]):
+            if start == stop:
+                continue
+            if paths[start].as_py() != path:
+                path, line = paths[start].as_py(), 0
+                names = pa.array([[n if n is not None else f"_{i + 1}" for i, n in enumerate(batch.column(2)[start].as_py())]])
+                start += 1
+            lines = batch.slice(start, stop - start)
+            yield pa.RecordBatch.from_arrays(
+                [lines.column(0), lines.column(1), pa.array(np.arange(line + 1, line + 1 + len(lines), dtype=np.int32)),
+                 names.take(pa.array(np.zeros(len(lines), np.int64))), lines.column(2)],
+                names=["file_path", "file_time", "line_no", "names", "cells"])
+            line += len(lines)
+
+
+def stream_csv_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     load_time: dt.datetime | None = None, most_columns: int = 32) -> DataFrame:
+    """New CSV files of a landing folder as landing lines; each file is read once per checkpoint.
 
-    The file path and modification time stand in for ``file_path`` and ``file_time``.
+    Files may differ in their headers.  Spark reads a file from its start in one task, so the header,
+    which is the first line, is carried along to the lines behind it.  ``file_time`` is the file's
+    modification time, or ``load_time``.  A file with more than ``most_columns`` columns is an error.
     """
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    return _as_lines(read_csv_files(spark, path, schema), columns)
+    columns = [f"_c{i}" for i in range(most_columns)]
+    options = {**CSV_OPTIONS, **NEVER_WRITTEN, "header": "false", "maxColumns": str(most_columns), "recursiveFileLookup": "true"}
+    reader = spark.readStream.options(**options).schema(", ".join(f"{c} string" for c in columns))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    file_time = F.col("_metadata.file_modification_time") if load_time is None else F.lit(load_time)
+    rows = reader.csv(path).select(F.col("_metadata.file_path").alias("file_path"), file_time.cast("timestamp").alias("file_time"),
+                                   F.array(*columns).alias("cells"))
+    return rows.mapInArrow(_with_headers, CSV_LINE_SCHEMA)
 
 
-def stream_csv_lines(spark: SparkSession, path: str, columns: Sequence[str],
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """New CSV files of a landing folder as landing lines; each file is read once per checkpoint.
+def bind_cells(lines: DataFrame, columns: Mapping[str, str], known: Sequence[str] = ()) -> DataFrame:
+    """Bind the cells of CSV landing lines to ``columns`` (output name to header name).
 
-    The header must list ``columns`` in that order; a file whose header differs fails the batch
-    rather than binding its fields to the wrong columns.
+    ``extras`` gets the non-null cells of all other columns but the ``known`` ones, by name.
     """
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    reader = spark.readStream.options(**CSV_OPTIONS, **NEVER_WRITTEN).option("enforceSchema", "false").schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _as_lines(reader.csv(path), columns)
+    bound = [F.get("cells", (F.array_position("names", F.lit(h)) - 1).cast("int")).alias(c) for c, h in columns.items()]
+    expected = [*columns.values(), *known]
+    others = F.filter(F.arrays_zip(F.col("names").alias("name"), F.col("cells").alias("value")),
+                      lambda x: x["value"].isNotNull() & ~x["name"].isin(expected))
+    return lines.select("file_path", "file_time", "line_no", *bound, F.array_sort(others).alias("extras"))

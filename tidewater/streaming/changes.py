@@ -1,30 +1,25 @@
 """Applying change streams to keyed tables (type 1 and type 2) batch by batch.
 
-Each micro-batch is folded into the newest committed snapshot: only the keys the batch touches are
-recomputed, the rest of the table is carried over, and the result becomes the next snapshot.  The
-fold is order-independent (it keeps the greatest version per key and sequence value), so late
-changes, replayed batches and any grouping of input files give the same table.
+A keyed table is stored as the changes that each micro-batch made to it: rows that are new, and rows
+that it altered.  A batch therefore writes in proportion to its own rows, however large the table is.
+The rules are order-independent (the greatest row per key and sequence value stays), so late changes,
+replayed batches and any grouping of input files give the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from tidewater.operators import scd as scd_rules
-from tidewater.operators.scd import VALID_FROM, VALID_TO, fold_scd1, fold_scd2, scd1, scd2
+from tidewater.operators.scd import VALID_FROM, VALID_TO, null_safe_match, version_changes
 from tidewater.streaming.snapshots import SnapshotTable
 from tidewater.streaming.tables import start_batches
 
 
-# A batch is folded by broadcasting its keys only when the stored table has this many times its rows.
-SMALL_BATCH_RATIO = 10
-
-
 def scd_schema(change_schema: StructType, scd_type: int) -> StructType:
     if scd_type == 1:
         return change_schema
@@ -32,41 +27,95 @@ def scd_schema(change_schema: StructType, scd_type: int) -> StructType:
     return out.add(VALID_FROM, TimestampType()).add(VALID_TO, TimestampType())
 
 
-def apply_changes(stream: DataFrame, target: SnapshotTable, keys: Sequence[str], sequence_by: str,
-                  scd_type: int, checkpoint: str, name: str | None = None, interval: str | None = None,
-                  after_commit: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Fold a stream of change rows into ``target`` after every micro-batch; ``after_commit`` runs
+class KeyedTable:
+    """A type 1 or type 2 table, stored as a log of its changes."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], sequence_by: str,
+                 scd_type: int):
+        if scd_type not in (1, 2):
+            raise ValueError("scd_type must be 1 or 2")
+        self.schema, self.keys, self.sequence_by, self.scd_type = schema, list(keys), sequence_by, scd_type
+        logged = StructType(list(schema.fields)).add("before", StructType(list(schema.fields)))
+        self.log = SnapshotTable(spark, path, logged.add("change", StringType()).add("version", LongType()))
+
+    @property
+    def change_columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields if f.name not in (VALID_FROM, VALID_TO)]
+
+    def latest_version(self) -> int | None:
+        return self.log.latest_version()
+
+    def changes(self, after: int | None = None, commits: list[Row] | None = None) -> DataFrame:
+        """The changes of the versions behind ``after``, with ``version``, ``change`` and ``before``."""
+        commits = self.log.standing() if commits is None else commits
+        return self.log.read_commits([c for c in commits if after is None or c.version > after])
+
+    def read(self) -> DataFrame:
+        """The table as it stands: rows that were never altered, and the last form of the others."""
+        commits = self.log.standing()
+        rows, names = self.changes(commits=commits), self.schema.fieldNames()
+        if len(commits) < 2:
+            return rows.select(*names)
+        identity = self.keys + ([self.sequence_by] if self.scd_type == 2 else [])
+        altered = (rows.filter(F.col("change") != "insert").groupBy(*identity)
+                   .agg(F.max_by(F.struct(*names), "version").alias("_last")).select("_last.*"))
+        first = rows.filter(F.col("change") == "insert").select(*names)
+        gone = altered.select(*identity)
+        return first.join(gone, null_safe_match(first, gone, identity), "left_anti").unionByName(altered)
+
+    def apply(self, changes: DataFrame, source: str) -> bool:
+        """Commit what ``changes`` do to the table.
+
+        ``source`` names the changes: those that were committed before under the same name are not
+        applied again.  False when there was nothing to do."""
+        commits = self.log.commits()
+        if any(c.source == source for c in commits):
+            return False
+        changes = changes.select(*self.change_columns)
+        rows = changes.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col(self.sequence_by).isNull()).alias("unsequenced")).first()
+        if rows["unsequenced"]:
+            raise ValueError(f"change rows with a null {self.sequence_by} cannot be sequenced")
+        if not rows["all"]:
+            return False
+        version = commits[-1].version + 1 if commits else 0
+        altered = version_changes(self.read(), changes, self.keys, self.sequence_by, self.scd_type)
+        self.log.commit(altered.withColumn("version", F.lit(version).cast("bigint")), version, adds=True, source=source)
+        return True
+
+    def states(self) -> DataFrame:
+        """The committed states: version, the row_count of the table then, and whether a newer one is committed.
+
+        Every altered row was inserted before, so the rows of a state are all inserts up to it."""
+        commits = self.log.standing()
+        spark, newest = self.log.spark, commits[-1].version if commits else -1
+        inserted = self.changes(commits=commits).filter(F.col("change") == "insert").groupBy("version").count()
+        versions = spark.createDataFrame([(c.version,) for c in commits], "state long")
+        return (versions.join(inserted, F.col("version") <= F.col("state"), "left").groupBy("state")
+                .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"))
+                .select(F.col("state").alias("version"), "row_count", (F.col("state") < newest).alias("removable")))
+
+    def keep_newest_state(self) -> list[str]:
+        """Write the newest state as a whole, then remove what only older states needed.
+
+        The table reads the same before and after.  An interrupted removal is taken up by the next call.
+        Returns the removed folders."""
+        commits = self.log.standing()
+        if len(commits) > 1:
+            last = commits[-1]
+            whole = self.read().select("*", F.lit(None).cast(self.log.schema["before"].dataType).alias("before"),
+                                       F.lit("insert").alias("change"), F.lit(last.version).cast("bigint").alias("version"))
+            self.log.commit(whole, last.version, source=last.source)
+        return self.log.remove_superseded()
+
+
+def apply_changes(stream: DataFrame, target: KeyedTable, checkpoint: str, name: str | None = None,
+                  interval: str | None = None, after_commit: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Apply a stream of change rows to ``target`` after every micro-batch; ``after_commit`` runs
     with the batch id once a non-empty batch is committed."""
-    if scd_type not in (1, 2):
-        raise ValueError("scd_type must be 1 or 2")
-    change_columns = [f.name for f in target.schema.fields if f.name not in (VALID_FROM, VALID_TO)]
+    source = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        # The batch is a deterministic file scan, so it is read twice rather than cached: the
-        # counts read only the sequence column.
-        changes = batch.select(*change_columns)
-        counts = changes.agg(F.count(F.lit(1)).alias("rows"),
-                             F.count_if(F.col(sequence_by).isNull()).alias("unsequenced")).first()
-        if counts["unsequenced"]:
-            raise ValueError(f"change rows with a null {sequence_by} cannot be sequenced")
-        if not counts["rows"]:
-            return
-        base = target.read_committed(before=batch_id)
-        if base is None:
-            # Nothing stored yet: the table is the changes themselves.
-            result = scd1(changes, keys, sequence_by) if scd_type == 1 else scd2(changes, keys, sequence_by)
-        else:
-            # The batch's row count bounds its distinct keys.  Broadcasting them pays off when
-            # the batch is small next to the stored table (counted from Parquet footers).
-            rows = counts["rows"]
-            small = rows <= scd_rules.BROADCAST_KEY_LIMIT and rows * SMALL_BATCH_RATIO <= base.count()
-            changed_keys = rows if small else None
-            if scd_type == 1:
-                result = fold_scd1(base, changes, keys, sequence_by, changed_keys=changed_keys)
-            else:
-                result = fold_scd2(base, changes, keys, sequence_by, changed_keys=changed_keys)
-        target.commit(result, batch_id)
-        if after_commit is not None:
+        if target.apply(batch, f"{source}/{batch_id}") and after_commit is not None:
             after_commit(batch_id)
 
     return start_batches(stream, fold, checkpoint, name, interval)

@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True when a read failed because nothing is stored at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _trigger(writer, interval: str | None):
     """``availableNow`` (process what is there, then stop) or a processing-time interval."""
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
@@ -65,5 +70,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The committed rows of a streaming table, or an empty table when it has none yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if is_missing(error):
+            return spark.createDataFrame([], schema)
+        raise

@@ -26,7 +26,9 @@ from tidewater.operators.runs import latest_run_status as latest_runs, run_durat
 from tidewater.operators.scd import scd2
 from tidewater.plans import finance as fin
 from tidewater.plans.refresh import EXPECTATIONS, RefreshResult, refresh
+from tidewater.plans.erasure import erase_customers
 from tidewater.plans.replay import accept_columns
+from tidewater.plans.sources import CUSTOMER_HEADERS
 from tidewater.session import new_lake_root
 from tidewater.sources import database
 from tidewater.sources.partitioning import read_spread
@@ -283,6 +285,13 @@ def replay_quarantine(spark: SparkSession, source_dir: str, accepted: Mapping[st
     return result.long_table()
 
 
+def erase_customer(spark: SparkSession, source_dir: str, customer_id: str = "CUS7") -> DataFrame:
+    """Erase one customer from the landing lines and every stored table; returns the gold reports afterwards."""
+    lake = refreshed_flow(spark, source_dir, True).lake
+    result, _ = erase_customers(spark, source_table(source_dir, "txn_landing"), source_table(source_dir, "cust_landing"), lake.root, [customer_id])
+    return result.long_table()
+
+
 # Topic records -------------------------------------------------------------------------------
 
 def decode_transaction_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,7 +397,6 @@ def latest_run_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 CUSTOMER_SOURCE_SCHEMA = ("customer_id string, age_group string, city string, occupation string, gender string, "
                           "`marital status` string, avg_income int, updated_at timestamp")
-CUSTOMER_SOURCE_HEADERS = {"marital_status": "marital status"}
 
 
 def copy_customers(spark: SparkSession, source: DataFrame, params: DataFrame, root: str,
@@ -401,10 +409,10 @@ def copy_customers(spark: SparkSession, source: DataFrame, params: DataFrame, ro
     row = database.connection_row(params, "mysql", "finance")
     landing = database.landing_folder(root, row)
     if initial_mark is None:
-        database.copy_source(source, landing, CUSTOMER_SOURCE_HEADERS)
+        database.copy_source(source, landing, CUSTOMER_HEADERS)
     else:
         database.incremental_copy(spark, source, landing, f"{root}/{database.MARKS}", row, "customers",
-                                  initial_mark, CUSTOMER_SOURCE_HEADERS)
+                                  initial_mark, CUSTOMER_HEADERS)
     back = read_csv_files(spark, landing, CUSTOMER_SOURCE_SCHEMA)
     return back.withColumnRenamed("marital status", "marital_status")
 

@@ -251,8 +251,9 @@ def _count_query(lake: Lake, strict: bool, interval: str | None) -> StreamingQue
     counts = lake.constraint_counts()
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in {c.version for c in counts.commits()}:
-            counts.commit(constraint_totals(batch, strict).coalesce(1), batch_id, adds=True)
+        found = constraint_totals(batch, strict).collect()  # one row for each bronze table
+        if found and batch_id not in {c.version for c in counts.commits()}:
+            counts.commit(lake.spark.createDataFrame(found, counts.schema).coalesce(1), batch_id, adds=True)
 
     parts = [stream_table(lake.spark, lake.path(bronze), lake.schemas[bronze])
              .select(F.lit(silver).alias("table_name"), "customer_id", RESCUED) for bronze, silver in VALIDATED.items()]

@@ -52,6 +52,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Folders that this process made for its own runs.
+_own_folders: set[str] = set()
+
+
 def new_lake_root(spark: SparkSession, label: str = "lake") -> str:
     """A fresh, uniquely named folder below the shared folder for one run's tables."""
-    return f"{shared_folder(spark)}/tidewater/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/tidewater/{label}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder that ``new_lake_root`` named in this process; any other stays, with False."""
+    own = next((x for x in _own_folders if x == folder.rstrip("/")), None)
+    if own is None:
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(own)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _own_folders.discard(own)
+    return True

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidewater.operators.control import PARAMETER_COLUMNS, first_parameters_per_job
-from tidewater.sources.landing import write_csv_files
+from tidewater.sources.landing import read_csv_files, write_csv_files
+from tidewater.streaming.tables import is_missing, was_written
 
 MARKS = "_high_water_marks"
 MARK_SCHEMA = "source_name string, source_db_name string, table_name string, mark timestamp, copied_rows bigint"
@@ -69,8 +70,10 @@ def copy_source(source: DataFrame, landing: str, header_names: Mapping[str, str]
 def last_mark(spark: SparkSession, marks_path: str, source_name: str, source_db_name: str, table: str):
     try:
         marks = spark.read.parquet(marks_path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
     row = (marks.filter((F.col("source_name") == source_name) & (F.col("source_db_name") == source_db_name)
                         & (F.col("table_name") == table)).agg(F.max("mark").alias("m")).first())
     return None if row is None else row["m"]
@@ -87,15 +90,23 @@ def record_mark(spark: SparkSession, marks_path: str, source_name: str, source_d
 
 
 def incremental_copy(spark: SparkSession, source: DataFrame, landing: str, marks_path: str, row: Row,
-                     table: str, initial_mark: object, header_names: Mapping[str, str] | None = None,
-                     changed_at: str = "updated_at") -> DataFrame:
-    """Copy rows changed after the stored high-water mark (``initial_mark`` on the first run) and
-    store the new mark; a run without source changes copies nothing."""
+                     table: str, initial_mark: object | None = None, header_names: Mapping[str, str] | None = None,
+                     changed_at: str = "updated_at") -> None:
+    """Copy rows changed after the stored high-water mark and store the new mark.
+
+    The first run copies rows changed after ``initial_mark``, or all rows without one.  Each copy has a
+    folder named by the mark it goes on from: a run that was stopped before its mark was stored is not
+    copied again, and the mark comes from the written files.  A run without source changes copies nothing.
+    """
     mark = last_mark(spark, marks_path, row["source_name"], row["source_db_name"], table)
     since = mark if mark is not None else initial_mark
-    copied = copy_source(source, landing, header_names, since=since, changed_at=changed_at).persist()
-    try:
-        record_mark(spark, marks_path, row["source_name"], row["source_db_name"], table, copied, changed_at)
-        return copied
-    finally:
-        copied.unpersist()
+    part = f"{landing}/after-{'start' if since is None else format(since, '%Y%m%dT%H%M%S.%f')}"
+    if not was_written(spark, part):
+        rows = source if since is None else source.filter(F.col(changed_at) > F.lit(since))
+        if rows.isEmpty():
+            return
+        copy_source(rows, part, header_names)
+    renames = header_names or {}
+    names = [renames.get(c, c) for c in source.columns]
+    copied = read_csv_files(spark, part, source.toDF(*names).schema)
+    record_mark(spark, marks_path, row["source_name"], row["source_db_name"], table, copied, changed_at)

@@ -110,8 +110,8 @@ def csv_writer_options() -> dict[str, str]:
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files with a header written by this library, every value as written."""
-    return spark.read.options(**CSV_OPTIONS, **NEVER_WRITTEN).schema(schema).csv(path)
+    """Read CSV files with a header written by this library, every value as written, below ``path``."""
+    return spark.read.options(**CSV_OPTIONS, **NEVER_WRITTEN, recursiveFileLookup="true").schema(schema).csv(path)
 
 
 def write_csv_files(df: DataFrame, path: str, mode: str = "append",

@@ -19,6 +19,12 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+def was_written(spark: SparkSession, path: str) -> bool:
+    """True when a batch write to ``path`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _trigger(writer, interval: str | None):
     """``availableNow`` (process what is there, then stop) or a processing-time interval."""
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)

@@ -19,9 +19,10 @@ def test_columns_of_later_landing_files_are_seen(spark, scratch):
     assert set(landing_schema(spark, f"{scratch}/landing").names) == {"id", "currency"}
 
 
-@pytest.mark.parametrize(("text", "spend"), [("{'spend': 1}", None), ('{"spend": NaN}', None), ('\n\t{"spend": 5}', "5")])
+@pytest.mark.parametrize(("text", "spend"), [("{'spend': 1}", None), ('{"spend": NaN}', None), ('\n\t{"spend": 5}', "5"),
+                                             ('{"spend": 5}] junk', None), ('{"spend": 5} {"spend": 6}', None), ('{"spend": 5},{"spend": 6}] x', None)])
 def test_only_strict_json_is_decoded(spark, text, spend):
-    # Made-up messages, the first two deliberately malformed.
+    # Made-up messages, all but the third deliberately malformed.
     assert decode_messages(spark.createDataFrame([(text,)], "value string")).first()["spend"] == spend
 
 

@@ -37,6 +37,9 @@ COLUMNS = {
     "transaction_id_collisions": ["transaction_id", "customer_ids", "customer_count", "versions"],
     "customer_city_moves": ["customer_id", "moved_at", "from_city", "to_city"],
     "customer_income_changes": ["customer_id", "changed_at", "from_avg_income", "to_avg_income"],
+    "reassigned_city_spend": ["city_then", "city_now", "transactions", "customers", "total_spend"],
+    "replay_quarantine": LONG,
+    "erase_customer": LONG,
     "spend_by_payment_type": ["payment_type", "category", "transactions", "total_spend", "customers"],
     "refresh_strict": LONG,
     "refresh_lenient": LONG,

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import audit, history, reports
 from tidewater.operators.alerts import copy_failure_messages, status_messages
-from tidewater.operators.control import (LOG_COLUMNS, append_run_log as append_log, create_control_tables,
-                                         first_parameters_per_job as first_rows, put_parameters, run_log_rows)
+from tidewater.operators.control import (LOG_COLUMNS, LOG_SCHEMA, append_run_log as append_log, create_control_tables,
+                                         first_parameters_per_job as first_rows, put_parameters)
 from tidewater.operators.generate import generate_transactions as generate
 from tidewater.operators.inference import infer_column_types
 from tidewater.operators.messages import (MESSAGE_FIELDS, decode_messages, encode_messages,
@@ -352,13 +353,15 @@ def first_parameters_per_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_rows(read_source(spark, source_dir, "source_params"))
 
 
-def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append every run event to its environment's log table, creating missing tables; returns the
-    appended rows, not those of earlier runs."""
-    root = new_lake_root(spark, "log")
-    events = read_source(spark, source_dir, "run_events")
-    append_log(spark, events, root)
-    return run_log_rows(events).select(*LOG_COLUMNS)
+def append_run_log(spark: SparkSession, source_dir: str, env: str | None = None) -> DataFrame:
+    """Append every run event to its environment's log table, or all to that of ``env``, creating missing
+    tables; returns the appended rows as the tables hold them, not those of earlier runs."""
+    start = dt.datetime.now(dt.timezone.utc)
+    tables = append_log(spark, read_source(spark, source_dir, "run_events"), new_lake_root(spark, "log"), env)
+    if not tables:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    new = F.col("_metadata.file_modification_time") >= F.date_trunc("millisecond", F.lit(start))
+    return reduce(DataFrame.unionByName, [spark.table(t).filter(new).select(*LOG_COLUMNS) for t in tables])
 
 
 def _store(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

@@ -290,17 +290,18 @@ def expectation_metrics(lake: Lake, strict: bool) -> DataFrame:
     return counts.select(F.lit("strict" if strict else "lenient").alias("variant"), "*", kept.alias("output_rows"))
 
 
-def update_totals(lake: Lake) -> None:
-    """Bring the totals per customer and category up to date with the transaction versions.
+def update_totals(lake: Lake) -> SnapshotTable:
+    """Bring the totals per customer and category up to date with the transaction versions; returns them.
 
     Reads the changes since the totals' own version only, unless these are no longer stored apart."""
     fact, totals = lake.keyed(fin.FACT_SILVER), lake.totals()
     commits, done = fact.log.standing(), totals.latest_version()
     if not commits or done == commits[-1].version:
-        return
+        return totals
     anew = not commits[0].adds and (done is None or done < commits[0].version)
     changes = fact.changes(after=None if anew else done, commits=commits)
     totals.commit(reports.total_changes(changes), commits[-1].version, adds=not anew)
+    return totals
 
 
 def run_gold(lake: Lake, strict: bool) -> None:
@@ -308,14 +309,14 @@ def run_gold(lake: Lake, strict: bool) -> None:
 
     The four writes run concurrently, and each names the versions it was made from: after a stop in
     between, the next refresh makes them again."""
-    update_totals(lake)
-    versions = {"totals": lake.totals().latest_version(), "customers": lake.keyed(fin.DIM_SILVER).latest_version(),
+    totals, customers = update_totals(lake), lake.keyed(fin.DIM_SILVER)
+    versions = {"totals": totals.latest_version(), "customers": customers.latest_version(),
                 "counts": lake.constraint_counts().latest_version(), "released": lake.released_counts().latest_version()}
     source = ", ".join(f"{name} {version}" for name, version in versions.items())
     tables = {name: lake.replaced(name) for name in (*REPORT_NAMES, EXPECTATIONS)}
     if all(table.source() == source for table in tables.values()):
         return
-    joined = reports.with_customers(reports.standing_totals(lake.totals().read()), lake.keyed(fin.DIM_SILVER).read()).persist()
+    joined = reports.with_customers(reports.standing_totals(totals.read()), customers.read()).persist()
     outputs = {fin.TOTAL_SPEND: reports.total_spend(joined), fin.AVERAGE_SPEND: reports.average_spend(joined),
                fin.DISTRIBUTION: reports.customer_distribution(joined, distinct=not strict),
                EXPECTATIONS: expectation_metrics(lake, strict).coalesce(1)}

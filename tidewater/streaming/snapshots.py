@@ -25,21 +25,28 @@ _written: set[str] = set()
 
 
 class SnapshotTable:
+    """A table at ``path``.  An object reads the commit log once, and again after commits of its own."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._log: list[Row] | None = None
 
-    def commits(self, before: int | None = None) -> list[Row]:
-        """The last commit of every version before ``before``, oldest version first."""
+    def _entries(self) -> list[Row]:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/{COMMITS}").collect()
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/{COMMITS}").collect()
         except AnalysisException as error:
             if is_missing(error):
                 return []
             raise
-        last = {r.version: r for r in sorted(log, key=lambda r: r.committed_at)}
-        return [last[v] for v in sorted(last) if before is None or v < before]
+
+    def commits(self, before: int | None = None) -> list[Row]:
+        """The last commit of every version before ``before``, oldest version first."""
+        if self._log is None:
+            last = {r.version: r for r in sorted(self._entries(), key=lambda r: r.committed_at)}
+            self._log = [last[v] for v in sorted(last)]
+        return [c for c in self._log if before is None or c.version < before]
 
     def standing(self, before: int | None = None) -> list[Row]:
         """The commits that make up the table: its last whole version and what was added since."""
@@ -82,6 +89,7 @@ class SnapshotTable:
             F.current_timestamp().alias("committed_at"), F.lit(adds).alias("adds"),
             F.lit(source).cast("string").alias("source"))
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/{COMMITS}")
+        self._log = None
         return location
 
     def replace(self, df: DataFrame) -> str:

@@ -27,7 +27,9 @@ from tidewater.operators.runs import latest_run_status as latest_runs, run_durat
 from tidewater.operators.scd import scd2
 from tidewater.plans import finance as fin
 from tidewater.plans.refresh import EXPECTATIONS, RefreshResult, refresh
+from tidewater.plans.conformed import conform_reports
 from tidewater.plans.erasure import erase_customers
+from tidewater.plans.live import LiveSpend
 from tidewater.plans.replay import accept_columns
 from tidewater.plans.sources import CUSTOMER_HEADERS
 from tidewater.session import new_lake_root
@@ -293,6 +295,13 @@ def erase_customer(spark: SparkSession, source_dir: str, customer_id: str = "CUS
     return result.long_table()
 
 
+def conformed_gold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold reports with one spelling for values that differ only in case, outer blanks or id padding."""
+    result = refreshed_flow(spark, source_dir, True)
+    conform_reports(result.lake)
+    return result.long_table()
+
+
 # Topic records -------------------------------------------------------------------------------
 
 def decode_transaction_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,6 +348,13 @@ def consume_topic_to_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landing_messages(spark, landing)
 
 
+def live_spend_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions and total spend per hour and category, each transaction by its latest topic record."""
+    live = LiveSpend(spark, new_lake_root(spark, "live"))
+    live.start(records_from_table(stream_topic_table(spark, source_table(source_dir, "txn_messages")))).awaitTermination()
+    return live.read()
+
+
 # Control tables, run log and messages ----------------------------------------------------------
 
 def setup_control_tables(spark: SparkSession, source_dir: str) -> DataFrame:

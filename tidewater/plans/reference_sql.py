@@ -196,6 +196,33 @@ FROM s FULL OUTER JOIN l ON s.report = l.report AND s.group_1 IS NOT DISTINCT FR
                         AND s.group_2 IS NOT DISTINCT FROM l.group_2"""
 
 
+def _spelling(column: str, field: str) -> str:
+    return f"coalesce((SELECT any_value(spelling) FROM spellings s WHERE s.field = '{field}' AND s.value = r.{column}), {column}) AS {column}"
+
+
+def _conformed() -> str:
+    """The strict flow with its validated rows conformed before they are versioned."""
+    texts = {"txn": ["transaction_month", "category", "payment_type"],
+             "cust": ["age_group", "city", "occupation", "gender", "marital_status"]}
+    values = " UNION ALL ".join(f"SELECT '{t if c != 'customer_id' else 'id'}.{c}' AS field, {c} AS value FROM raw_{t}"
+                                for t, columns in texts.items() for c in ["customer_id", *columns])
+    tables = ",".join(f"""
+silver_{t} AS (SELECT {_spelling('customer_id', 'id.customer_id')}, {', '.join(_spelling(c, f'{t}.{c}') for c in columns)},
+  {'spend, transaction_id' if t == 'txn' else 'avg_income'}, load_time FROM raw_{t} r)""" for t, columns in texts.items())
+    raw = _silver_ctes(True).replace("silver_txn AS", "raw_txn AS").replace("silver_cust AS", "raw_cust AS")
+    return f"""WITH {BRONZE_TRANSACTIONS_CTE}, {BRONZE_CUSTOMERS_CTE}, {raw},
+counted AS (
+  SELECT field, value, COUNT(*) AS n, CASE WHEN field = 'id.customer_id'
+           THEN regexp_replace(lower(trim(value, ' ')), '^cus0*([0-9])', 'cus\\1') ELSE lower(trim(value, ' ')) END AS same
+  FROM ({values}) WHERE value IS NOT NULL GROUP BY field, value),
+spellings AS MATERIALIZED (
+  SELECT field, value, first_value(value) OVER (PARTITION BY field, same ORDER BY n DESC, value) AS spelling FROM counted),
+{tables}, {SCD_CTES}"""
+
+
+CONFORMED_GOLD_REPORTS_SQL = _conformed() + _long(COUNT_DISTRIBUTION_SELECT)
+
+
 def _metrics(strict: bool) -> str:
     flow = STRICT_FLOW if strict else LENIENT_FLOW
     variant = "strict" if strict else "lenient"
@@ -309,6 +336,7 @@ COPY_SOURCE_FULL_SQL = "SELECT * FROM cust_source"
 COPY_SOURCE_INCREMENTAL_SQL = "SELECT * FROM cust_source WHERE updated_at > TIMESTAMPTZ '2024-10-01 00:00:00+00'"
 
 BY_QUERY = {
+    "conformed_gold_reports": CONFORMED_GOLD_REPORTS_SQL,
     "bronze_transactions": BRONZE_TRANSACTIONS_SQL,
     "bronze_customers": BRONZE_CUSTOMERS_SQL,
     "quarantine_log": QUARANTINE_LOG_SQL,

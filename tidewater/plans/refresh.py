@@ -32,7 +32,7 @@ from tidewater.operators.rescue import RESCUED
 from tidewater.plans import finance as fin
 from tidewater.sources.landing import CSV_LINE_SCHEMA, landing_schema, stream_csv_lines, stream_landing
 from tidewater.sources.partitioning import spread, spread_partitions
-from tidewater.streaming.changes import KeyedTable, apply_changes, scd_schema
+from tidewater.streaming.changes import KeyedTable, apply_changes, follow, scd_schema
 from tidewater.streaming.snapshots import SnapshotTable
 from tidewater.streaming.tables import (await_all, read_table, rows_processed, start_append, start_batches,
                                         stream_table)
@@ -291,17 +291,8 @@ def expectation_metrics(lake: Lake, strict: bool) -> DataFrame:
 
 
 def update_totals(lake: Lake) -> SnapshotTable:
-    """Bring the totals per customer and category up to date with the transaction versions; returns them.
-
-    Reads the changes since the totals' own version only, unless these are no longer stored apart."""
-    fact, totals = lake.keyed(fin.FACT_SILVER), lake.totals()
-    commits, done = fact.log.standing(), totals.latest_version()
-    if not commits or done == commits[-1].version:
-        return totals
-    anew = not commits[0].adds and (done is None or done < commits[0].version)
-    changes = fact.changes(after=None if anew else done, commits=commits)
-    totals.commit(reports.total_changes(changes), commits[-1].version, adds=not anew)
-    return totals
+    """Bring the totals per customer and category up to date with the transaction versions; returns them."""
+    return follow(lake.keyed(fin.FACT_SILVER), lake.totals(), reports.total_changes)
 
 
 def run_gold(lake: Lake, strict: bool) -> None:

@@ -15,8 +15,9 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 LINE_COLUMNS = ("file_path", "file_time", "header", "line_no")
@@ -159,23 +160,38 @@ def stream_csv_lines(spark: SparkSession, path: str, max_files_per_trigger: int
     which is the first line, is carried along to the lines behind it.  ``file_time`` is the file's
     modification time, or ``load_time``.  A file with more than ``most_columns`` columns is an error.
     """
-    columns = [f"_c{i}" for i in range(most_columns)]
-    options = {**CSV_OPTIONS, **NEVER_WRITTEN, "header": "false", "maxColumns": str(most_columns), "recursiveFileLookup": "true"}
-    reader = spark.readStream.options(**options).schema(", ".join(f"{c} string" for c in columns))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _csv_lines(reader, path, load_time, most_columns)
+
+
+def read_csv_lines(spark: SparkSession, path: str, load_time: dt.datetime | None = None, most_columns: int = 32) -> DataFrame:
+    """The CSV files now in a landing folder as landing lines, as ``stream_csv_lines`` gives them."""
+    return _csv_lines(spark.read, path, load_time, most_columns)
+
+
+def _csv_lines(reader: DataFrameReader | DataStreamReader, path: str, load_time: dt.datetime | None, most_columns: int) -> DataFrame:
+    columns = [f"_c{i}" for i in range(most_columns)]
+    options = {**CSV_OPTIONS, **NEVER_WRITTEN, "header": "false", "maxColumns": str(most_columns), "recursiveFileLookup": "true"}
+    reader = reader.options(**options).schema(", ".join(f"{c} string" for c in columns))
     file_time = F.col("_metadata.file_modification_time") if load_time is None else F.lit(load_time)
     rows = reader.csv(path).select(F.col("_metadata.file_path").alias("file_path"), file_time.cast("timestamp").alias("file_time"),
                                    F.array(*columns).alias("cells"))
     return rows.mapInArrow(_with_headers, CSV_LINE_SCHEMA)
 
 
+def cell(header_name: str) -> Column:
+    """The text of a CSV landing line under a name of its header."""
+    return F.get("cells", (F.array_position("names", F.lit(header_name)) - 1).cast("int"))
+
+
 def bind_cells(lines: DataFrame, columns: Mapping[str, str], known: Sequence[str] = ()) -> DataFrame:
     """Bind the cells of CSV landing lines to ``columns`` (output name to header name).
 
     ``extras`` gets the non-null cells of all other columns but the ``known`` ones, by name.
     """
-    bound = [F.get("cells", (F.array_position("names", F.lit(h)) - 1).cast("int")).alias(c) for c, h in columns.items()]
+    bound = [cell(h).alias(c) for c, h in columns.items()]
     expected = [*columns.values(), *known]
     others = F.filter(F.arrays_zip(F.col("names").alias("name"), F.col("cells").alias("value")),
                       lambda x: x["value"].isNotNull() & ~x["name"].isin(expected))

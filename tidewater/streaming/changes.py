@@ -108,6 +108,20 @@ class KeyedTable:
         return self.log.remove_superseded()
 
 
+def follow(table: KeyedTable, totals: SnapshotTable, summarise: Callable[[DataFrame], DataFrame]) -> SnapshotTable:
+    """Bring stored totals up to date with a keyed table; returns them.
+
+    ``summarise`` turns changes of the table into rows that are added to the totals.  Only changes since the
+    totals' own version are read, unless these are no longer stored apart."""
+    commits, done = table.log.standing(), totals.latest_version()
+    if not commits or done == commits[-1].version:
+        return totals
+    anew = not commits[0].adds and (done is None or done < commits[0].version)
+    changes = table.changes(after=None if anew else done, commits=commits)
+    totals.commit(summarise(changes), commits[-1].version, adds=not anew)
+    return totals
+
+
 def apply_changes(stream: DataFrame, target: KeyedTable, checkpoint: str, name: str | None = None,
                   interval: str | None = None, after_commit: Callable[[int], None] | None = None) -> StreamingQuery:
     """Apply a stream of change rows to ``target`` after every micro-batch; ``after_commit`` runs

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,15 +24,17 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A token that may hold a secret: twelve or more characters in a row, a digit among them.
-_DENSE = re.compile(r"[A-Za-z0-9+/_.=-]*[0-9][A-Za-z0-9+/_.=-]*", re.ASCII)
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+|[^\sA-Za-z0-9+/_.=-]", re.ASCII)
-_MARGIN = 60
+_TOKEN = re.compile(r"[\w+/-]+|[^\s\w]")
+#: Words that announce a secret in made-up examples.
+_CUES = ("password", "passwd", "pwd", "pass", "passphrase", "passcode", "pin", "secret", "token", "key", "apikey", "credential",
+         "credentials", "login", "auth")
+_AROUND = 8  # tokens decoded on either side of a likely secret
+_WINDOW = 24  # tokens of a training window
+_REMEMBERED = 500_000  # distinct tokens whose scores a task keeps
 _SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                       T.StructField("stop", T.IntegerType())])
 _RESULT = T.StructType([T.StructField("secrets", T.ArrayType(_SPAN))])
 _TAGS = 3  # outside, begin, inside
-_FEATURES = 1 << 12
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -45,137 +50,206 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _shape(token: str) -> str:
     """Character classes in order, repeated ones once, with the length in steps."""
-    classes = re.sub(r"(.)\1+", r"\1", re.sub(r"[^a-zA-Z0-9]", "-", re.sub(r"[0-9]", "9", re.sub(
-        r"[a-z]", "a", re.sub(r"[A-Z]", "A", token)))))
-    return f"{classes if len(classes) < 5 else 'mixed'}{min(len(token) // 6, 6)}"
+    kinds = re.sub(r"(.)\1+", r"\1", "".join(
+        "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c if len(token) == 1 else "-" for c in token[:40]))
+    return f"{kinds if len(kinds) < 6 else 'mixed'}{min(len(token) // 6, 4)}"
 
 
-def _features(tokens: list[str], dense: bool) -> list[list[int]]:
-    """Numbers of each token's features: its shape, the words next to it and whether the text is dense in digits."""
-    shapes = [_shape(t) for t in tokens]
-    words = ["", "", *(t.lower() if len(t) < 12 else "#" for t in tokens), ""]
-    out = []
-    for i, shape in enumerate(shapes):
-        names = (f"s{shape}", f"p{words[i + 1]}", f"q{words[i]}", f"n{words[i + 3]}", f"d{dense}{shape[:1]}",
-                 f"w{words[i + 2]}")
-        out.append([_number(x) for x in names])
-    return out
+def _names(token: str) -> list[str]:
+    """Features that a token gives to itself, then to the first, second and third token behind it and to the one before it."""
+    word = token.lower() if len(token) < 16 else "#"
+    return [f"s{_shape(token)}", *(f"{place}{word}" for place in "123n")]
+
+
+class _Scores(dict):
+    """Numbers of the tokens met so far; row n of ``parts`` has what token n adds to its own and its neighbours' scores."""
+
+    def __init__(self, tagger: SecretTagger):
+        super().__init__()
+        self.tagger, self.parts, self.digits = tagger, np.zeros((1 << 12, 5, 2), np.float32), np.zeros(1 << 12, bool)
+
+    def __missing__(self, token: str) -> int:
+        number = len(self)
+        if number == len(self.parts):
+            self.parts, self.digits = (np.concatenate([x, np.zeros_like(x)]) for x in (self.parts, self.digits))
+        self.parts[number] = [self.tagger.weights.get(name, (0.0, 0.0)) for name in _names(token)]
+        self.digits[number] = any(c.isdigit() for c in token)
+        self[token] = number
+        return number
 
+    def of(self, tokens: list[str]) -> np.ndarray:
+        """How much better begin and inside fit each token than outside does."""
+        if len(self) > _REMEMBERED:
+            self.clear()
+        numbers = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        parts = self.parts.take(numbers, axis=0)
+        scores = parts[:, 0] + np.float32(self.tagger.weights[_file_feature(self.digits.take(numbers))])
+        for back in (1, 2, 3):
+            scores[back:] += parts[:-back, back]
+        scores[:-1] += parts[1:, 4]
+        return scores
 
-def _number(name: str) -> int:
-    value = 5381
-    for c in name.encode():
-        value = (value * 33 + c) & 0xFFFFFFFF
-    return (value ^ value >> 15) % _FEATURES
+
+def _file_feature(digits: np.ndarray) -> str:
+    """Whether more than a tenth of a text's tokens have digits."""
+    return f"f{int(digits.mean() > 0.1)}"
 
 
 @dataclass(frozen=True)
 class SecretTagger:
-    """Weights of a linear-chain conditional random field: feature by tag, and tag by next tag."""
+    """A linear-chain conditional random field: weights of begin and inside by feature, and of each tag behind another.
+
+    Outside has weight 0 everywhere."""
 
-    emission: np.ndarray
+    weights: dict[str, tuple[float, float]]
     transition: np.ndarray
 
-    def tags(self, features: list[list[int]]) -> list[int]:
-        """The most probable tags, by Viterbi's algorithm."""
-        scores = self.emission[np.array(features)].sum(axis=1).tolist()
+    def tags(self, scores: np.ndarray) -> list[int]:
+        """The most probable tags of tokens between outside ones, by Viterbi's algorithm."""
         step = self.transition.tolist()
-        best, back = scores[0][:], []
-        best[2] = -1e9  # nothing to go on from
-        for score in scores[1:]:
+        best, back = [0.0, -1e9, -1e9], []
+        for begin, inside in scores.tolist():
             froms = [max(range(_TAGS), key=lambda a, b=b: best[a] + step[a][b]) for b in range(_TAGS)]
-            best = [best[a] + step[a][b] + score[b] for b, a in enumerate(froms)]
+            best = [best[a] + step[a][b] + s for b, (a, s) in enumerate(zip(froms, (0.0, begin, inside)))]
             back.append(froms)
-        tag = max(range(_TAGS), key=lambda b: best[b])
-        path = [tag]
+        tag = max(range(_TAGS), key=lambda b: best[b] + step[b][0])
+        path = []
         for froms in reversed(back):
-            tag = froms[tag]
             path.append(tag)
+            tag = froms[tag]
         return path[::-1]
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def spans(self, text: str, known: _Scores) -> list[tuple[str, int, int]]:
         """Stretches tagged as secrets.
 
-        Only the surroundings of long tokens with a digit are tagged; everywhere else the tags are outside.
-        """
-        found = []
-        for start, stop, dense in _neighbourhoods(text):
-            tokens = list(_TOKEN.finditer(text, start, stop))
-            for match, tag in zip(tokens, self.tags(_features([m[0] for m in tokens], dense))):
-                if tag == 1 or tag == 2 and not found:
-                    found.append(("tagged", *match.span()))
+        Every token is scored.  Tags are then decoded in windows around those that could gain by not being
+        outside; windows that overlap are one."""
+        tokens = _TOKEN.findall(text)
+        if not tokens or not self.weights:
+            return []
+        scores = known.of(tokens)
+        gain = 2 * max(0.0, float((self.transition - self.transition[0, 0]).max()))
+        hopeful = np.flatnonzero(scores.max(axis=1) + gain > 0)
+        if not len(hopeful):
+            return []
+        places = [m.span() for m in _TOKEN.finditer(text)]
+        found, breaks = [], np.flatnonzero(np.diff(hopeful) > 2 * _AROUND) + 1
+        for group in np.split(hopeful, breaks):
+            start = max(0, int(group[0]) - _AROUND)
+            for i, tag in enumerate(self.tags(scores[start:int(group[-1]) + _AROUND + 1]), start):
+                if tag == 1:
+                    found.append(("tagged", *places[i]))
                 elif tag == 2:
-                    found[-1] = ("tagged", found[-1][1], match.end())
+                    found[-1] = ("tagged", found[-1][1], places[i][1])
         return found
 
 
-def _neighbourhoods(text: str) -> list[tuple[int, int, bool]]:
-    """Disjoint stretches around long tokens with a digit, and whether the text has many of these."""
-    long = [m.span() for m in _DENSE.finditer(text) if m.end() - m.start() >= 12]
-    out: list[tuple[int, int, bool]] = []
-    dense = len(long) * 200 > len(text)
-    for a, b in long:
-        start, stop = max(0, a - _MARGIN), min(len(text), b + _MARGIN)
-        while start and not text[start - 1].isspace():
-            start -= 1
-        while stop < len(text) and not text[stop].isspace():
-            stop += 1
-        if out and start <= out[-1][1]:
-            start = out.pop()[0]
-        out.append((start, stop, dense))
+def _made_up_value(rng: random.Random, words: list[str]) -> str:
+    """An invented secret: a word with digits, words joined by hyphens, or random characters."""
+    word = rng.choice(words)
+    kind = rng.randrange(4)
+    if kind == 0:
+        return f"{rng.choice([word, word.capitalize()])}{rng.randrange(10 ** rng.randint(1, 4))}"
+    if kind == 1:
+        return "-".join(rng.choice(words) for _ in range(rng.randint(3, 5)))
+    letters = string.ascii_letters + string.digits if kind == 2 else string.ascii_lowercase + string.digits
+    return "".join(rng.choice(letters) for _ in range(rng.randint(8, 40)))
+
+
+def _insertion(rng: random.Random, words: list[str]) -> list[tuple[str, bool]]:
+    """Parts of a phrase to put into ordinary text, each with whether it is secret; half of the phrases hold none."""
+    cue, link = rng.choice(_CUES), rng.choice([[":"], ["="], ["is"], [":", '"'], ["=", '"'], ["=", "'"], []])
+    kind = rng.randrange(8)
+    if kind < 3:
+        value = (_made_up_value(rng, words), True)
+    elif kind == 3:  # no keyword: only long random values are secret by themselves
+        return [("".join(rng.choice(string.ascii_letters + string.digits) for _ in range(rng.randint(24, 44))), True)]
+    elif kind < 6:  # a keyword in ordinary use
+        value = (rng.choice(words), False)
+    else:  # the look of a short secret in ordinary use
+        return [(rng.choice([f"{rng.choice(words)}{rng.randrange(100)}", "-".join(rng.choice(words) for _ in range(rng.randint(2, 4)))]), False)]
+    return [(cue, False), *((x, False) for x in link), value, *((x, False) for x in link if x in "\"'")]
+
+
+def _windows(text: str, rng: random.Random) -> list[tuple[list[str], list[int], str]]:
+    """Training windows of a text: tokens, their tags and the text's own feature."""
+    known = [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6] + [(a, b) for k, a, b in pattern_spans(text) if k != "assign"]
+    marked = [(m[0], any(a <= m.start() < b for a, b in known)) for m in _TOKEN.finditer(text)]
+    words = [t for t, _ in marked if t.isalpha() and 3 <= len(t) <= 9] or ["word"]
+    digits = np.array([any(c.isdigit() for c in t) for t, _ in marked] or [False])
+    out = []
+    for start in range(0, len(marked), _WINDOW):
+        part = marked[start:start + _WINDOW]
+        # Tokens that look secret but match no pattern are no counterexamples.
+        part = [x for x in part if x[1] or not (len(x[0]) >= 16 and re.search("[0-9]", x[0]) and re.search("[A-Za-z]", x[0]))]
+        if rng.random() < 0.8:
+            at = rng.randrange(len(part) + 1)
+            part[at:at] = [(t, secret) for piece, secret in _insertion(rng, words) for t in _TOKEN.findall(piece)]
+        part = (part + [("", False)] * _WINDOW)[:_WINDOW]
+        tags = [0 if not s else 2 if i and part[i - 1][1] else 1 for i, (_, s) in enumerate(part)]
+        out.append(([t for t, _ in part], tags, _file_feature(digits)))
     return out
 
 
-def _expected(emission: np.ndarray, transition: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of each token's tag and of each pair of tags, by forward and backward sums."""
-    scores = emission[features].sum(axis=1)
-    scores[0, 2] = -30
-    n = len(scores)
-    ahead, behind = np.zeros((n, _TAGS)), np.zeros((n, _TAGS))
-    ahead[0] = scores[0]
-    for i in range(1, n):
-        ahead[i] = np.logaddexp.reduce(ahead[i - 1][:, None] + transition, axis=0) + scores[i]
-    for i in range(n - 2, -1, -1):
-        behind[i] = np.logaddexp.reduce(transition + (scores[i + 1] + behind[i + 1])[None], axis=1)
-    total = np.logaddexp.reduce(ahead[-1])
-    pairs = np.exp(ahead[:-1, :, None] + transition + (scores[1:] + behind[1:])[:, None] - total).sum(axis=0)
-    return np.exp(ahead + behind - total), pairs
-
-
-def fit_tagger(docs: DataFrame, texts: int = 400, rounds: int = 12) -> SecretTagger:
-    """A tagger learnt from about texts documents in which the fixed patterns find secrets, and as many without.
-
-    The values that the patterns find serve as examples, the tokens around them as counterexamples; so
-    the tagger also knows secrets by their surroundings and shape where no pattern fits.  Without any
-    example nothing is tagged.
+def _learn(features: np.ndarray, tags: np.ndarray, size: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights that make the tags of all windows most probable, by forward and backward sums and adaptive steps."""
+    weights, step = np.zeros((size, _TAGS)), np.zeros((_TAGS, _TAGS))
+    squares = [np.full_like(weights, 1e-2), np.full_like(step, 1e-2)]
+    never = np.zeros_like(step)
+    never[0, 2] = -30  # no inside without a begin
+    gold, n, length = np.eye(_TAGS)[tags], *tags.shape
+    seen = np.einsum("nia,nib->ab", gold[:, :-1], gold[:, 1:])
+    for _ in range(rounds):
+        scores, transition = weights[features].sum(axis=2), step + never
+        ahead, behind = np.zeros((length, n, _TAGS)), np.zeros((length, n, _TAGS))
+        ahead[0] = scores[:, 0] + transition[0]
+        for i in range(1, length):
+            ahead[i] = np.logaddexp.reduce(ahead[i - 1][:, :, None] + transition, axis=1) + scores[:, i]
+        for i in range(length - 2, -1, -1):
+            behind[i] = np.logaddexp.reduce(transition + (scores[:, i + 1] + behind[i + 1])[:, None, :], axis=2)
+        total = np.logaddexp.reduce(ahead[-1], axis=1)
+        gap = gold - np.exp(ahead + behind - total[:, None]).transpose(1, 0, 2)
+        pairs = sum(np.exp(ahead[i][:, :, None] + transition + (scores[:, i + 1] + behind[i + 1])[:, None, :] - total[:, None, None]).sum(axis=0)
+                    for i in range(length - 1))
+        flat = features.reshape(-1)
+        slopes = [np.stack([np.bincount(flat, np.repeat(gap[:, :, t].reshape(-1), features.shape[2]), size) for t in range(_TAGS)], axis=1)
+                  - 0.02 * weights, seen - pairs - 0.02 * step]
+        for value, slope, square in zip((weights, step), slopes, squares):
+            slope[..., 0] *= value is step  # outside keeps weight 0
+            square += slope ** 2
+            value += 0.5 * slope / np.sqrt(square)
+        weights[0] = 0
+    return weights, step + never
+
+
+def fit_tagger(docs: DataFrame, texts: int = 800, characters: int = 1000, rounds: int = 40) -> SecretTagger:
+    """A tagger learnt from pieces of about ``texts`` documents, each of at most ``characters``.
+
+    What the fixed patterns find there serves as examples.  More are made by putting invented secrets into the
+    texts, with other keywords or none, and as many harmless phrases that look alike; so the tagger knows secrets
+    by shape and surroundings where no pattern fits.  Without any text nothing is tagged.
     """
-    likely = F.col("text").rlike("(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null") \
-        .where(F.col("text").rlike("[A-Za-z0-9+/_.=-]{12}")).select("doc_id", "text", likely.cast("int").alias("likely"))
-    examples = []
-    for row in sorted(rows_per_label(rows, "likely", "doc_id", texts).select("text").collect()):
-        known = pattern_spans(row.text)
-        values = [(m.start(2), m.end(2)) for m in _ASSIGN.finditer(row.text) if len(m[2]) >= 6] \
-            + [(a, b) for kind, a, b in known if kind != "assign"]
-        for start, stop, dense in _neighbourhoods(row.text):
-            tokens = list(_TOKEN.finditer(row.text, start, stop))
-            gold = [int(any(a <= m.start() < b for a, b in values)) for m in tokens]
-            tags = np.array([g * (2 if i and gold[i - 1] else 1) for i, g in enumerate(gold)])
-            examples.append((np.array(_features([m[0] for m in tokens], dense)), tags))
-    emission, transition = np.zeros((_FEATURES, _TAGS)), np.zeros((_TAGS, _TAGS))
-    emission[:, 0] = 1e-3  # outside, where nothing is known
-    transition[0, 2] = -30  # no inside without a begin
-    for turn in range(rounds if any(t.any() for _, t in examples) else 0):
-        rate = 0.3 / (1 + turn)
-        for features, tags in examples:
-            single, pairs = _expected(emission, transition, features)
-            gap = np.eye(_TAGS)[tags] - single
-            np.add.at(emission, features, rate * gap[:, None, :])
-            seen = np.zeros((_TAGS, _TAGS))
-            np.add.at(seen, (tags[:-1], tags[1:]), 1)
-            transition += rate * (seen - pairs)
-            transition[0, 2] = -30
-    return SecretTagger(emission, transition)
+    size = F.greatest(F.length("text") - characters, F.lit(0)) + 1
+    piece = F.substr(F.col("text"), (F.pmod(F.xxhash64("doc_id"), size) + 1).cast("int"), F.lit(characters))
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null").withColumn("any", F.lit(1))
+    rng = random.Random(0)
+    pieces = sorted(r.piece for r in rows_per_label(rows, "any", "doc_id", texts).select(piece.alias("piece")).collect())
+    windows = [w for text in pieces for w in _windows(text, rng)]
+    if not windows:
+        return SecretTagger({}, np.zeros((_TAGS, _TAGS)))
+    per_token = {t: _names(t) for tokens, _, _ in windows for t in tokens if t}
+    common = Counter(name for tokens, _, _ in windows for t in tokens if t for name in per_token[t])
+    number = {name: i for i, name in enumerate(sorted(n for n, seen in common.items() if seen >= 5), 1)}
+    number |= {"f0": len(number) + 1, "f1": len(number) + 2}
+    features = np.zeros((len(windows), _WINDOW, 6), np.int64)
+    for w, (tokens, _, file) in enumerate(windows):
+        for i, token in enumerate(tokens):
+            features[w, i, 5] = number[file]
+            for k, (name, at) in enumerate(zip(per_token.get(token, []), (i, i + 1, i + 2, i + 3, i - 1))):
+                if 0 <= at < _WINDOW:
+                    features[w, at, k] = number.get(name, 0)
+    weights, transition = _learn(features, np.array([t for _, t, _ in windows]), len(number) + 1, rounds)
+    return SecretTagger({name: (float(weights[i, 1]), float(weights[i, 2])) for name, i in number.items()}, transition)
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
@@ -186,9 +260,11 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     count as empty.  A column named secrets is replaced.
     """
     def compute() -> Callable[[pa.Array], list[pa.Array]]:
+        known = _Scores(tagger)
+
         def spans(text: str) -> list[dict[str, object]]:
             found = pattern_spans(text)
-            found += [x for x in tagger.spans(text) if not any(x[1] < b and a < x[2] for _, a, b in found)]
+            found += [x for x in tagger.spans(text, known) if not any(x[1] < b and a < x[2] for _, a, b in found)]
             found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
             return [{"kind": k, "start": a, "stop": b} for k, a, b in found]
 

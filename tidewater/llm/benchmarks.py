@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.frames import lists, stored, with_text_results
+from tidewater.llm.frames import lists, other_columns, stored, with_text_results
 from tidewater.llm.words import ALPHANUMERIC, slices, words
 
 #: Item words in one automaton; it is sent to every task and takes about 1 KB for each of them.
@@ -165,7 +165,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, width: int = 10,
         spans = F.array_sort(F.concat(F.arrays_zip(F.col("_from").alias("a"), F.col("_to").alias("b")),
                                       F.arrays_zip(F.col("hit_from").alias("a"), F.col("hit_to").alias("b"))))
         found = more.withColumn("_spans", _united(spans)).select(
-            *(f"`{c}`" for c in docs.columns if c not in _OVERLAPS.names), "n_words",
+            *(f"`{c}`" for c in other_columns(docs, _OVERLAPS.names)), "n_words",
             F.col("_spans.a").alias("hit_from"), F.col("_spans.b").alias("hit_to"),
             F.array_sort(F.array_union("_ids", "item_ids")).alias("item_ids"))
     return found

@@ -7,6 +7,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +26,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """Ids and unit vectors of the rows that can link: one for each id, of the usual length."""
+    """Ids and unit vectors of the rows that can link, one for each id."""
     usable = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("v")) \
         .where("id is not null and v is not null and size(v) > 0") \
         .where(~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("v", lambda x: x != 0))
-    usual = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     largest = F.array_max(F.transform("v", F.abs))
-    scaled = usable.where(F.size("v") == (usual.n if usual else 0)).dropDuplicates(["id"]) \
-        .select("id", F.transform("v", lambda x: x / largest).alias("v"))
+    scaled = usable.dropDuplicates(["id"]).select("id", F.transform("v", lambda x: x / largest).alias("v"))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     return scaled.select("id", F.transform("v", lambda x: x / length).alias("v"))
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows of each length of the vectors v, and these as a matrix."""
+    lengths = pc.list_value_length(batch.column("v"))
+    for n in pc.unique(lengths):
+        rows = batch.filter(pc.equal(lengths, n))
+        yield rows, _matrix(rows.column("v"))
+
+
 def _first_reached(linked: np.ndarray) -> np.ndarray:
     """For each row the first one that links reach."""
     low = np.arange(len(linked))
@@ -93,17 +100,19 @@ def _best(graph: DataFrame, least: float) -> DataFrame:
 
 
 def _first_graph(points: DataFrame, total: int, least: float) -> DataFrame:
-    """Neighbours within the parts into which random hyperplanes split the vectors, for several sets of planes."""
+    """Neighbours within the parts into which random hyperplanes split the vectors, for several sets of planes.
+
+    Vectors of different lengths are in different parts, and so they never meet later either.
+    """
     depth = max(1, int(np.log2(max(total, 1) / (_BLOCK / 4))) if total > _BLOCK else 1)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                data = _matrix(batch.column("v"))
+            for rows, data in _by_length(batch):
                 planes = np.random.default_rng(7).standard_normal((data.shape[1], SPLITS * (depth + 1)))
                 for k, sides in enumerate(np.split(data @ planes, SPLITS, axis=1)):
-                    place = (sides[:, :depth] > 0) @ (1 << np.arange(depth)) * SPLITS + k
-                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sides[:, depth]), *batch.columns],
+                    place = (sides[:, :depth] > 0) @ (1 << np.arange(depth)) * SPLITS + k + (data.shape[1] << 40)
+                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sides[:, depth]), *rows.columns],
                                                      names=["place", "along", "id", "v"])
 
     return _best(_compared(points.mapInArrow(split, "place long, along double, id long, v array<double>"), least), least)
@@ -160,9 +169,9 @@ def near_copy_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     all members of a component are compared.  A pair is missed only where neither way brings it or its
     component together; exact_links tells how many are.
 
-    Returns vec_id, n_links, component_id and kept, one row per row of vectors.  Null or zero vectors, ones
-    with null or non-finite components or of another length than most, and rows without an id link with
-    nothing.  Rows with one id count as one vector.  Other columns are ignored.
+    Returns vec_id, n_links, component_id and kept, one row per row of vectors.  Vectors of
+    different lengths never link.  Null or zero vectors, ones with null or non-finite components, and rows
+    without an id link with nothing.  Rows with one id count as one vector.  Other columns are ignored.
     """
     every = stored(_unit_vectors(vectors), "points")
     points, firsts = _without_copies(every)
@@ -193,14 +202,16 @@ def exact_links(vectors: DataFrame, ids: list[int], least: float = 0.95) -> Data
     for are sent to every task, so they should be some thousands at most; ones that cannot link are left out.
     """
     points = stored(_unit_vectors(vectors), "points")
-    asked = points.where(F.col("id").isin(ids)).toArrow().combine_chunks()
-    own = asked.column("id").to_numpy()
-    data = np.array(asked.column("v").to_pylist(), float).reshape(len(own), -1)
+    asked = points.where(F.col("id").isin(ids)).select("id", "v").toArrow().combine_chunks()
+    asked_by_length = {data.shape[1]: (rows.column("id").to_numpy(), data)
+                       for batch in asked.to_batches() for rows, data in _by_length(batch)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and len(own):
-                linked = (data @ _matrix(batch.column("v")).T >= least) & (own[:, None] != batch.column("id").to_numpy()[None])
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(linked.sum(axis=1))], names=["vec_id", "n_links"])
+            for rows, others in _by_length(batch):
+                if others.shape[1] in asked_by_length:
+                    own, data = asked_by_length[others.shape[1]]
+                    linked = (data @ others.T >= least) & (own[:, None] != rows.column("id").to_numpy()[None])
+                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(linked.sum(axis=1))], names=["vec_id", "n_links"])
 
     return points.select("id", "v").mapInArrow(run, "vec_id long, n_links long").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))

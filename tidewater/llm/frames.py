@@ -23,14 +23,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def other_columns(df: DataFrame, replaced: list[str]) -> list[str]:
+    """Names of the columns of df without those replaced; like Spark, whatever the case of their letters."""
+    gone = {n.lower() for n in replaced}
+    return [c for c in df.columns if c.lower() not in gone]
+
+
 def with_text_results(df: DataFrame, text: str, added: T.StructType,
                       compute: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
     """All columns of df and those of added, which compute makes from the text column batch by batch.
 
     compute runs once in each task and returns the function for the batches, so it may prepare
-    lookup tables there.  An existing column with the name of an added one is replaced.
+    lookup tables there.  An existing column with the name of an added one is replaced, whatever its case.
     """
-    kept = [f.name for f in df.schema if f.name not in added.names]
+    kept = other_columns(df, added.names)
     read = df.select(*(f"`{n}`" for n in kept), F.col(text).cast("string").alias("_text"))
     schema = T.StructType([*(df.schema[n] for n in kept), *added])
 

@@ -1,7 +1,7 @@
 """Words of whole text columns as numpy arrays: where they lie, and a 64-bit key for each.
 
-Keys are polynomial hashes of a word's bytes, so equal words have equal keys in every task and
-every run.  All functions work on slices of an Arrow column, which bounds the memory they take.
+The key of a word is the sum of its bytes' values, each times a fixed random factor for its place in
+the word, so equal words have equal keys in every task and every run.  All functions work on slices of an Arrow column, which bounds the memory they take.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def powers(n: int, base: int = _BASE) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64 for i below n (at least)."""
     held = _powers.get(base)
     if held is None or len(held[0]) < n:
@@ -41,6 +41,11 @@ def powers(n: int, base: int = _BASE) -> tuple[np.ndarray, np.ndarray]:
     return held
 
 
+def factors(n: int) -> np.ndarray:
+    """A fixed random factor for each of n places in a word."""
+    return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_BASE))
+
+
 @dataclass(frozen=True)
 class WordRule:
     """Which bytes belong to words, and the value each byte adds to a word's key (0: separator)."""
@@ -113,11 +118,12 @@ def words(texts: pa.Array, rule: WordRule) -> Words:
     before[ends[:-1][filled]] = False
     after[ends[1:][filled] - 1] = False
     starts, stops = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after)
-    up, down = powers(len(data))
-    values *= up[: len(data)]
-    total = np.cumsum(values)
-    keys = total[stops] - total[starts] + values[starts]
-    return Words(mix(keys * down[starts]), np.searchsorted(starts, ends), starts, stops + 1)
+    lengths = stops + 1 - starts
+    # Only bytes of words are left: the place of each in its word is its place among them less that of the first.
+    places = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    keys = np.add.reduceat(values[inside] * factors(int(lengths.max(initial=0)))[places], np.cumsum(lengths) - lengths) \
+        if len(starts) else np.zeros(0, np.uint64)
+    return Words(mix(keys), np.searchsorted(starts, ends), starts, stops + 1)
 
 
 def window_keys(keys: np.ndarray, width: int) -> np.ndarray:

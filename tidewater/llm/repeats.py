@@ -6,15 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.frames import stored
 from tidewater.llm.recompression import anchors
-from tidewater.llm.words import SPACED, column_bytes, slices, span_keys, window_keys, words
-
-_STRETCHES = "doc_id long, text_hash int, anchor long, content long, first int, windows int"
-_WINDOWS = "doc_id long, text_hash int, anchor long, content long, first int"
+from tidewater.llm.words import SPACED, column_bytes, mix, slices, span_keys, window_keys, words
+
+_STRETCHES = "doc_id long, text_hash int, anchor long, content long, first int, windows int, place long, state int"
+_WINDOWS = "doc_id long, text_hash int, anchor long, content long, first int, place long, state int"
+#: What a task knows of a row from its own rows: nothing, that it repeats, or that its single windows must tell.
+_OPEN, _REPEATED, _UNSETTLED = range(3)
+#: Rows that a task compares among themselves before the shuffle.
+_AT_ONCE = 1 << 20
 _CLEANED = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
@@ -30,30 +35,35 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     Recompression gives each window an anchor symbol that all its copies share.  Windows next to each
     other with one anchor form a stretch, and only stretches travel: those whose anchor occurs once
     are unique, those with equal content repeat as a whole.  Where stretches share an anchor but
-    differ, as at the edges of a copy, their single windows are compared.
+    differ, as at the edges of a copy, their single windows are compared.  Of an anchor or window that is
+    very common, every task sends a few rows to be compared with those of other tasks; it settles the rest
+    by itself, and these are spread evenly.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"),
                         F.col("text").cast("string").alias("text"))
-    same_anchor = Window.partitionBy("anchor")
-    same_content = Window.partitionBy("anchor", "content")
+    same_anchor = Window.partitionBy("place")
+    same_content = Window.partitionBy("place", "content")
+    is_open = F.col("state") == _OPEN
     shared = stored(
-        texts.mapInArrow(lambda batches: _stretches(batches, width), _STRETCHES)
-        .repartition("anchor")
+        texts.mapInArrow(lambda batches: _settled_early(_stretches(batches, width)), _STRETCHES)
+        .repartition("place")
         .withColumn("copies", F.count("*").over(same_content))
         .withColumn("nth", F.row_number().over(same_content.orderBy("content")))
         .withColumn("anchored", F.count("*").over(same_anchor))
-        .where("anchored > 1")
-        .select("doc_id", "text_hash", "first", "windows", (F.col("copies") > 1).alias("repeated"),
-                ((F.col("copies") < F.col("anchored")) & (F.col("nth") == 1)).alias("unsettled")),
+        .where(~is_open | (F.col("anchored") > 1))
+        .select("doc_id", "text_hash", "first", "windows",
+                F.when(is_open, F.col("copies") > 1).otherwise(F.col("state") == _REPEATED).alias("repeated"),
+                F.when(is_open, (F.col("copies") < F.col("anchored")) & (F.col("nth") == 1))
+                .otherwise(F.col("state") == _UNSETTLED).alias("unsettled")),
         "stretches")
 
     unsettled = shared.where("unsettled").groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("first", "windows")).alias("stretches"))
     single = (
         _with_lists(texts, unsettled, "inner")
-        .mapInArrow(lambda batches: _single_windows(batches, width), _WINDOWS)
+        .mapInArrow(lambda batches: _settled_early(_single_windows(batches, width)), _WINDOWS)
         .withColumn("copies", F.count("*").over(same_content))
-        .where("copies > 1")
+        .where((F.col("state") == _REPEATED) | (F.col("copies") > 1))
         .select("doc_id", "text_hash", "first", F.lit(1).alias("windows")))
     repeated = (
         shared.where("repeated").select("doc_id", "text_hash", "first", "windows").unionByName(single)
@@ -102,6 +112,40 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
                 names=["doc_id", "text_hash", "anchor", "content", "first", "windows"])
 
 
+def _settled_early(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with what is known of them already (state), and the key by which they are dealt out (place)."""
+    held: list[pa.RecordBatch] = []
+    for part in parts:
+        held.append(part)
+        if sum(x.num_rows for x in held) >= _AT_ONCE:
+            yield _with_states(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _with_states(pa.concat_batches(held))
+
+
+def _with_states(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Two rows of each of two contents stay open for every anchor, which shows other tasks all they need.
+
+    Further copies of a content repeat for certain.  Further contents differ from others with their anchor,
+    so two copies of each go on to the comparison of single windows.
+    """
+    anchor, content = (rows.column(c).to_numpy() for c in ("anchor", "content"))
+    order = np.lexsort((content, anchor))
+    at = np.arange(len(order))
+    new_anchor, new_content = np.ones(len(order), bool), np.ones(len(order), bool)
+    new_anchor[1:] = np.diff(anchor[order]) != 0
+    new_content[1:] = new_anchor[1:] | (np.diff(content[order]) != 0)
+    nth_copy = at - np.maximum.accumulate(np.where(new_content, at, 0))
+    contents = np.cumsum(new_content)
+    nth_content = contents - np.maximum.accumulate(np.where(new_anchor, contents, 0))
+    state = np.empty(len(order), np.int32)
+    state[order] = np.where(nth_copy >= 2, _REPEATED, np.where(nth_content >= 2, _UNSETTLED, _OPEN))
+    of_text = pc.fill_null(rows.column("doc_id"), 0).to_numpy().view(np.uint64) + mix(rows.column("first").to_numpy())
+    place = np.where(state == _OPEN, anchor, mix(mix(of_text) + content.view(np.uint64)).view(np.int64))
+    return pa.RecordBatch.from_arrays([*rows.columns, pa.array(place), pa.array(state)], names=[*rows.schema.names, "place", "state"])
+
+
 def _window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     """Positions of the words from which a whole window lies in one text."""
     counts = np.maximum(np.diff(bounds) - width + 1, 0)

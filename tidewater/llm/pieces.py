@@ -4,6 +4,10 @@ The pieces of a text are those with the greatest sum of scores.  Texts are cut i
 chunk adds is a matrix: the best score for each place where the last piece before it ends and each
 place where its own last piece ends.  Such matrices combine in any grouping, by sums and maxima, which
 gives the places at all cuts; every chunk is then encoded by itself.
+
+Scores are multiples of a power of two, so that their sums are exact in any grouping.  Ways to cut a text
+that score alike are told apart by a small fixed amount for each place in a word.  The ids are therefore
+the same for every chunk size.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -21,12 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.frames import lists, with_text_results
+from tidewater.llm.frames import lists, other_columns, stored, with_text_results
 
 CHUNK = 1 << 16
 #: No piece has a space behind another character or any line break, so no piece crosses these places.
 _UNIT = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 _NEVER = -1e18
+#: The unit of scores; sums of 2**16 characters stay exact.
+_STEP = 2.0 ** -31
+#: What it costs to end a piece at a place in a word, by far less than pieces differ; used again from the start behind the last.
+_TIES = (np.random.default_rng(11).integers(0, 1 << 19, 65_537) * -_STEP).tolist()
+#: Neighbouring matrices combined in one task.
+_FAN = 16
+_CHUNKS = "key string, n int, unit int, last boolean, text string"
+_CHUNK_ROW = pa.schema([("key", pa.string()), ("n", pa.int32()), ("unit", pa.int32()), ("last", pa.bool_()), ("text", pa.string())])
+_MATRICES = "key string, n int, matrix array<double>"
+_CROSSINGS = "key string, n int, first int, after int, rest array<double>"
 _IDS = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
 
 
@@ -48,30 +63,34 @@ class Vocabulary:
 
     def byte_score(self) -> float:
         """The score of a character written as bytes, below that of any piece."""
-        return -2 * log(len(self.scores) + 2) - 10
+        return _exact(-2 * log(len(self.scores) + 2) - 10)
+
+    def ahead(self, text: str, start: int, last: int, unit: int = 0) -> tuple[list[float], list[int]]:
+        """Best scores from start to every place, and where the last piece starts; pieces start before last.
 
-    def ahead(self, text: str, start: int, last: int) -> tuple[list[float], list[int]]:
-        """Best scores from start to every place, and where the last piece starts; pieces start before last."""
+        The word that start lies in begins at unit, which is negative if it does so before the text.
+        """
         best, back = [_NEVER] * (len(text) + 1), [0] * (len(text) + 1)
         best[start] = 0.0
-        begun, end = self.begun.get, len(text) + 1
+        begun, end, as_bytes = self.begun.get, len(text) + 1, self.byte_score()
         for i in range(start, last):
             before = best[i]
             if before > _NEVER:
+                before += _TIES[(i - unit) % len(_TIES)]
                 for stop in range(i + 1, end):
                     score = begun(text[i:stop])
                     if score is None:
                         break
                     if before + score > best[stop]:
                         best[stop], back[stop] = before + score, i
-                if text[i] not in self.scores and before + self.byte_score() > best[i + 1]:
-                    best[i + 1], back[i + 1] = before + self.byte_score(), i
+                if text[i] not in self.scores and before + as_bytes > best[i + 1]:
+                    best[i + 1], back[i + 1] = before + as_bytes, i
         return best, back
 
-    def encode(self, text: str, start: int = 0, stop: int | None = None) -> list[int]:
-        """Ids of the best pieces from start to stop."""
+    def encode(self, text: str, start: int = 0, stop: int | None = None, unit: int = 0) -> list[int]:
+        """Ids of the best pieces from start to stop, within a word that begins at unit."""
         stop = len(text) if stop is None else stop
-        back = self.ahead(text[:stop], start, stop)[1]
+        back = self.ahead(text[:stop], start, stop, unit)[1]
         out: list[int] = []
         while stop > start:
             piece = text[back[stop]:stop]
@@ -81,6 +100,10 @@ class Vocabulary:
         return out[::-1]
 
 
+def _exact(score: float) -> float:
+    return round(score / _STEP) * _STEP
+
+
 def read_vocabulary(path: str | None = None) -> Vocabulary:
     """The vocabulary of a SentencePiece file; by default piece_bpe_32k.model in the folder TOKENIZER_DIR.
 
@@ -94,7 +117,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     crossing = [x for x in texts if re.search(r"[^ ] |\n.|.\n", x)]
     if crossing:
         raise ValueError(f"pieces may not go on after a word's end: {crossing[:3]}")
-    return Vocabulary(texts, {x: -log(2 - model.get_score(i)) for x, i in texts.items()},
+    return Vocabulary(texts, {x: _exact(-log(2 - model.get_score(i))) for x, i in texts.items()},
                       [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
 
@@ -113,22 +136,34 @@ def _unit_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     return lambda text: b"".join(map(encoded, _UNIT.findall(text)))
 
 
-def transfer(vocabulary: Vocabulary, text: str, size: int, last: bool) -> np.ndarray:
+def unit_start(text: str, at: int) -> int:
+    """Where the unit begins that the character at a place belongs to."""
+    if text[at] == "\n":
+        return at
+    if text[at] != " ":
+        at = max(text.rfind(" ", 0, at), text.rfind("\n", 0, at)) + 1
+    while at and text[at - 1] == " ":
+        at -= 1
+    return at
+
+
+def transfer(vocabulary: Vocabulary, text: str, size: int, last: bool, unit: int = 0) -> np.ndarray:
     """Best scores from each place where an earlier piece may end to each place where the chunk's may.
 
     The chunk is the first size characters of text; what follows them is what its last piece may cover.
+    Its first word begins at unit, which is negative if it does so in an earlier chunk.
     """
     wide = vocabulary.longest
     out = np.full((wide, wide), _NEVER)
     cuts = [m.start() for m in _UNIT.finditer(text[:size])][1:]
     first, final = (cuts[0], cuts[-1]) if cuts else (size, 0)
-    ends = np.array(vocabulary.ahead(text, final, size)[0][size:size + wide] if cuts else [])
+    ends = np.array(vocabulary.ahead(text, final, size, final)[0][size:size + wide] if cuts else [])
     middle = sum(vocabulary.ahead(m[0], 0, len(m[0]))[0][-1] for m in _UNIT.finditer(text[first:final])) if cuts else 0
     for start in range(min(wide, first + 1, size + 1)):
         if cuts:
-            row = vocabulary.ahead(text[:first], start, first)[0][first] + middle + ends
+            row = vocabulary.ahead(text[:first], start, first, unit)[0][first] + middle + ends
         else:
-            row = np.array(vocabulary.ahead(text, start, size)[0][size:size + wide])
+            row = np.array(vocabulary.ahead(text, start, size, unit)[0][size:size + wide])
         out[start, :len(row)] = np.maximum(row, _NEVER)
     if last:
         out[:, 1:] = _NEVER
@@ -140,16 +175,21 @@ def combine(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.maximum((one[:, :, None] + other[None]).max(axis=1), _NEVER)
 
 
-def places(matrices: list[np.ndarray]) -> list[int]:
-    """Where the best pieces cross the start of each chunk, and the end of the last one."""
-    after = [np.where(np.arange(len(matrices[0])) == 0, 0.0, _NEVER)]
+def places(matrices: list[np.ndarray], first: int = 0, rest: np.ndarray | None = None) -> tuple[list[int], list[np.ndarray]]:
+    """Where the best pieces cross the start of each chunk and the end of the last, and the best scores behind each chunk.
+
+    Pieces cross the first start at first; rest holds the best scores of what follows the last chunk, by the
+    place where its end is crossed.  By default nothing follows.
+    """
+    after = [np.where(np.arange(len(matrices[0])) == 0, 0.0, _NEVER) if rest is None else rest]
     for matrix in reversed(matrices):
-        after.append((matrix + after[-1][None]).max(axis=1))
+        best = (matrix + after[-1][None]).max(axis=1)
+        after.append(np.maximum(best - best.max(), _NEVER))
     after.reverse()
-    out = [0]
-    for matrix, rest in zip(matrices, after[1:]):
-        out.append(int((matrix[out[-1]] + rest).argmax()))
-    return out
+    out = [first]
+    for matrix, behind in zip(matrices, after[1:]):
+        out.append(int((matrix[out[-1]] + behind).argmax()))
+    return out, after[1:]
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataFrame:
@@ -157,8 +197,9 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -
 
     A space is put before the text, as the vocabulary expects.  Characters without a piece become their
     bytes.  Null texts have null ids and empty ones a single space's.  Texts longer than chunk are encoded
-    in chunks by several tasks.  A column named token_ids is replaced.
+    in chunks by several tasks, with the same ids.  A column named token_ids is replaced.
     """
+    chunk = max(chunk, vocabulary.longest)  # so that a piece crosses one cut at most
     docs = docs.drop("token_ids")
     long = F.coalesce(F.length(F.col("text").cast("string")) > chunk, F.lit(False))
 
@@ -178,45 +219,87 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -
 
 
 def _encoded_in_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk: int) -> DataFrame:
-    texts = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    spaced = texts.dropDuplicates(["_key"]).select("_key", F.concat(F.lit(" "), F.col("text").cast("string")).alias("text"))
-    starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk))
-    parts = spaced.select("_key", "text", F.explode(starts).alias("start")).select(
-        "_key", "start", (F.length("text") <= F.col("start") + chunk).alias("last"),
-        F.substr("text", F.col("start") + 1, F.lit(chunk + vocabulary.longest - 1)).alias("text")) \
-        .repartition("_key", "start")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    texts = docs.select(row, F.col("text").cast("string").alias("text")).withColumn("key", F.sha2("text", 256))
+    parts = stored(texts.select("key", "text").dropDuplicates(["key"]).mapInArrow(
+        lambda batches: _chunks(batches, chunk, vocabulary.longest), _CHUNKS).repartition("key", "n"), "chunks")
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [transfer(vocabulary, t, min(chunk, len(t)), last).ravel()
-                    for t, last in zip(batch.column("text").to_pylist(), batch.column("last").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("_key"), batch.column("start"), pa.array(rows, pa.list_(pa.float64()))],
-                                             names=["_key", "start", "matrix"])
-
-    def crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, rows in zip(batch.column("_key").to_pylist(), batch.column("rows").to_pylist()):
-                at = places([np.reshape(r["matrix"], (vocabulary.longest, -1)) for r in rows])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(rows)), pa.array([r["start"] for r in rows], pa.int32()),
-                     pa.array(at[:-1], pa.int32()), pa.array(at[1:], pa.int32())], names=["_key", "start", "first", "after"])
+            rows = [transfer(vocabulary, t, min(chunk, len(t)), last, unit).ravel()
+                    for t, last, unit in zip(*(batch.column(c).to_pylist() for c in ("text", "last", "unit")))]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(rows, pa.list_(pa.float64()))],
+                                             names=["key", "n", "matrix"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _unit_encoder(vocabulary)
         for batch in batches:
-            ids = [np.frombuffer(encoder(t[a:min(chunk, len(t)) + b]), np.int32) for t, a, b in zip(
-                *(batch.column(c).to_pylist() for c in ("text", "first", "after")))]
-            yield pa.RecordBatch.from_arrays([batch.column("_key"), batch.column("start"), pa.array(ids, pa.list_(pa.int32()))],
-                                             names=["_key", "start", "ids"])
+            ids = []
+            for text, unit, first, after in zip(*(batch.column(c).to_pylist() for c in ("text", "unit", "first", "after"))):
+                text = text[:min(chunk, len(text)) + after]
+                # What is left of a word from the chunk before; the words behind it are whole.
+                begun = max(first, _UNIT.match(text).end() if unit < 0 else 0)
+                ids.append(np.array(vocabulary.encode(text, first, begun, unit) + np.frombuffer(encoder(text[begun:]), np.int32).tolist(), np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(ids, pa.list_(pa.int32()))],
+                                             names=["key", "n", "ids"])
+
+    most = parts.agg(F.max("n")).first()[0] or 0
+    crossed = _crossings(stored(parts.mapInArrow(matrices, _MATRICES), "matrices"), most + 1)
+    ids = parts.join(crossed, ["key", "n"]).select("key", "n", "text", "unit", "first", "after") \
+        .mapInArrow(encoded, "key string, n int, ids array<int>") \
+        .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "ids"))).alias("rows")) \
+        .select("key", F.flatten("rows.ids").alias("token_ids"))
+    return texts.join(ids, "key").select("row.*", "token_ids")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Each text with a space before it, in chunks that go on as far as a piece may that starts in them."""
+    for batch in batches:
+        for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+            text = f" {text}"
+            for n, start in enumerate(range(0, len(text), chunk)):
+                yield pa.RecordBatch.from_pylist([{
+                    "key": key, "n": n, "unit": unit_start(text, start) - start, "last": start + chunk >= len(text),
+                    "text": text[start:start + chunk + longest - 1]}], _CHUNK_ROW)
+
+
+def _crossings(matrices: DataFrame, most: int) -> DataFrame:
+    """Where the best pieces cross the start (first) and the end (after) of each chunk of texts with up to most chunks.
+
+    Neighbouring matrices are combined in rounds until one group is left of each text.  The rounds are then
+    taken back: what crosses a group, and the best scores behind it, give the same for its members.
+    """
+    def grouped(level: DataFrame) -> DataFrame:
+        return level.groupBy("key", F.floor(F.col("n") / _FAN).cast("int").alias("group")).agg(
+            F.array_sort(F.collect_list(F.struct("n", "matrix"))).alias("rows"))
+
+    def square(rows: list[dict]) -> list[np.ndarray]:
+        return [np.reshape(r["matrix"], (int(len(r["matrix"]) ** 0.5), -1)) for r in rows]
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [reduce(combine, square(rows)) for rows in batch.column("rows").to_pylist()]
+            found = [np.maximum(m - m.max(), _NEVER).ravel() for m in found]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("group"), pa.array(found, pa.list_(pa.float64()))],
+                                             names=["key", "n", "matrix"])
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                at, rests = places(square(r["rows"]), r["first"] or 0, None if r["rest"] is None else np.array(r["rest"]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r["key"]] * len(rests)), pa.array([x["n"] for x in r["rows"]], pa.int32()), pa.array(at[:-1], pa.int32()),
+                     pa.array(at[1:], pa.int32()), pa.array(rests, pa.list_(pa.float64()))], names=["key", "n", "first", "after", "rest"])
 
-    crossed = parts.mapInArrow(matrices, "_key long, start int, matrix array<double>") \
-        .groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("start", "matrix"))).alias("rows")) \
-        .mapInArrow(crossings, "_key long, start int, first int, after int")
-    ids = parts.join(crossed, ["_key", "start"]).select("_key", "start", "text", "first", "after") \
-        .mapInArrow(encoded, "_key long, start int, ids array<int>") \
-        .groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("start", "ids"))).alias("rows")) \
-        .select("_key", F.flatten("rows.ids").alias("token_ids"))
-    return texts.join(ids, "_key").drop("_key")
+    levels = [grouped(matrices)]
+    while most > _FAN:
+        levels.append(grouped(levels[-1].mapInArrow(combined, _MATRICES)))
+        most = -(-most // _FAN)
+    found = levels.pop().withColumn("first", F.lit(0)).withColumn("rest", F.lit(None).cast("array<double>"))
+    crossed = found.mapInArrow(members, _CROSSINGS)
+    for level in reversed(levels):
+        crossed = level.join(crossed.select("key", F.col("n").alias("group"), "first", "rest"), ["key", "group"]).mapInArrow(members, _CROSSINGS)
+    return crossed.drop("rest")
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -225,7 +308,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Ids that are no piece or byte of the vocabulary add nothing, and bytes that form no character become
     replacement characters.  A column named decoded_text is replaced.
     """
-    kept = [c for c in encoded.columns if c != "decoded_text"]
+    kept = other_columns(encoded, ["decoded_text"])
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField("decoded_text", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain, cycle
 from math import log
 
 import numpy as np
@@ -55,15 +56,14 @@ class Vocabulary:
     longest: int = field(init=False)
     #: Scores of pieces and of everything a piece begins with; the latter are never reached by themselves.
     begun: dict[str, float] = field(init=False)
+    #: The score of a character written as bytes, below that of any piece.
+    as_bytes: float = field(init=False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "longest", max(map(len, self.scores)))
         begun = {x[:n]: _NEVER for x in self.scores for n in range(1, len(x))}
         object.__setattr__(self, "begun", begun | self.scores)
-
-    def byte_score(self) -> float:
-        """The score of a character written as bytes, below that of any piece."""
-        return _exact(-2 * log(len(self.scores) + 2) - 10)
+        object.__setattr__(self, "as_bytes", _exact(-2 * log(len(self.scores) + 2) - 10))
 
     def ahead(self, text: str, start: int, last: int, unit: int = 0) -> tuple[list[float], list[int]]:
         """Best scores from start to every place, and where the last piece starts; pieces start before last.
@@ -72,19 +72,20 @@ class Vocabulary:
         """
         best, back = [_NEVER] * (len(text) + 1), [0] * (len(text) + 1)
         best[start] = 0.0
-        begun, end, as_bytes = self.begun.get, len(text) + 1, self.byte_score()
-        for i in range(start, last):
+        begun, end = self.begun.get, len(text) + 1
+        place = (start - unit) % len(_TIES)
+        for i, tie in zip(range(start, last), chain(_TIES[place:place + last - start], cycle(_TIES))):
             before = best[i]
             if before > _NEVER:
-                before += _TIES[(i - unit) % len(_TIES)]
+                before += tie
                 for stop in range(i + 1, end):
                     score = begun(text[i:stop])
                     if score is None:
                         break
                     if before + score > best[stop]:
                         best[stop], back[stop] = before + score, i
-                if text[i] not in self.scores and before + as_bytes > best[i + 1]:
-                    best[i + 1], back[i + 1] = before + as_bytes, i
+                if text[i] not in self.scores and before + self.as_bytes > best[i + 1]:
+                    best[i + 1], back[i + 1] = before + self.as_bytes, i
         return best, back
 
     def encode(self, text: str, start: int = 0, stop: int | None = None, unit: int = 0) -> list[int]:

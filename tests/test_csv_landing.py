@@ -51,3 +51,16 @@ def test_files_with_different_headers(spark, scratch):
     assert rows.count() == 4 and found == {
         1: ("CUS1", 5, None, 1), 2: ('CUS "2", x\n\\y', None, '{"spend":"n/a"}', 2),
         3: (" CUS3 ", 7, '{"note, long":"é"}', 1), 4: ("", 8, '{"zone":"z"}', 2)}
+
+
+def test_many_small_files_are_looked_up_in_few_tasks(spark, scratch):
+    """Each micro-batch looks up its files in a number of tasks that does not grow with them."""
+    for i in range(150):
+        with open(f"{scratch}/{i}.csv", "w", encoding="utf-8") as file:
+            file.write(f"transaction_id\n{i}\n")
+    tracker = spark.sparkContext.statusTracker()
+    query = start_append(fin.bronze_transactions(stream_csv_lines(spark, scratch)), f"{scratch}/_bronze", f"{scratch}/_checkpoint")
+    await_all([query])
+    tasks = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert spark.read.parquet(f"{scratch}/_bronze").count() == 150
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from builders import day
-from tidewater.operators.scd import scd1, scd2
+from tidewater.operators.scd import first_versions, scd1, scd2, version_changes
 from tidewater.streaming.changes import KeyedTable, apply_changes, scd_schema
 from tidewater.streaming.tables import stream_table
 
@@ -89,6 +89,17 @@ def test_written_rows_do_not_grow_with_the_table(spark, scratch):
         assert rows == {("k1", "v", "close"), ("k1", "w", "insert"), ("new", "w", "insert"), ("k3", "z", "replace")}
 
 
+def test_first_changes_are_shuffled_only_to_be_grouped(spark):
+    """An empty table takes them as they are: nothing is joined, and each row is sent to its key and sequence, then to its key."""
+    for scd_type, exchanges in ((1, 1), (2, 2)):
+        changes = _changes(spark, CHANGES)
+        first = first_versions(changes, ["k"], "seq", scd_type)
+        plan = first._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == exchanges and "Join" not in plan
+        empty = spark.createDataFrame([], scd_schema(changes.schema, scd_type))
+        assert _rows(first) == _rows(version_changes(empty, changes, ["k"], "seq", scd_type).select(first.columns))
+
+
 def test_only_the_newest_state_stays(spark, scratch):
     table = _table(spark, f"{scratch}/table", 2)
     for i, part in enumerate((CHANGES[:4], CHANGES[4:8], CHANGES[8:])):

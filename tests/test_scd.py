@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from builders import day
 from tidewater.operators.scd import first_versions, scd1, scd2, version_changes
 from tidewater.streaming.changes import KeyedTable, apply_changes, scd_schema
+from tidewater.streaming.snapshots import SnapshotTable
 from tidewater.streaming.tables import stream_table
 
 SCHEMA = "k string, v string, n int, seq timestamp"
@@ -100,6 +101,24 @@ def test_first_changes_are_shuffled_only_to_be_grouped(spark):
         assert _rows(first) == _rows(version_changes(empty, changes, ["k"], "seq", scd_type).select(first.columns))
 
 
+def test_a_commit_sends_each_change_to_its_key_once(spark, scratch, monkeypatch):
+    """With or without a key that has many rows, which are reduced first, the table is the same."""
+    plans, commit = [], SnapshotTable.commit
+
+    def planned(self, df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return commit(self, df, *args, **options)
+
+    monkeypatch.setattr(SnapshotTable, "commit", planned)
+    for least, exchanges in ((10_000, 1), (1, 2)):
+        monkeypatch.setattr("tidewater.streaming.changes.FREQUENT", least)
+        table = _table(spark, f"{scratch}/{least}", 2)
+        table.apply(_changes(spark, CHANGES), "first")
+        assert plans[-1].count("Exchange hashpartitioning") == exchanges
+        table.apply(_changes(spark, CHANGES[:4] + [("a", "t", 0, 2), ("d", "t", 0, 2)]), "second")
+        assert _rows(table.read()) == _rows(scd2(_changes(spark, CHANGES + [("a", "t", 0, 2), ("d", "t", 0, 2)]), ["k"], "seq"))
+
+
 def test_only_the_newest_state_stays(spark, scratch):
     table = _table(spark, f"{scratch}/table", 2)
     for i, part in enumerate((CHANGES[:4], CHANGES[4:8], CHANGES[8:])):

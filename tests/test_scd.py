@@ -119,6 +119,17 @@ def test_a_commit_sends_each_change_to_its_key_once(spark, scratch, monkeypatch)
         assert _rows(table.read()) == _rows(scd2(_changes(spark, CHANGES + [("a", "t", 0, 2), ("d", "t", 0, 2)]), ["k"], "seq"))
 
 
+def test_stored_rows_are_first_matched_with_the_changed_keys(spark, scratch):
+    """All further steps then only see rows of these keys, however large the table is."""
+    table = _table(spark, scratch, 2)
+    for i, part in enumerate((CHANGES[:4], CHANGES[4:8], CHANGES[8:])):
+        table.apply(_changes(spark, part), str(i))
+    whole = table.read()
+    for keys in (["a", None], ["c", "unknown"]):
+        touched = _changes(spark, [(k, "v", 0, 1) for k in keys * 2])
+        assert _rows(table.read(touched)) == [r for r in _rows(whole) if r[0] in keys]
+
+
 def test_only_the_newest_state_stays(spark, scratch):
     table = _table(spark, f"{scratch}/table", 2)
     for i, part in enumerate((CHANGES[:4], CHANGES[4:8], CHANGES[8:])):

@@ -3,9 +3,10 @@
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
-from tidewater.llm.alignment import align_tokens, count_links, rate_links, read_byte_vocabulary, read_piece_vocabulary
+from tidewater.llm.alignment import _link_parts, align_tokens, count_links, rate_links, read_byte_vocabulary, read_piece_vocabulary
 
 TEXTS = ["The quick brown fox, again and again.", None, "", "x", "naïve café — 東京 😀", " \n\t two  spaces ", "<|endoftext|> and <s>",
          "The quick brown fox, again and again.", "1234567890 " * 40, "é   ▁ \x00 ﻿"]
@@ -67,3 +68,10 @@ def test_tables_without_tokens(spark, vocabularies):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert {(r.doc_id, r.n_a, r.n_links, r.groups_sha256) for r in aligned(docs, vocabularies).collect()} == {(1, 0, 0, ""), (2, 0, 0, "")}
     assert aligned(docs.limit(0), vocabularies).count() == 0
+
+
+def test_links_are_rated_in_parts_of_bounded_size():
+    ids = pa.array([[1] * n for n in (3, 0, 9, 1, 1, 1)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), ids, ids], names=["doc_id", "same_ids", "other_pairs"])
+    parts = list(_link_parts([batch, batch.slice(3)], 6))
+    assert [p.column(0).to_pylist() for p in parts] == [[0, 1], [2], [3, 4, 5], [3, 4, 5]]

@@ -178,7 +178,8 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary, text: str = "tex
         encode_a, encode_b = a.encoder(), b.encoder()
         groups = _Cutter(written_a, written_b).prepare()
         for batch in batches:
-            for row, part in slices(batch.columns[-1]):
+            # A token takes some hundred bytes while its text is cut, so only a few texts are cut at once.
+            for row, part in slices(batch.columns[-1], 1 << 18):
                 found_a, found_b = [], []
                 for value in part.to_pylist():
                     ids_a, ids_b = (encode_a(value), encode_b(value)) if value else ([], [])
@@ -202,6 +203,17 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary, text: str = "tex
     return docs.select(*(f"`{n}`" for n in kept), F.col(text).cast("string").alias("_text")).mapInArrow(run, schema)
 
 
+def _link_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The rows in parts with about size links each (one row at least); the last two columns hold the links."""
+    for batch in batches:
+        ends = sum(c.offsets.to_numpy().astype(np.int64) for c in batch.columns[-2:])
+        row = 0
+        while row < len(batch):
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
+            yield batch.slice(row, stop - row)
+            row = stop
+
+
 def count_links(aligned: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     """How often each id of a ends together with each id of b, over all texts: a_id, b_id, links.
 
@@ -215,7 +227,7 @@ def count_links(aligned: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids_a, ids_b, links)], names=["a_id", "b_id", "links"])
 
         seen = np.zeros(len(same), np.int64)
-        for batch in batches:
+        for batch in _link_parts(batches):
             seen += np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(same))
             pairs, links = np.unique(batch.column(1).flatten().to_numpy(), return_counts=True)
             yield rows(pairs // many_b, pairs % many_b, links)
@@ -255,7 +267,7 @@ def rate_links(aligned: DataFrame, links: DataFrame, a: Vocabulary, b: Vocabular
                 np.cumsum(np.stack([top[at], links[at]]), axis=1, out=totals[:, 1:])
             return np.stack([np.diff(ends), *np.diff(totals[:, ends - ends[0]], axis=1)])
 
-        for batch in batches:
+        for batch in _link_parts(batches):
             plain, others = batch.columns[-2:]
             ids = plain.flatten().to_numpy()
             found = sums(plain, ids * many_b + same[ids]) + sums(others, others.flatten().to_numpy())

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -88,10 +89,39 @@ class Vocabulary:
                     best[i + 1], back[i + 1] = before + self.as_bytes, i
         return best, back
 
+    def _whole(self, text: str) -> list[int]:
+        """Where the last piece starts for every place of a whole word, as ``ahead`` gives it.
+
+        From the start of a word every place can be reached, so less is to be tested."""
+        end = len(text) + 1
+        best, back = [_NEVER] * end, [0] * end
+        best[0] = 0.0
+        begun, as_bytes = self.begun.get, self.as_bytes
+        for i, tie in enumerate(_TIES[:end - 1]):
+            before = best[i] + tie
+            score = begun(text[i])
+            following = i + 1
+            if score is None or score == _NEVER:
+                if before + as_bytes > best[following]:
+                    best[following], back[following] = before + as_bytes, i
+                if score is None:
+                    continue
+            elif before + score > best[following]:
+                best[following], back[following] = before + score, i
+            for stop in range(i + 2, end):
+                score = begun(text[i:stop])
+                if score is None:
+                    break
+                score += before
+                if score > best[stop]:
+                    best[stop], back[stop] = score, i
+        return back
+
     def encode(self, text: str, start: int = 0, stop: int | None = None, unit: int = 0) -> list[int]:
         """Ids of the best pieces from start to stop, within a word that begins at unit."""
         stop = len(text) if stop is None else stop
-        back = self.ahead(text[:stop], start, stop, unit)[1]
+        whole = start == unit == 0 and stop == len(text) <= len(_TIES)
+        back = self._whole(text) if whole else self.ahead(text[:stop], start, stop, unit)[1]
         out: list[int] = []
         while stop > start:
             piece = text[back[stop]:stop]
@@ -131,7 +161,7 @@ def _unit_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
         if found is None:
             if len(known) >= 400_000:
                 known.clear()
-            found = known[unit] = np.array(vocabulary.encode(unit), np.int32).tobytes()
+            found = known[unit] = array("i", vocabulary.encode(unit)).tobytes()
         return found
 
     return lambda text: b"".join(map(encoded, _UNIT.findall(text)))

@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from builders import day
+from tidewater.operators.marks import MARKED, with_marks
 from tidewater.operators.scd import first_versions, scd1, scd2, version_changes
 from tidewater.streaming.changes import KeyedTable, apply_changes, scd_schema
 from tidewater.streaming.snapshots import SnapshotTable
@@ -130,6 +131,28 @@ def test_stored_rows_are_first_matched_with_the_changed_keys(spark, scratch):
         assert _rows(table.read(touched)) == [r for r in _rows(whole) if r[0] in keys]
 
 
+def test_marks_find_every_match_and_little_else(spark):
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 10 > 0, F.col("id")).alias("k"))
+    marked = with_marks(rows, rows.filter("id < 1000"), ["k"]).filter(MARKED).select("id").collect()
+    found = {r.id for r in marked}
+    assert found >= {*range(1000), *range(1000, 2000, 10)} and len(found) < 1150 and len(marked) == len(found)
+
+
+def test_unaltered_rows_stay_where_they_are_read(spark, scratch):
+    """However large a table is, reading it shuffles only rows that were altered."""
+    table = _table(spark, scratch, 2)
+    for i, part in enumerate((CHANGES[:4], CHANGES[4:8], CHANGES[8:])):
+        table.apply(_changes(spark, part), str(i))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole = table.read()
+        assert "SortMergeJoin" not in whole._jdf.queryExecution().executedPlan().toString()
+        assert _rows(whole) == _rows(scd2(_changes(spark, CHANGES), ["k"], "seq"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def test_only_the_newest_state_stays(spark, scratch):
     table = _table(spark, f"{scratch}/table", 2)
     for i, part in enumerate((CHANGES[:4], CHANGES[4:8], CHANGES[8:])):

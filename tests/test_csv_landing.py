@@ -6,7 +6,7 @@ from tidewater.operators.messages import decode_messages, records_from_table
 from tidewater.plans import finance as fin
 from tidewater.plans import jobs
 from tidewater.plans.refresh import CsvLanding, refresh
-from tidewater.sources.landing import stream_csv_lines
+from tidewater.sources.landing import read_csv_lines, stream_csv_lines
 from tidewater.sources.topic import stream_topic_table
 from tidewater.streaming.consumer import start_consumer
 from tidewater.streaming.tables import await_all, start_append
@@ -53,6 +53,18 @@ def test_files_with_different_headers(spark, scratch):
         3: (" CUS3 ", 7, '{"note, long":"é"}', 1), 4: ("", 8, '{"zone":"z"}', 2)}
 
 
+def test_lines_hold_no_cells_behind_their_last_one(spark, scratch):
+    """However many columns a file may have, a line costs what it holds; cells beyond the header keep their place as name."""
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as file:
+        file.write("transaction_id,customer_id,spend\n1,CUS1,5\n2\n3,CUS3,7,,late\n")
+    lines = read_csv_lines(spark, scratch)
+    assert {r.line_no: len(r.cells) for r in lines.collect()} == {1: 3, 2: 1, 3: 5}
+    assert max(len(r.names) for r in lines.collect()) == 5
+    rows = {r.transaction_id: (r.customer_id, r.spend, r._rescued_data) for r in fin.bronze_transactions(lines).collect()}
+    assert rows[1] == ("CUS1", 5, None) and rows[2] == (None, None, None)
+    assert rows[3][:2] == ("CUS3", 7) and '"_5":"late"' in rows[3][2]
+
+
 def test_many_small_files_are_looked_up_in_few_tasks(spark, scratch):
     """Each micro-batch looks up its files in a number of tasks that does not grow with them."""
     for i in range(150):
